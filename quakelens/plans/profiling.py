@@ -10,6 +10,7 @@ from quakelens.functions.columns import finite_or_null, pearson, to_nanometres
 from quakelens.operators import profile
 from quakelens.operators.clean import validity_flags
 from quakelens.plans.common import clean, records
+from quakelens.plans.sqlparts import CLEAN_CTE, RECORDS_CTE, describe_union, finite
 from quakelens.schema import KEY, MEASURED_COLUMNS, MODEL_COLUMNS, SUMMARY_COLUMNS
 
 
@@ -98,3 +99,80 @@ def ground_motion_nanometres(spark: SparkSession, tables_dir: str, per_unit: flo
         *[to_nanometres(f"rms_{a}_axis_x100", per_unit).alias(f"rms_{a}_nm") for a in "xyz"],
     )
 
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+CLEAN_RECORDS_SQL = f"""WITH {CLEAN_CTE}
+SELECT archived_record_number, {", ".join(MODEL_COLUMNS)} FROM clean"""
+
+DESCRIBE_SQL = f"""WITH {RECORDS_CTE}
+{describe_union("records")}"""
+
+QUARTILES_SQL = f"""WITH {RECORDS_CTE}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count({finite(c)}) AS count, avg({finite(c)}) AS mean, "
+    f"stddev_samp({finite(c)}) AS stddev, min({finite(c)}) AS min, quantile_cont({finite(c)}, 0.25) AS q25, "
+    f"quantile_cont({finite(c)}, 0.5) AS q50, quantile_cont({finite(c)}, 0.75) AS q75, max({finite(c)}) AS max "
+    f"FROM records" for c in MEASURED_COLUMNS)
+
+MOMENTS_SQL = f"""WITH {CLEAN_CTE}
+""" + "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS position, '{c}' AS \"column\", count(*) AS n, avg({c}) AS mean, stddev_samp({c}) AS stddev "
+    f"FROM clean" for i, c in enumerate(MODEL_COLUMNS))
+
+MISSING_SQL = f"""WITH {RECORDS_CTE}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) AS records, count_if({c} IS NULL) AS nulls, "
+    f"count_if(isnan(CAST({c} AS DOUBLE))) AS nans, count_if(isinf(CAST({c} AS DOUBLE))) AS infinities, "
+    f"count_if({c} IS NULL) + count_if(isnan(CAST({c} AS DOUBLE))) + count_if(isinf(CAST({c} AS DOUBLE))) AS missing "
+    f"FROM records" for c in SUMMARY_COLUMNS)
+
+VALIDITY_SQL = f"""WITH {RECORDS_CTE},
+bounds AS (SELECT min(data_acquisition_sol) AS lo, max(data_acquisition_sol) AS hi FROM records),
+flags AS (
+  SELECT archived_record_number,
+         coalesce(wind_seismic_interval > 0, false) AS interval_ok,
+         coalesce(data_acquisition_sol <> lo AND data_acquisition_sol <> hi, false) AS inner_sol,
+         coalesce(NOT isnan(windspeed) AND windspeed <= 50, false) AS wind_ok,
+         coalesce(rms_x_axis_x100 <= 350, false) AS rms_ok
+  FROM records, bounds
+)
+SELECT *, interval_ok AND inner_sol AND wind_ok AS passes FROM flags"""
+
+_PAIRS = [(a, b) for i, a in enumerate(MODEL_COLUMNS) for b in MODEL_COLUMNS[i + 1:]]
+
+
+def _pearson(a: str, b: str) -> str:
+    return (f"CASE WHEN var_pop({a}) > 0 AND var_pop({b}) > 0 "
+            f"THEN greatest(-1.0, least(1.0, corr({a}, {b}))) END")
+
+
+CORRELATION_SQL = f"""WITH {CLEAN_CTE}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, count(*) AS n, {_pearson(a, b)} AS r FROM clean" for a, b in _PAIRS)
+
+CORRELATION_BANDS_SQL = f"""WITH m AS ({CORRELATION_SQL.replace(chr(10), chr(10) + '  ')})
+SELECT a, b, r,
+       CASE WHEN abs(r) >= 0.5 THEN 'strong' WHEN abs(r) >= 0.3 THEN 'weak' ELSE 'none' END AS strength,
+       CASE WHEN r > 0 THEN 'direct' WHEN r < 0 THEN 'inverse' END AS direction
+FROM m"""
+
+SOL_ACTIVITY_SQL = f"""WITH {RECORDS_CTE}
+SELECT data_acquisition_sol AS sol, count(*) AS records,
+       avg(CAST(rms_x_axis_x100 AS DOUBLE)) AS mean_rms_x_axis_x100,
+       max(rms_x_axis_x100) AS max_rms_x_axis_x100,
+       count({finite("windspeed")}) AS wind_values, avg({finite("windspeed")}) AS mean_windspeed
+FROM records GROUP BY data_acquisition_sol"""
+
+WIND_NOISE_BY_SOL_SQL = f"""WITH {CLEAN_CTE}
+SELECT data_acquisition_sol AS sol, count(*) AS n,
+       CASE WHEN count(*) >= 3 THEN {_pearson("rms_x_axis_x100", "windspeed")} END AS r
+FROM clean GROUP BY data_acquisition_sol"""
+
+NANOMETRES_SQL = f"""WITH {RECORDS_CTE}
+SELECT archived_record_number,
+       CAST(rms_x_axis_x100 AS DOUBLE) / 100 * 2.0 AS rms_x_nm,
+       CAST(rms_y_axis_x100 AS DOUBLE) / 100 * 2.0 AS rms_y_nm,
+       CAST(rms_z_axis_x100 AS DOUBLE) / 100 * 2.0 AS rms_z_nm
+FROM records"""

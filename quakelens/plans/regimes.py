@@ -17,6 +17,7 @@ from quakelens.operators.cluster import choose_event, nearest_centre
 from quakelens.operators.features import REGIME_GROUPS, REGIME_INDEPENDENT, fit_grouped_features
 from quakelens.operators.ordering import positions
 from quakelens.plans.common import clean, labelled_clean, labels, records
+from quakelens.plans.sqlparts import CLEAN_CTE, LABELLED_CLEAN_CTE, LABELS_CTE, RECORDS_CTE, describe_union
 from quakelens.schema import KEY, MEASURED_COLUMNS, MODEL_COLUMNS
 from quakelens.session import job_folder
 from quakelens.sources.files import write_partitioned_csv
@@ -145,3 +146,112 @@ def clustering_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_ids.join(per, "regime", "left").select(
         "regime", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         F.coalesce("cost", F.lit(0.0)).alias("cost"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+REGIME_SIZES_SQL = f"""WITH {LABELS_CTE},
+keys AS (SELECT DISTINCT archived_record_number FROM event_summary)
+SELECT l.regime, count(*) AS records
+FROM keys k LEFT JOIN latest l USING (archived_record_number)
+GROUP BY l.regime"""
+
+REGIME_MEANS_SQL = f"""WITH {LABELLED_CLEAN_CTE}
+SELECT regime, count(*) AS records, """ + ", ".join(f"avg({c}) AS mean_{c}" for c in MODEL_COLUMNS) + """
+FROM labelled GROUP BY regime"""
+
+_LABELLED_RECORDS = f"""{RECORDS_CTE},
+{LABELS_CTE},
+lrec AS (
+  SELECT r.*, l.regime FROM records r JOIN latest l USING (archived_record_number) WHERE l.regime IS NOT NULL
+)"""
+
+NONMISSING_SQL = f"""WITH {_LABELLED_RECORDS}
+""" + "\nUNION ALL\n".join(
+    f"SELECT regime, '{c}' AS \"column\", count(*) AS records, "
+    f"count_if({c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))) AS present FROM lrec GROUP BY regime"
+    for c in MEASURED_COLUMNS)
+
+PROFILES_SQL = f"""WITH {_LABELLED_RECORDS}
+{describe_union("lrec", group="regime")}"""
+
+WIND_CEILING_SQL = f"""WITH {LABELLED_CLEAN_CTE},
+ceilings AS (SELECT * FROM (VALUES (1.0::DOUBLE), (50.0::DOUBLE)) t(ceiling))
+SELECT ceiling, regime, count(*) AS records, """ + ", ".join(
+    f"avg({c}) AS mean_{c}" for c in ["rms_x_axis_x100", "windspeed", "pressure", "air_temperature",
+                                      "mean_x_axis_crossings"]) + """
+FROM labelled JOIN ceilings ON windspeed <= ceiling
+GROUP BY ceiling, regime"""
+
+DENSITY_GRID_SQL = f"""WITH {LABELLED_CLEAN_CTE},
+cells AS (
+  SELECT 'windspeed' AS axis, regime, CAST(floor(windspeed) AS BIGINT) AS x_bin, rms_x_axis_x100 FROM labelled
+  UNION ALL SELECT 'pressure', regime, CAST(floor(pressure * 10) AS BIGINT), rms_x_axis_x100 FROM labelled
+  UNION ALL SELECT 'wind_direction', regime, CAST(floor(wind_direction / 10) AS BIGINT), rms_x_axis_x100 FROM labelled
+  UNION ALL SELECT 'time', regime, CAST(floor(seismic_time_sols / 10) AS BIGINT), rms_x_axis_x100 FROM labelled
+)
+SELECT axis, regime, x_bin, CAST(floor(rms_x_axis_x100 / 200) AS BIGINT) AS y_bin, count(*) AS records
+FROM cells GROUP BY ALL"""
+
+_EVENT_CTE = f"""{LABELLED_CLEAN_CTE},
+event AS (
+  SELECT regime FROM labelled GROUP BY regime
+  ORDER BY avg(rms_x_axis_x100) DESC,
+           CASE WHEN avg(windspeed) <> 0 THEN avg(rms_x_axis_x100) / avg(windspeed) END DESC NULLS LAST,
+           regime
+  LIMIT 1
+)"""
+
+EVENT_FLAGS_SQL = f"""WITH {_EVENT_CTE}
+SELECT archived_record_number, l.regime, l.regime = e.regime AS is_event,
+       CASE WHEN l.regime = e.regime THEN 'Posible sismo' ELSE 'Datos normales' END AS meaning
+FROM labelled l, event e"""
+
+CALM_CANDIDATES_SQL = f"""WITH {_EVENT_CTE}
+SELECT archived_record_number, data_acquisition_sol, seismic_time_sols, rms_x_axis_x100, windspeed,
+       mean_x_axis_crossings,
+       row_number() OVER (ORDER BY rms_x_axis_x100 DESC, mean_x_axis_crossings, archived_record_number) AS rank
+FROM labelled l JOIN event e USING (regime)
+WHERE windspeed <= 1"""
+
+_SCALED = ", ".join(
+    f"CASE WHEN s_{c} > 0 THEN {c} / s_{c} ELSE 0.0 END AS z_{c}" for c in MODEL_COLUMNS)
+_DEVIATIONS = ", ".join(f"stddev_samp({c}) AS s_{c}" for c in MODEL_COLUMNS)
+
+# Grouped features: each pair's first component (z1 + sign(r) z2) / sqrt 2, then
+# the four scaled independent columns.
+FEATURES_CTE = f"""{CLEAN_CTE},
+dev AS (SELECT {_DEVIATIONS},
+               sign(corr(rms_x_axis_x100, windspeed)) AS r1, sign(corr(pressure, air_temperature)) AS r2
+        FROM clean),
+scaled AS (SELECT archived_record_number, {_SCALED}, r1, r2 FROM clean, dev),
+features AS (
+  SELECT archived_record_number,
+         (z_rms_x_axis_x100 + r1 * z_windspeed) / sqrt(2) AS f1,
+         (z_pressure + r2 * z_air_temperature) / sqrt(2) AS f2,
+         z_mean_x_axis_crossings AS f3, z_mean_y_axis_crossings AS f4,
+         z_mean_z_axis_crossings AS f5, z_wind_direction AS f6
+  FROM scaled
+)"""
+
+_CENTRE_CTE = f"""{FEATURES_CTE},
+{LABELS_CTE},
+centres AS (
+  SELECT l.regime, avg(f1) AS c1, avg(f2) AS c2, avg(f3) AS c3, avg(f4) AS c4, avg(f5) AS c5, avg(f6) AS c6
+  FROM features f JOIN latest l USING (archived_record_number)
+  WHERE l.regime IS NOT NULL GROUP BY l.regime
+),
+nearest AS (
+  SELECT archived_record_number, regime,
+         (f1 - c1) ** 2 + (f2 - c2) ** 2 + (f3 - c3) ** 2 + (f4 - c4) ** 2 + (f5 - c5) ** 2 + (f6 - c6) ** 2 AS sqdist
+  FROM features, centres
+  QUALIFY row_number() OVER (PARTITION BY archived_record_number ORDER BY sqdist, regime) = 1
+)"""
+
+NEAREST_CENTRE_SQL = f"""WITH {_CENTRE_CTE}
+SELECT archived_record_number, regime, sqrt(sqdist) AS distance FROM nearest"""
+
+CLUSTERING_COST_SQL = f"""WITH {_CENTRE_CTE}
+SELECT c.regime, count(n.archived_record_number) AS records, coalesce(sum(n.sqdist), 0.0) AS cost
+FROM centres c LEFT JOIN nearest n USING (regime)
+GROUP BY c.regime"""
