@@ -14,6 +14,8 @@ from quakelens.operators.features import (
     fit_scaling,
 )
 from quakelens.plans.common import clean
+from quakelens.plans.regimes import FEATURES_CTE
+from quakelens.plans.sqlparts import CLEAN_CTE
 from quakelens.schema import KEY, MODEL_COLUMNS
 
 
@@ -64,3 +66,37 @@ def grouped_feature_reduction(spark: SparkSession, tables_dir: str) -> DataFrame
     """The regime model's six-value feature vector of each clean record."""
     rows, features = _grouped(spark, tables_dir)
     return features.transform(rows, [KEY]).select(KEY, F.col("features").cast("array<double>"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+def _scaled_sql(stats: str, expr: str) -> str:
+    cols = ", ".join(expr.format(c=c) for c in MODEL_COLUMNS)
+    return f"""WITH {CLEAN_CTE},
+stats AS (SELECT {", ".join(stats.format(c=c) for c in MODEL_COLUMNS)} FROM clean)
+SELECT archived_record_number, {cols} FROM clean, stats"""
+
+
+SAMPLE_SCALED_SQL = _scaled_sql("stddev_samp({c}) AS s_{c}",
+                                "CASE WHEN s_{c} > 0 THEN {c} / s_{c} ELSE 0.0 END AS {c}")
+
+ZSCORE_SQL = _scaled_sql("avg({c}) AS m_{c}, stddev_pop({c}) AS p_{c}",
+                         "CASE WHEN p_{c} > 0 THEN ({c} - m_{c}) / p_{c} ELSE 0.0 END AS {c}")
+
+MINMAX_SQL = _scaled_sql("min({c}) AS lo_{c}, max({c}) AS hi_{c}",
+                         "CASE WHEN hi_{c} > lo_{c} THEN ({c} - lo_{c}) / (hi_{c} - lo_{c}) ELSE 0.5 END AS {c}")
+
+FIRST_COMPONENTS_SQL = f"""WITH {FEATURES_CTE}
+SELECT archived_record_number, f1 AS pc_seismic_wind, f2 AS pc_pressure_temperature FROM features"""
+
+# For two scaled columns the axis is (1, sign r) / sqrt 2 and the explained
+# share (1 + |r|) / 2.
+LOADINGS_SQL = f"""WITH {CLEAN_CTE},
+r AS (SELECT corr(rms_x_axis_x100, windspeed) AS r1, corr(pressure, air_temperature) AS r2 FROM clean)
+SELECT 'seismic_wind' AS group_name, 'rms_x_axis_x100' AS "column", sqrt(0.5) AS loading, (1 + abs(r1)) / 2 AS explained FROM r
+UNION ALL SELECT 'seismic_wind', 'windspeed', sign(r1) * sqrt(0.5), (1 + abs(r1)) / 2 FROM r
+UNION ALL SELECT 'pressure_temperature', 'pressure', sqrt(0.5), (1 + abs(r2)) / 2 FROM r
+UNION ALL SELECT 'pressure_temperature', 'air_temperature', sign(r2) * sqrt(0.5), (1 + abs(r2)) / 2 FROM r"""
+
+GROUPED_FEATURES_SQL = f"""WITH {FEATURES_CTE}
+SELECT archived_record_number, [f1, f2, f3, f4, f5, f6] AS features FROM features"""

@@ -159,3 +159,97 @@ def waveform_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str |
     target = out_dir or job_folder(spark, "waveform_products", fresh=True)
     write_waveform_products(recs, target, samples)
     return read_waveform_products(spark, target, samples)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+_COMPLETE_CTE = """complete AS (
+  SELECT * FROM waveform_records
+  WHERE samples IS NOT NULL AND len(samples) > 0 AND list_count(samples) = len(samples)
+  QUALIFY row_number() OVER (PARTITION BY archived_record_number, product) = 1
+),
+stats AS (
+  SELECT *, len(samples) AS n, list_transform(samples, lambda x: CAST(x AS DOUBLE)) AS v FROM complete
+)"""
+
+_MEDIAN = ("(list_sort(v)[CAST(floor((n + 1) / 2) AS BIGINT)] + list_sort(v)[CAST(floor(n / 2) AS BIGINT) + 1]) / 2")
+
+WAVEFORM_STATISTICS_SQL = f"""WITH {_COMPLETE_CTE}
+SELECT archived_record_number, product, seismic_sol, CAST(n AS INTEGER) AS n,
+       list_sum(v) / n AS mean, {_MEDIAN} AS median, list_min(v) AS min, list_max(v) AS max,
+       sqrt(list_sum(list_transform(v, lambda x: x * x)) / n) AS rms
+FROM stats"""
+
+WAVEFORM_MOMENTS_SQL = f"""WITH {_COMPLETE_CTE},
+m AS (SELECT *, list_sum(v) / n AS mean FROM stats),
+c AS (
+  SELECT archived_record_number, product, n, mean,
+         list_sum(list_transform(v, lambda x: (x - mean) ** 2)) / n AS m2,
+         list_sum(list_transform(v, lambda x: (x - mean) ** 3)) / n AS m3,
+         list_sum(list_transform(v, lambda x: (x - mean) ** 4)) / n AS m4
+  FROM m
+)
+SELECT archived_record_number, product, CAST(n AS INTEGER) AS n, mean, m2 AS variance,
+       CASE WHEN m2 <> 0 THEN m3 / m2 ** 1.5 END AS skew,
+       CASE WHEN m2 <> 0 THEN m4 / (m2 * m2) - 3 END AS kurtosis
+FROM c"""
+
+ZERO_CROSSINGS_SQL = f"""WITH {_COMPLETE_CTE}
+SELECT archived_record_number, product, CAST(n AS INTEGER) AS n,
+       CAST(len(list_filter(range(1, n), lambda i: samples[i] < 0 AND samples[i + 1] >= 0)) AS INTEGER) AS crossings
+FROM stats"""
+
+SUMMARY_FROM_WAVEFORMS_SQL = """WITH rows AS (
+  SELECT DISTINCT archived_record_number, product, samples FROM waveform_records
+  WHERE samples IS NOT NULL AND len(samples) > 0 AND list_count(samples) = len(samples)
+),
+s AS (
+  SELECT archived_record_number, product, list_transform(samples, lambda x: CAST(x AS DOUBLE)) AS v,
+         len(samples) AS n FROM rows
+),
+p AS (
+  SELECT archived_record_number, product,
+         (list_sort(v)[CAST(floor((n + 1) / 2) AS BIGINT)] + list_sort(v)[CAST(floor(n / 2) AS BIGINT) + 1]) / 2 AS median,
+         v[1] AS first, list_max(v) AS max, list_min(v) AS min,
+         sqrt(list_sum(list_transform(v, lambda x: x * x)) / n) AS rms, list_sum(v) / n AS mean
+  FROM s
+)
+SELECT archived_record_number,
+       max(median) FILTER (WHERE product = 'xamp') AS median_x_axis,
+       max(first) FILTER (WHERE product = 'xamp') AS first_x_axis,
+       max(max) FILTER (WHERE product = 'xamp') AS maximum_x_axis,
+       max(min) FILTER (WHERE product = 'xamp') AS minimum_x_axis,
+       max(rms) FILTER (WHERE product = 'xamp') * 100 AS rms_x_axis_x100,
+       max(rms) FILTER (WHERE product = 'yamp') * 100 AS rms_y_axis_x100,
+       max(rms) FILTER (WHERE product = 'zamp') * 100 AS rms_z_axis_x100,
+       max(mean) FILTER (WHERE product = 'xfreq') AS mean_x_axis_crossings,
+       max(mean) FILTER (WHERE product = 'yfreq') AS mean_y_axis_crossings,
+       max(mean) FILTER (WHERE product = 'zfreq') AS mean_z_axis_crossings
+FROM p GROUP BY archived_record_number
+HAVING count(*) FILTER (WHERE product = 'xamp') = 1 AND count(*) FILTER (WHERE product = 'yamp') = 1
+   AND count(*) FILTER (WHERE product = 'zamp') = 1 AND count(*) FILTER (WHERE product = 'xfreq') = 1
+   AND count(*) FILTER (WHERE product = 'yfreq') = 1 AND count(*) FILTER (WHERE product = 'zfreq') = 1"""
+
+ATTACH_SQL = """WITH s AS (SELECT DISTINCT archived_record_number FROM event_summary),
+w AS (SELECT archived_record_number, count(DISTINCT product) AS products FROM waveform_records GROUP BY 1)
+SELECT archived_record_number, s.archived_record_number IS NOT NULL AS in_summary,
+       CAST(coalesce(w.products, 0) AS INTEGER) AS products
+FROM s FULL OUTER JOIN w USING (archived_record_number)"""
+
+DECIMAL_SOLS_SQL = """SELECT DISTINCT reading_id,
+       sol + (3600.0 * hour + 60.0 * minute + second) / 88775.0 AS decimal_sol
+FROM weather_readings"""
+
+NEAREST_WEATHER_SQL = """WITH s AS (SELECT DISTINCT archived_record_number, seismic_sol FROM waveform_records),
+w AS (
+  SELECT DISTINCT reading_id, sol + (3600.0 * hour + 60.0 * minute + second) / 88775.0 AS t,
+         windspeed, pressure, wind_direction, air_temperature
+  FROM weather_readings
+),
+m AS (
+  SELECT s.archived_record_number, s.seismic_sol, w.* FROM s JOIN w ON w.t <= s.seismic_sol
+  QUALIFY row_number() OVER (PARTITION BY s.archived_record_number, s.seismic_sol ORDER BY w.t DESC, w.reading_id) = 1
+)
+SELECT s.archived_record_number, s.seismic_sol, m.reading_id, (s.seismic_sol - m.t) * 88775.0 AS gap_seconds,
+       m.windspeed, m.pressure, m.wind_direction, m.air_temperature
+FROM s LEFT JOIN m USING (archived_record_number, seismic_sol)"""
