@@ -23,21 +23,43 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_finite(expr: str) -> str:
+    """SQL text: true when ``expr`` is neither null, NaN nor infinite (never null)."""
+    v = f"CAST({expr} AS DOUBLE)"
+    return f"coalesce({v} IS NOT NULL AND NOT isnan({v}) AND abs({v}) != double('Infinity'), false)"
+
+
+def sql_present(expr: str) -> str:
+    """SQL text: true when ``expr`` is neither null nor NaN (infinities count as present)."""
+    v = f"CAST({expr} AS DOUBLE)"
+    return f"coalesce({v} IS NOT NULL AND NOT isnan({v}), false)"
+
+
 def is_finite(c: str | Column) -> Column:
     """True when the value is neither null, NaN nor infinite (never null)."""
-    v = col(c).cast("double")
+    if isinstance(c, str):
+        return F.expr(sql_finite(quoted(c)))
+    v = c.cast("double")
     return F.coalesce(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(INF)), F.lit(False))
 
 
 def finite_or_null(c: str | Column) -> Column:
     """The value as a double, or null when it is null, NaN or infinite."""
-    v = col(c).cast("double")
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {sql_finite(quoted(c))} THEN CAST({quoted(c)} AS DOUBLE) END")
+    v = c.cast("double")
     return F.when(is_finite(v), v)
 
 
 def is_present(c: str | Column) -> Column:
     """True when the value is neither null nor NaN (infinities count as present)."""
-    v = col(c).cast("double")
+    if isinstance(c, str):
+        return F.expr(sql_present(quoted(c)))
+    v = c.cast("double")
     return F.coalesce(v.isNotNull() & ~F.isnan(v), F.lit(False))
 
 

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakelens.functions.columns import is_finite, is_present
+from quakelens.functions.columns import is_present, quoted, sql_finite
 from quakelens.schema import KEY, MODEL_COLUMNS
 
 
@@ -25,10 +25,7 @@ def distinct_records(df: DataFrame, key: str | Sequence[str] = KEY) -> DataFrame
 
 
 def all_finite(cols: Iterable[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & is_finite(c)
-    return cond
+    return F.expr(" AND ".join(sql_finite(quoted(c)) for c in cols) or "true")
 
 
 def clean_numeric(df: DataFrame, cols: Sequence[str] = MODEL_COLUMNS, keep: Sequence[str] = (KEY,),
@@ -38,8 +35,9 @@ def clean_numeric(df: DataFrame, cols: Sequence[str] = MODEL_COLUMNS, keep: Sequ
     ``keep`` columns come first, unchanged; ``extra`` columns follow the model
     columns, unchanged and unchecked.
     """
-    out = [F.col(c) for c in keep] + [F.col(c).cast("double").alias(c) for c in cols] + [F.col(c) for c in extra]
-    return df.where(all_finite(cols)).select(*out)
+    out = ([quoted(c) for c in keep] + [f"CAST({quoted(c)} AS DOUBLE) AS {quoted(c)}" for c in cols]
+           + [quoted(c) for c in extra])
+    return df.where(all_finite(cols)).selectExpr(*out)
 
 
 def clean_records(summary: DataFrame, cols: Sequence[str] = MODEL_COLUMNS, extra: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,10 @@ Every profile is one aggregation pass: Spark computes partial aggregates in
 each map task and merges them after a small shuffle (or none, for a global
 aggregate).  The wide one-row-per-group result is then turned into a long
 ``(group..., column, statistic...)`` table with ``inline``, a row-local step.
+
+Expressions are written as SQL text and parsed once in the JVM: a profile of
+two dozen columns has hundreds of expressions, and building each from Python
+objects one call at a time would cost more than running the aggregate.
 """
 
 from __future__ import annotations
@@ -13,11 +17,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakelens.functions.columns import finite_or_null, is_finite, is_present, pearson
+from quakelens.functions.columns import sql_finite, sql_present
+
+
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _long(wide: DataFrame, by: Sequence[str], structs: list[str]) -> DataFrame:
+    """Reshape one wide row per group into one row per (group, column)."""
+    return wide.select(*by, F.expr(f"inline(array({', '.join(structs)}))"))
 
 
-def _long(wide: DataFrame, by: Sequence[str], structs: list[Column]) -> DataFrame:
-    return wide.select(*by, F.inline(F.array(*structs)))
+def _agg(df: DataFrame, by: Sequence[str], exprs: list[str]) -> DataFrame:
+    aggs = [F.expr(e) for e in exprs]
+    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+
+
+def _finite_values(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """``by`` plus ``v0, v1, ...``: each column as a double, null when not finite."""
+    return df.selectExpr(*[q(b) for b in by],
+                         *[f"CASE WHEN {sql_finite(q(c))} THEN CAST({q(c)} AS DOUBLE) END AS v{i}"
+                           for i, c in enumerate(cols)])
 
 
 def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), quartiles: bool = False) -> DataFrame:
@@ -28,29 +54,17 @@ def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), quartil
     statistics.  Returns one row per (group, column) with numeric statistics.
     """
     by = list(by)
-    aggs, structs = [], []
+    exprs, structs = [], []
     for i, c in enumerate(cols):
-        v = finite_or_null(c)
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"mean{i}"),
-            F.stddev_samp(v).alias(f"sd{i}"),
-            F.min(v).alias(f"min{i}"),
-            F.max(v).alias(f"max{i}"),
-        ]
-        fields = [
-            F.lit(c).alias("column"),
-            F.col(f"n{i}").alias("count"),
-            F.col(f"mean{i}").alias("mean"),
-            F.col(f"sd{i}").alias("stddev"),
-            F.col(f"min{i}").alias("min"),
-        ]
+        exprs += [f"count(v{i}) AS n{i}", f"avg(v{i}) AS mean{i}", f"stddev_samp(v{i}) AS sd{i}",
+                  f"min(v{i}) AS min{i}", f"max(v{i}) AS max{i}"]
+        fields = [f"'column', {_lit(c)}", f"'count', n{i}", f"'mean', mean{i}", f"'stddev', sd{i}", f"'min', min{i}"]
         if quartiles:
-            aggs.append(F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"))
-            fields += [F.col(f"q{i}")[j].alias(name) for j, name in enumerate(["q25", "q50", "q75"])]
-        fields.append(F.col(f"max{i}").alias("max"))
-        structs.append(F.struct(*fields))
-    wide = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+            exprs.append(f"percentile(v{i}, array(0.25, 0.5, 0.75)) AS q{i}")
+            fields += [f"'q25', q{i}[0]", f"'q50', q{i}[1]", f"'q75', q{i}[2]"]
+        fields.append(f"'max', max{i}")
+        structs.append(f"named_struct({', '.join(fields)})")
+    wide = _agg(_finite_values(df, cols, by), by, exprs)
     return _long(wide, by, structs)
 
 
@@ -59,93 +73,88 @@ def approximate_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10
 
     ``count`` is exact; each quartile is a value of the column.
     """
-    aggs, structs = [], []
+    exprs, structs = [], []
     for i, c in enumerate(cols):
-        v = finite_or_null(c)
-        aggs += [F.count(v).alias(f"n{i}"), F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}")]
-        structs.append(F.struct(
-            F.lit(c).alias("column"),
-            F.col(f"n{i}").alias("count"),
-            *[F.col(f"q{i}")[j].alias(name) for j, name in enumerate(["q25", "q50", "q75"])],
-        ))
-    return _long(df.agg(*aggs), [], structs)
+        exprs += [f"count(v{i}) AS n{i}", f"percentile_approx(v{i}, array(0.25, 0.5, 0.75), {int(accuracy)}) AS q{i}"]
+        structs.append(f"named_struct('column', {_lit(c)}, 'count', n{i}, 'q25', q{i}[0], 'q50', q{i}[1], "
+                       f"'q75', q{i}[2])")
+    return _long(_agg(_finite_values(df, cols, []), [], exprs), [], structs)
 
 
 def column_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Position, count, mean and sample standard deviation of each column."""
-    aggs, structs = [F.count(F.lit(1)).alias("n")], []
+    exprs, structs = ["count(1) AS n"], []
     for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        aggs += [F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"sd{i}")]
-        structs.append(F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(c).alias("column"),
-            F.col("n").alias("n"),
-            F.col(f"mean{i}").alias("mean"),
-            F.col(f"sd{i}").alias("stddev"),
-        ))
-    return _long(df.agg(*aggs), [], structs)
+        exprs += [f"avg(CAST({q(c)} AS DOUBLE)) AS mean{i}", f"stddev_samp(CAST({q(c)} AS DOUBLE)) AS sd{i}"]
+        structs.append(f"named_struct('position', {i + 1}, 'column', {_lit(c)}, 'n', n, 'mean', mean{i}, "
+                       f"'stddev', sd{i})")
+    return _long(_agg(df, [], exprs), [], structs)
 
 
 def missing_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Nulls, NaN and infinities of each column, and their sum."""
-    aggs, structs = [F.count(F.lit(1)).alias("records")], []
+    exprs, structs = ["count(1) AS records"], []
     for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        aggs += [
-            F.count_if(v.isNull()).alias(f"nul{i}"),
-            F.count_if(F.coalesce(F.isnan(v), F.lit(False))).alias(f"nan{i}"),
-            F.count_if(F.coalesce(F.abs(v) == F.lit(float("inf")), F.lit(False))).alias(f"inf{i}"),
-        ]
-        structs.append(F.struct(
-            F.lit(c).alias("column"),
-            F.col("records"),
-            F.col(f"nul{i}").alias("nulls"),
-            F.col(f"nan{i}").alias("nans"),
-            F.col(f"inf{i}").alias("infinities"),
-            (F.col(f"nul{i}") + F.col(f"nan{i}") + F.col(f"inf{i}")).alias("missing"),
-        ))
-    return _long(df.agg(*aggs), [], structs)
+        v = f"CAST({q(c)} AS DOUBLE)"
+        exprs += [f"count_if({q(c)} IS NULL) AS nul{i}", f"count_if(coalesce(isnan({v}), false)) AS nan{i}",
+                  f"count_if(coalesce(abs({v}) = double('Infinity'), false)) AS inf{i}"]
+        structs.append(f"named_struct('column', {_lit(c)}, 'records', records, 'nulls', nul{i}, 'nans', nan{i}, "
+                       f"'infinities', inf{i}, 'missing', nul{i} + nan{i} + inf{i})")
+    return _long(_agg(df, [], exprs), [], structs)
 
 
 def present_counts(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group: its row count and, per column, values neither null nor NaN."""
-    aggs, structs = [F.count(F.lit(1)).alias("records")], []
+    exprs, structs = ["count(1) AS records"], []
     for i, c in enumerate(cols):
-        aggs.append(F.count_if(is_present(c)).alias(f"p{i}"))
-        structs.append(F.struct(F.lit(c).alias("column"), F.col("records"), F.col(f"p{i}").alias("present")))
-    return _long(df.groupBy(*by).agg(*aggs), list(by), structs)
+        exprs.append(f"count_if({sql_present(q(c))}) AS p{i}")
+        structs.append(f"named_struct('column', {_lit(c)}, 'records', records, 'present', p{i})")
+    return _long(_agg(df, list(by), exprs), list(by), structs)
 
 
 def group_means(df: DataFrame, by: Sequence[str], cols: Sequence[str], count_name: str = "records") -> DataFrame:
     """Row count and mean of each column per group, as ``mean_<column>``."""
-    return df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias(count_name),
-        *[F.avg(F.col(c).cast("double")).alias(f"mean_{c}") for c in cols],
-    )
+    return _agg(df, list(by), [f"count(1) AS {q(count_name)}"] +
+                [f"avg(CAST({q(c)} AS DOUBLE)) AS {q('mean_' + c)}" for c in cols])
+
 
+def correlation_matrix(df: DataFrame, cols: Sequence[str], complete: bool = True) -> DataFrame:
+    """Pearson r of every unordered pair (a before b in ``cols`` order), one pass.
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson r of every unordered pair (a before b in ``cols`` order), one pass."""
-    aggs, structs = [], []
+    With ``complete`` the rows hold no nulls in ``cols`` (clean records), so one
+    deviation per column and one covariance per pair suffice.  Otherwise each
+    pair uses only the rows where both values are present.  r is null when
+    either column is constant.
+    """
     pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    exprs, structs = [], []
+    d = {i: f"CAST({q(c)} AS DOUBLE)" for i, c in enumerate(cols)}
+    if complete:
+        exprs.append("count(1) AS n")
+        exprs += [f"stddev_samp({d[i]}) AS s{i}" for i in range(len(cols))]
     for i, j in pairs:
-        a, b = cols[i], cols[j]
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [F.count_if(both).alias(f"n{i}_{j}"), pearson(a, b).alias(f"r{i}_{j}")]
-        structs.append(F.struct(
-            F.lit(a).alias("a"), F.lit(b).alias("b"),
-            F.col(f"n{i}_{j}").alias("n"), F.col(f"r{i}_{j}").alias("r"),
-        ))
-    return _long(df.agg(*aggs), [], structs)
+        if complete:
+            exprs.append(f"covar_samp({d[i]}, {d[j]}) AS c{i}_{j}")
+            r = (f"CASE WHEN s{i} > 0 AND s{j} > 0 THEN greatest(-1.0D, least(1.0D, c{i}_{j} / (s{i} * s{j}))) END")
+            n = "n"
+        else:
+            both = f"{q(cols[i])} IS NOT NULL AND {q(cols[j])} IS NOT NULL"
+            exprs += [f"count_if({both}) AS n{i}_{j}", f"regr_sxy({d[i]}, {d[j]}) AS sxy{i}_{j}",
+                      f"regr_sxx({d[i]}, {d[j]}) AS sxx{i}_{j}", f"regr_syy({d[i]}, {d[j]}) AS syy{i}_{j}"]
+            den = f"sqrt(sxx{i}_{j} * syy{i}_{j})"
+            r = f"CASE WHEN {den} > 0 THEN greatest(-1.0D, least(1.0D, sxy{i}_{j} / {den})) END"
+            n = f"n{i}_{j}"
+        structs.append(f"named_struct('a', {_lit(cols[i])}, 'b', {_lit(cols[j])}, 'n', {n}, 'r', {r})")
+    return _long(_agg(df, [], exprs), [], structs)
 
 
 def correlation_bands(corr: DataFrame, weak: float = 0.3, strong: float = 0.5) -> DataFrame:
     """Grade each r: strength strong / weak / none and direction direct / inverse."""
-    r = F.col("r")
-    strength = (F.when(F.abs(r) >= strong, "strong").when(F.abs(r) >= weak, "weak").otherwise("none"))
-    direction = F.when(r > 0, "direct").when(r < 0, "inverse")
-    return corr.select("a", "b", "r", strength.alias("strength"), direction.alias("direction"))
+    return corr.selectExpr(
+        "a", "b", "r",
+        f"CASE WHEN abs(r) >= {float(strong)!r}D THEN 'strong' WHEN abs(r) >= {float(weak)!r}D THEN 'weak' "
+        f"ELSE 'none' END AS strength",
+        "CASE WHEN r > 0 THEN 'direct' WHEN r < 0 THEN 'inverse' END AS direction")
 
 
 def connected_groups(cols: Sequence[str], edges: Sequence[tuple[str, str]]) -> list[tuple[str, int, int, int]]:
@@ -185,8 +194,3 @@ def density_grid(df: DataFrame, by: Sequence[str], axes: dict[str, Column], y: C
     exploded = df.select(*by, cells, y.cast("bigint").alias("y_bin"))
     return (exploded.groupBy(F.col("cell.axis").alias("axis"), *by, F.col("cell.x_bin").alias("x_bin"), "y_bin")
             .agg(F.count(F.lit(1)).alias("records")))
-
-
-def finite_count_mean(c: str) -> tuple[Column, Column]:
-    v = F.when(is_finite(c), F.col(c).cast("double"))
-    return F.count(v), F.avg(v)
