@@ -53,6 +53,29 @@ class RegimeModel:
         return self.pipeline.transform(df)
 
 
+ROWS_PER_PARTITION = 1_000_000
+
+
+def persist_for_iterations(vectors: DataFrame) -> DataFrame:
+    """Persist feature rows for an iterative fit, in right-sized partitions.
+
+    Each iteration is one pass with one task per partition, so the partition
+    count follows the data (about a million vectors each) but never drops
+    below the cluster's parallelism.  Memory first, spilling to disk.
+    """
+    spark = vectors.sparkSession
+    first = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    n = first.count()
+    wanted = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION))
+    if wanted >= first.rdd.getNumPartitions():
+        return first
+    # Fewer, fuller partitions: merged from the persisted blocks, no shuffle.
+    sized = first.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+    sized.count()
+    first.unpersist()
+    return sized
+
+
 def kmeans_estimator(k: int, seed: int = DEFAULT_SEED, max_iter: int = 20, tol: float = 1e-4,
                      init_steps: int = 2) -> KMeans:
     """Euclidean k-means with a parallel k-means++ start."""
@@ -79,7 +102,7 @@ def fit_kmeans_sweep(clean: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SE
     input; they are released when the sweep ends.
     """
     features = fit_grouped_features(clean, groups, independent)
-    vectors = feature_vectors(clean, features).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = persist_for_iterations(feature_vectors(clean, features).select("features"))
     try:
         models = {}
         for k in ks:
@@ -154,7 +177,7 @@ def choose_event(stats: Sequence[dict], id_col: str, signal: str = "mean_signal"
 def fit_mixture_sweep(rows: DataFrame, features: GroupedFeatures, ks: Sequence[int], seed: int = DEFAULT_SEED,
                       max_iter: int = 100, tol: float = 0.01) -> dict[int, PipelineModel]:
     """Full-covariance Gaussian mixtures over persisted feature vectors, one per k."""
-    vectors = feature_vectors(rows, features).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = persist_for_iterations(feature_vectors(rows, features).select("features"))
     try:
         out = {}
         for k in ks:

@@ -28,6 +28,7 @@ from quakelens.operators.cluster import (
     fit_kmeans_sweep,
     fit_mixture_sweep,
     mixture_log_likelihood,
+    nearest_centre,
     sweep_costs,
 )
 from quakelens.operators.features import MIXTURE_COLUMNS, MIXTURE_GROUPS, MIXTURE_INDEPENDENT, fit_grouped_features
@@ -83,27 +84,45 @@ def regime_kmeans_training(spark: SparkSession, tables_dir: str, ks: Sequence[in
     partitioned by k and cluster (a rerun replaces only the k it writes).
     Returns one row per (k, cluster) with its size, the k's total cost and
     the cluster's means in original units.
+
+    After the fits, one pass assigns every record under every k (the rows are
+    exploded per k) and one grouped aggregate profiles all (k, cluster) pairs;
+    only that small profile table is gathered.
     """
     target = out_dir or job_folder(spark, "regime_kmeans")
     base = clean(spark, tables_dir, extra=[c for c in SUMMARY_COLUMNS if c not in MODEL_COLUMNS and c != KEY])
     models = fit_kmeans_sweep(base, ks)
-    costs = sweep_costs(base, models)
-    tables = []
+    features = next(iter(models.values())).features
+    feats = features.transform(base, SUMMARY_COLUMNS)
+    per_k = F.explode(F.array(*[
+        F.struct(F.lit(int(k)).alias("k"), nearest_centre(F.col("features"), m.centres()).alias("best"))
+        for k, m in models.items()])).alias("fit")
+    long = feats.select(*SUMMARY_COLUMNS, per_k).select(
+        *SUMMARY_COLUMNS, F.col("fit.k").alias("k"), F.col("fit.best.cluster").cast("int").alias("cluster"),
+        F.col("fit.best.sqdist").alias("sqdist"))
+    cols = MEASURED_COLUMNS + [KEY]
+    # The squared distances ride along in the same aggregate: count x mean is the cost.
+    all_rows = profile.describe(long, cols + ["sqdist"], by=["k", "cluster"]).collect()
+    costs: dict[int, float] = {}
+    for r in all_rows:
+        if r["column"] == "sqdist":
+            costs[r["k"]] = costs.get(r["k"], 0.0) + float(r["mean"] or 0.0) * r["count"]
+    prof_rows = [r for r in all_rows if r["column"] != "sqdist"]
+    prof = spark.createDataFrame(prof_rows, "k int, cluster int, column string, count bigint, mean double, "
+                                            "stddev double, min double, max double")
+    write_partitioned_csv(prof, f"{target}/profiles", ["k", "cluster"])
+    out = []
     for k, model in models.items():
-        assigned = assign(model, base, [*SUMMARY_COLUMNS])
-        means = spark.createDataFrame(_cluster_means(assigned).collect(), _MEANS_SCHEMA)
-        with_meaning(model, _event_cluster(means)).write().overwrite().save(f"{target}/models/k={k}")
-        prof = profile.describe(assigned.withColumn("cluster", F.col("prediction")), MEASURED_COLUMNS + [KEY],
-                                by=["cluster"]).withColumn("k", F.lit(k))
-        write_partitioned_csv(prof, f"{target}/profiles", ["k", "cluster"])
-        tables.append(means.select(F.lit(k).alias("k"), "cluster", "rows",
-                                                      F.lit(costs[k]).alias("cost"),
-                                                      *[f"mean_{c}" for c in ORIGINAL_MEANS]))
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out.select(F.col("k").cast("int"), F.col("cluster").cast("int"), "rows", "cost",
-                      *[f"mean_{c}" for c in ORIGINAL_MEANS])
+        stats = {(r["cluster"], r["column"]): r for r in prof_rows if r["k"] == k}
+        clusters = sorted({c for c, _ in stats})
+        means = {c: stats[(c, "rms_x_axis_x100")]["mean"] for c in clusters}
+        event = sorted(clusters, key=lambda c: (-means[c], c))[0]
+        with_meaning(model, event).write().overwrite().save(f"{target}/models/k={k}")
+        for c in clusters:
+            out.append((int(k), int(c), int(stats[(c, KEY)]["count"]), costs[k],
+                        *[stats[(c, m)]["mean"] for m in ORIGINAL_MEANS]))
+    return spark.createDataFrame(out, "k int, cluster int, rows bigint, cost double, " +
+                                 ", ".join(f"mean_{c} double" for c in ORIGINAL_MEANS))
 
 
 def regime_model(spark: SparkSession, tables_dir: str, k: int = 4) -> tuple[DataFrame, RegimeModel]:
