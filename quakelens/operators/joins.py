@@ -61,7 +61,7 @@ def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], k: i
     for f in features:
         v = F.col(f"t_{f}")
         aggs += [F.stddev_pop(v).alias(f"sd_{f}"), F.min(v).alias(f"lo_{f}"), F.max(v).alias(f"hi_{f}"),
-                 F.percentile_approx(v, [0.01, 0.99], 1000).alias(f"q_{f}")]
+                 F.percentile_approx(v, [0.25, 0.75], 1000).alias(f"q_{f}")]
     st = t.agg(*aggs).first()
     n_train = int(st["n"])
     if n_train == 0:
@@ -69,10 +69,14 @@ def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], k: i
     ranked_dims = sorted(features, key=lambda f: -(st[f"sd_{f}"] or 0.0))
     gx, gy = (ranked_dims + ranked_dims)[:2] if len(features) == 1 else ranked_dims[:2]
     ox, oy = float(st[f"lo_{gx}"]), float(st[f"lo_{gy}"])
+    # Size cells for the dense core: the inter-quartile box holds at least a
+    # quarter of the rows, so its density gives a width whose typical cell
+    # holds about ``target`` rows.  Sparser queries settle on coarser rounds.
     span_x = max(float(st[f"q_{gx}"][1] - st[f"q_{gx}"][0]), 1e-9)
     span_y = max(float(st[f"q_{gy}"][1] - st[f"q_{gy}"][0]), 1e-9)
     target = cell_target or max(0.5 * k, 4.0)
-    width = math.sqrt(span_x * span_y * target / n_train) if gx != gy else span_x * target / n_train
+    core = 0.25 * n_train
+    width = math.sqrt(span_x * span_y * target / core) if gx != gy else span_x * target / core
     width = max(width, 1e-9)
     full_x = float(st[f"hi_{gx}"]) - ox
     full_y = float(st[f"hi_{gy}"]) - oy
@@ -92,19 +96,24 @@ def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], k: i
         covers = ((left_x <= F.lit(ox)) & (left_x + 3 * F.lit(w) > F.lit(ox + full_x)) &
                   (left_y <= F.lit(oy)) & (left_y + 3 * F.lit(w) > F.lit(oy + full_y)))
         pq = pq.withColumn("_margin", margin).withColumn("_covers", covers)
-        probes = pq.select("*", cells.alias("_o")).select(
-            "*", (F.col("_cx") + F.col("_o.dx")).alias("_kx"), (F.col("_cy") + F.col("_o.dy")).alias("_ky")
-        ).drop("_o")
-        tc = t.withColumn("_kx", F.floor((F.col(f"t_{gx}") - F.lit(ox)) / F.lit(w))) \
-              .withColumn("_ky", F.floor((F.col(f"t_{gy}") - F.lit(oy)) / F.lit(w)))
-        pairs = probes.join(tc, ["_kx", "_ky"], "inner")
+        # The training side is the one copied into the 3 x 3 neighbourhood: each
+        # training row joins the cells around it, each query only its own cell,
+        # so every candidate pair of a query lands in that query's cell partition.
+        tc = t.withColumn("_tx", F.floor((F.col(f"t_{gx}") - F.lit(ox)) / F.lit(w))) \
+              .withColumn("_ty", F.floor((F.col(f"t_{gy}") - F.lit(oy)) / F.lit(w)))
+        spread = tc.select("*", cells.alias("_o")).select(
+            "*", (F.col("_tx") + F.col("_o.dx")).alias("_kx"), (F.col("_ty") + F.col("_o.dy")).alias("_ky")
+        ).drop("_o", "_tx", "_ty")
+        probes = pq.withColumnRenamed("_cx", "_kx").withColumnRenamed("_cy", "_ky")
+        pairs = probes.join(spread, ["_kx", "_ky"], "inner")
         if exclude_same:
             pairs = pairs.where(F.col(f"_qe_{exclude_same}") != F.col(f"_te_{exclude_same}"))
         if exclude_self:
             pairs = pairs.where(F.col("_qid") != F.col("_tid"))
         pairs = pairs.withColumn("_dist", _distance(features))
-        by_dist = Window.partitionBy("_qid").orderBy("_dist", "_tid")
-        whole = Window.partitionBy("_qid")
+        # Partitioning by the cell first reuses the join's partitioning: no second shuffle.
+        by_dist = Window.partitionBy("_kx", "_ky", "_qid").orderBy("_dist", "_tid")
+        whole = Window.partitionBy("_kx", "_ky", "_qid")
         top = (pairs.withColumn("_rank", F.row_number().over(by_dist)).where(F.col("_rank") <= k)
                .withColumn("_found", F.count(F.lit(1)).over(whole))
                .withColumn("_kth", F.max("_dist").over(whole)))
