@@ -13,7 +13,9 @@ dependence on training summaries that a saved model does not keep.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +23,9 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from quakelens.operators.features import (
     REGIME_GROUPS,
@@ -55,6 +58,43 @@ class RegimeModel:
 
 ROWS_PER_PARTITION = 1_000_000
 
+# Fits of a sweep submitted at once: each fit is a chain of small jobs, so a few
+# running side by side keep the executors busy between one fit's iterations.
+DEFAULT_SWEEP_PARALLELISM = 4
+
+
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` persisted (memory, spilling to disk) for several passes, released afterwards.
+
+    A lost executor's blocks are recomputed from the short lineage (scan and
+    de-duplication), so the cache only saves work and never holds the only copy.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def fit_each(spark: SparkSession, fit: Callable[[int], object], ks: Sequence[int],
+             parallelism: int | None = None) -> dict:
+    """``{k: fit(k)}``, running up to ``parallelism`` fits at a time.
+
+    Fits are submitted from separate threads, as MLlib's cross-validator does
+    with its ``parallelism`` setting; each fit is deterministic for its seed,
+    so results do not depend on how they overlap.
+    """
+    ks = list(ks)
+    workers = min(parallelism or DEFAULT_SWEEP_PARALLELISM, len(ks))
+    if workers <= 1:
+        return {k: fit(k) for k in ks}
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        # The session's job properties and tags follow each fit into its thread.
+        target = inheritable_thread_target(spark)(fit)
+        futures = {k: pool.submit(target, k) for k in ks}
+        return {k: futures[k].result() for k in ks}
+
 
 def persist_for_iterations(vectors: DataFrame) -> DataFrame:
     """Persist feature rows for an iterative fit, in right-sized partitions.
@@ -94,21 +134,24 @@ def feature_vectors(df: DataFrame, features: GroupedFeatures) -> DataFrame:
 
 def fit_kmeans_sweep(clean: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SEED,
                      groups: Sequence[FeatureGroup] = REGIME_GROUPS,
-                     independent: Sequence[str] = REGIME_INDEPENDENT) -> dict[int, RegimeModel]:
+                     independent: Sequence[str] = REGIME_INDEPENDENT,
+                     parallelism: int | None = None) -> dict[int, RegimeModel]:
     """Fit the grouped features once, then one k-means model per k.
 
     The feature rows are persisted for the sweep (memory, spilling to disk) so
     each fit iterates over them instead of re-reading and de-duplicating the
-    input; they are released when the sweep ends.
+    input; they are released when the sweep ends.  Up to ``parallelism`` fits
+    run at a time over the same persisted rows.
     """
     features = fit_grouped_features(clean, groups, independent)
     vectors = persist_for_iterations(feature_vectors(clean, features).select("features"))
+
+    def fit(k: int) -> RegimeModel:
+        fitted = kmeans_estimator(k, seed).fit(vectors)
+        return RegimeModel(PipelineModel(stages=[*features.stages(), fitted]), features)
+
     try:
-        models = {}
-        for k in ks:
-            fitted = kmeans_estimator(k, seed).fit(vectors)
-            models[k] = RegimeModel(PipelineModel(stages=[*features.stages(), fitted]), features)
-        return models
+        return fit_each(vectors.sparkSession, fit, ks, parallelism)
     finally:
         vectors.unpersist()
 
@@ -175,16 +218,21 @@ def choose_event(stats: Sequence[dict], id_col: str, signal: str = "mean_signal"
 # ---------------------------------------------------------------- Gaussian mixtures
 
 def fit_mixture_sweep(rows: DataFrame, features: GroupedFeatures, ks: Sequence[int], seed: int = DEFAULT_SEED,
-                      max_iter: int = 100, tol: float = 0.01) -> dict[int, PipelineModel]:
-    """Full-covariance Gaussian mixtures over persisted feature vectors, one per k."""
+                      max_iter: int = 100, tol: float = 0.01,
+                      parallelism: int | None = None) -> dict[int, PipelineModel]:
+    """Full-covariance Gaussian mixtures over persisted feature vectors, one per k.
+
+    Up to ``parallelism`` fits run at a time over the same persisted rows.
+    """
     vectors = persist_for_iterations(feature_vectors(rows, features).select("features"))
+
+    def fit(k: int) -> PipelineModel:
+        gm = GaussianMixture(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+                             predictionCol="component", probabilityCol="probability")
+        return PipelineModel(stages=[*features.stages(), gm.fit(vectors)])
+
     try:
-        out = {}
-        for k in ks:
-            gm = GaussianMixture(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                                 predictionCol="component", probabilityCol="probability")
-            out[k] = PipelineModel(stages=[*features.stages(), gm.fit(vectors)])
-        return out
+        return fit_each(vectors.sparkSession, fit, ks, parallelism)
     finally:
         vectors.unpersist()
 

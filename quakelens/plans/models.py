@@ -25,10 +25,12 @@ from quakelens.operators.cluster import (
     assign,
     choose_event,
     fit_kmeans,
+    fit_each,
     fit_kmeans_sweep,
     fit_mixture_sweep,
     mixture_log_likelihood,
     nearest_centre,
+    persisted,
     sweep_costs,
 )
 from quakelens.operators.features import MIXTURE_COLUMNS, MIXTURE_GROUPS, MIXTURE_INDEPENDENT, fit_grouped_features
@@ -90,19 +92,21 @@ def regime_kmeans_training(spark: SparkSession, tables_dir: str, ks: Sequence[in
     only that small profile table is gathered.
     """
     target = out_dir or job_folder(spark, "regime_kmeans")
-    base = clean(spark, tables_dir, extra=[c for c in SUMMARY_COLUMNS if c not in MODEL_COLUMNS and c != KEY])
-    models = fit_kmeans_sweep(base, ks)
-    features = next(iter(models.values())).features
-    feats = features.transform(base, SUMMARY_COLUMNS)
-    per_k = F.explode(F.array(*[
-        F.struct(F.lit(int(k)).alias("k"), nearest_centre(F.col("features"), m.centres()).alias("best"))
-        for k, m in models.items()])).alias("fit")
-    long = feats.select(*SUMMARY_COLUMNS, per_k).select(
-        *SUMMARY_COLUMNS, F.col("fit.k").alias("k"), F.col("fit.best.cluster").cast("int").alias("cluster"),
-        F.col("fit.best.sqdist").alias("sqdist"))
-    cols = MEASURED_COLUMNS + [KEY]
-    # The squared distances ride along in the same aggregate: count x mean is the cost.
-    all_rows = profile.describe(long, cols + ["sqdist"], by=["k", "cluster"]).collect()
+    extra = [c for c in SUMMARY_COLUMNS if c not in MODEL_COLUMNS and c != KEY]
+    # The clean records feed the fits and then the profile pass: de-duplicated once.
+    with persisted(clean(spark, tables_dir, extra=extra)) as base:
+        models = fit_kmeans_sweep(base, ks)
+        features = next(iter(models.values())).features
+        feats = features.transform(base, SUMMARY_COLUMNS)
+        per_k = F.explode(F.array(*[
+            F.struct(F.lit(int(k)).alias("k"), nearest_centre(F.col("features"), m.centres()).alias("best"))
+            for k, m in models.items()])).alias("fit")
+        long = feats.select(*SUMMARY_COLUMNS, per_k).select(
+            *SUMMARY_COLUMNS, F.col("fit.k").alias("k"), F.col("fit.best.cluster").cast("int").alias("cluster"),
+            F.col("fit.best.sqdist").alias("sqdist"))
+        cols = MEASURED_COLUMNS + [KEY]
+        # The squared distances ride along in the same aggregate: count x mean is the cost.
+        all_rows = profile.describe(long, cols + ["sqdist"], by=["k", "cluster"]).collect()
     costs: dict[int, float] = {}
     for r in all_rows:
         if r["column"] == "sqdist":
@@ -111,16 +115,21 @@ def regime_kmeans_training(spark: SparkSession, tables_dir: str, ks: Sequence[in
     prof = spark.createDataFrame(prof_rows, "k int, cluster int, column string, count bigint, mean double, "
                                             "stddev double, min double, max double")
     write_partitioned_csv(prof, f"{target}/profiles", ["k", "cluster"])
-    out = []
-    for k, model in models.items():
+    out, events = [], {}
+    for k in models:
         stats = {(r["cluster"], r["column"]): r for r in prof_rows if r["k"] == k}
         clusters = sorted({c for c, _ in stats})
         means = {c: stats[(c, "rms_x_axis_x100")]["mean"] for c in clusters}
-        event = sorted(clusters, key=lambda c: (-means[c], c))[0]
-        with_meaning(model, event).write().overwrite().save(f"{target}/models/k={k}")
+        events[k] = sorted(clusters, key=lambda c: (-means[c], c))[0]
         for c in clusters:
             out.append((int(k), int(c), int(stats[(c, KEY)]["count"]), costs[k],
                         *[stats[(c, m)]["mean"] for m in ORIGINAL_MEANS]))
+
+    def save(k: int) -> None:
+        with_meaning(models[k], events[k]).write().overwrite().save(f"{target}/models/k={k}")
+
+    # Each save is a few small metadata and parameter writes; the saves overlap.
+    fit_each(spark, save, list(models))
     return spark.createDataFrame(out, "k int, cluster int, rows bigint, cost double, " +
                                  ", ".join(f"mean_{c} double" for c in ORIGINAL_MEANS))
 
@@ -135,10 +144,12 @@ def regime_overview(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFra
 
     The regime with the highest mean RMS is the possible quake.
     """
-    rows, model = regime_model(spark, tables_dir, k)
-    # k rows: gathered once, so the flag and the output come from one pass.
-    means = spark.createDataFrame(_cluster_means(assign(model, rows, [KEY, *MODEL_COLUMNS])).collect(),
-                                  _MEANS_SCHEMA)
+    # The clean records feed the fit and the assignment: de-duplicated once.
+    with persisted(clean(spark, tables_dir)) as rows:
+        model = fit_kmeans(rows, k)
+        # k rows: gathered once, so the flag and the output come from one pass.
+        means = spark.createDataFrame(_cluster_means(assign(model, rows, [KEY, *MODEL_COLUMNS])).collect(),
+                                      _MEANS_SCHEMA)
     event = _event_cluster(means)
     return means.select(F.col("cluster").cast("int"), "rows", *[f"mean_{c}" for c in ORIGINAL_MEANS],
                         cluster_meaning("cluster", event).alias("meaning"))
@@ -170,10 +181,10 @@ def cluster_centres(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFra
 
 def kmeans_elbow_sweep(spark: SparkSession, tables_dir: str, ks: Sequence[int] = tuple(range(2, 13))) -> DataFrame:
     """Clustering cost of the regime model for each k, features computed once."""
-    rows = clean(spark, tables_dir)
-    models = fit_kmeans_sweep(rows, ks)
-    costs = sweep_costs(rows, models)
-    n = rows.count()
+    with persisted(clean(spark, tables_dir)) as rows:
+        models = fit_kmeans_sweep(rows, ks)
+        costs = sweep_costs(rows, models)
+        n = rows.count()
     return spark.createDataFrame([(int(k), int(n), float(costs[k])) for k in ks], "k int, records bigint, cost double")
 
 
@@ -198,11 +209,11 @@ def regime_mixture_training(spark: SparkSession, tables_dir: str, k: int = 4, ou
 
 def mixture_sweep(spark: SparkSession, tables_dir: str, ks: Sequence[int] = (3, 4, 5, 6, 7)) -> DataFrame:
     """Log-likelihood of a fitted mixture for each number of components."""
-    rows = mixture_rows(spark, tables_dir)
-    features = fit_grouped_features(rows, MIXTURE_GROUPS, MIXTURE_INDEPENDENT)
-    models = fit_mixture_sweep(rows, features, ks)
-    n = rows.count()
-    out = [(int(k), int(n), mixture_log_likelihood(rows, models[k], features)) for k in ks]
+    with persisted(mixture_rows(spark, tables_dir)) as rows:
+        features = fit_grouped_features(rows, MIXTURE_GROUPS, MIXTURE_INDEPENDENT)
+        models = fit_mixture_sweep(rows, features, ks)
+        n = rows.count()
+        out = [(int(k), int(n), mixture_log_likelihood(rows, models[k], features)) for k in ks]
     return spark.createDataFrame(out, "k int, records bigint, log_likelihood double")
 
 
@@ -212,11 +223,12 @@ def anomalous_cluster_reclustering(spark: SparkSession, tables_dir: str, k: int
     The sub-regime with the highest mean RMS (then the highest RMS-to-wind
     ratio, then the smaller id) is the possible quake.
     """
-    rows, model = regime_model(spark, tables_dir, 4)
-    assigned = assign(model, rows, [KEY, *MODEL_COLUMNS])
-    event = _event_cluster(_cluster_means(assigned))
-    # The event regime's records are saved once: the refit reads them several times.
-    inner = cut_lineage(assigned.where(F.col("prediction") == event).select(KEY, *MODEL_COLUMNS))
+    with persisted(clean(spark, tables_dir)) as rows:
+        model = fit_kmeans(rows, 4)
+        assigned = assign(model, rows, [KEY, *MODEL_COLUMNS])
+        event = _event_cluster(_cluster_means(assigned))
+        # The event regime's records are saved once: the refit reads them several times.
+        inner = cut_lineage(assigned.where(F.col("prediction") == event).select(KEY, *MODEL_COLUMNS))
     sub = fit_kmeans(inner, k)
     sub_assigned = assign(sub, inner, [KEY, *MODEL_COLUMNS])
     stats = sub_assigned.groupBy(F.col("prediction").alias("sub")).agg(

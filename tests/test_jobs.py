@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from quakelens.operators.cluster import fit_kmeans
+from quakelens.operators.cluster import fit_kmeans, fit_kmeans_sweep
 from quakelens.plans import archive, classifiers, common, models, synthetic, waveforms
 from quakelens.session import read_table
 
@@ -60,6 +60,14 @@ def test_kmeans_finds_planted_clusters(spark):
     assert all(len(v) == 1 for v in groups.values()) and len(set.union(*groups.values())) == 3
 
 
+def test_sweep_does_not_depend_on_parallel_fits(spark, small):
+    rows = common.clean(spark, small)
+    one_at_a_time = fit_kmeans_sweep(rows, [3, 4, 5], parallelism=1)
+    side_by_side = fit_kmeans_sweep(rows, [3, 4, 5], parallelism=3)
+    for k in (3, 4, 5):
+        assert np.allclose(one_at_a_time[k].centres(), side_by_side[k].centres(), rtol=1e-12, atol=1e-12)
+
+
 def test_model_save_reload_agrees(spark, small, scratch):
     rows = models.model_save_reload(spark, small, path=os.path.join(scratch, "m")).collect()
     assert rows and all(r["prediction_fitted"] == r["prediction_reloaded"] for r in rows)
