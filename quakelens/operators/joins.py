@@ -55,6 +55,11 @@ def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], k: i
                      *[F.col(p).alias(f"_p_{p}") for p in payload], *[F.col(e).alias(f"_te_{e}") for e in extra])
     q = queries.select(F.col(query_id).alias("_qid"), *[F.col(f).cast("double").alias(f"q_{f}") for f in features],
                        *[F.col(e).alias(f"_qe_{e}") for e in extra])
+    # Every round reads both sides again: save them once in the shared folder, so a
+    # round neither repeats their upstream work (scans, de-duplication, label joins)
+    # nor depends on it when an executor is lost.
+    t = cut_lineage(t)
+    q = cut_lineage(q)
 
     # One small aggregate sizes the grid: spread, bounds and count of the training side.
     aggs = [F.count(F.lit(1)).alias("n")]
