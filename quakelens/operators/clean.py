@@ -40,6 +40,23 @@ def clean_numeric(df: DataFrame, cols: Sequence[str] = MODEL_COLUMNS, keep: Sequ
     return df.where(all_finite(cols)).selectExpr(*out)
 
 
+def to_numeric(df: DataFrame, cols: Sequence[str], on_error: str = "null") -> DataFrame:
+    """Cast ``cols`` to double in place.
+
+    ``on_error="null"`` turns a value that does not read as a number into
+    null; ``on_error="fail"`` makes the job fail on it instead.
+    """
+    if on_error not in ("null", "fail"):
+        raise ValueError("on_error must be 'null' or 'fail'")
+    wanted = set(cols)
+
+    def cast(c: str) -> Column:
+        v = F.col(quoted(c))
+        return (v.try_cast("double") if on_error == "null" else v.cast("double")).alias(c)
+
+    return df.select(*[cast(c) if c in wanted else F.col(quoted(c)) for c in df.columns])
+
+
 def clean_records(summary: DataFrame, cols: Sequence[str] = MODEL_COLUMNS, extra: Sequence[str] = ()) -> DataFrame:
     """Clean event summary records: one row per record, model values finite doubles."""
     return distinct_records(clean_numeric(summary, cols, extra=extra))

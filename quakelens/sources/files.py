@@ -16,6 +16,18 @@ from pyspark.sql.types import ArrayType
 from quakelens.schema import KEY
 
 
+def read_csv(spark: SparkSession, path: str, header: bool = False, schema: str | None = None) -> DataFrame:
+    """CSV files, with or without a header row.
+
+    With ``schema`` the columns are typed as given and no pass is spent on
+    inference; without it types are inferred (one extra pass) and headerless
+    columns are named ``_c0``, ``_c1``, ...
+    """
+    reader = spark.read.option("header", header)
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
 def flatten_arrays(df: DataFrame, sep: str = " ") -> DataFrame:
     """Array columns as delimited text, so the frame can be written as CSV."""
     return df.select(*[
@@ -58,7 +70,7 @@ def write_waveform_products(records: DataFrame, path: str, samples: int = 51) ->
 
 def read_waveform_products(spark: SparkSession, path: str, samples: int = 51) -> DataFrame:
     """Read the headerless product CSV back, inferring types, readings packed in order."""
-    raw = spark.read.option("header", False).option("inferSchema", True).csv(path)
+    raw = read_csv(spark, path)
     names = [KEY, "seismic_sol", "data_acquisition_sol", "data_acquisition_hour", "data_acquisition_minute",
              "data_acquisition_second"]
     c = raw.columns

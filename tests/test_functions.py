@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quakelens.functions import arrays, columns
 from quakelens.operators import clean, profile
+from quakelens.sources.files import read_csv
 from quakelens.sources.text import read_fixed_width, read_whitespace_table
 
 
@@ -119,3 +120,33 @@ def test_fixed_width_fields_may_touch(spark):
     assert rows[3]["reason"] == "too_short"
     assert rows[4]["reason"] == "not_numeric"
     assert rows[5]["reason"] == "blank_field"
+
+
+def test_fixed_width_columns_carry_their_label(spark):
+    layout = [{"name": "WIND", "data_type": "ASCII_REAL", "start_byte": 1, "bytes": 4, "unit": "m/s",
+               "invalid_constant": -9.0}]
+    df = spark.createDataFrame([(1, " 2.5")], "n long, line string")
+    meta = read_fixed_width(df, layout, keep=["n"]).schema["wind"].metadata
+    assert meta == {"label_name": "WIND", "label_data_type": "ASCII_REAL", "label_start_byte": 1,
+                    "label_bytes": 4, "label_unit": "m/s", "label_invalid_constant": -9.0}
+
+
+def test_to_numeric_nulls_or_fails(spark):
+    df = spark.createDataFrame([(1, "2.5", "x"), (2, "abc", "y"), (3, None, "z")], "n long, v string, w string")
+    rows = {r["n"]: r for r in clean.to_numeric(df, ["v"]).collect()}
+    assert (rows[1]["v"], rows[2]["v"], rows[3]["v"], rows[1]["w"]) == (2.5, None, None, "x")
+    with pytest.raises(Exception):
+        clean.to_numeric(df, ["v"], on_error="fail").collect()
+
+
+def test_csv_with_and_without_header(spark, scratch):
+    df = spark.createDataFrame([(1, 2.5, "a"), (2, -1.0, None)], "id long, x double, s string")
+    df.write.option("header", True).csv(f"{scratch}/headed")
+    df.write.csv(f"{scratch}/bare")
+    headed = read_csv(spark, f"{scratch}/headed", header=True)
+    assert headed.columns == ["id", "x", "s"]
+    assert sorted(tuple(r) for r in headed.collect()) == [(1, 2.5, "a"), (2, -1.0, None)]
+    bare = read_csv(spark, f"{scratch}/bare")
+    assert bare.columns == ["_c0", "_c1", "_c2"] and bare.count() == 2
+    typed = read_csv(spark, f"{scratch}/bare", schema="id long, x double, s string")
+    assert sorted(tuple(r) for r in typed.collect()) == [(1, 2.5, "a"), (2, -1.0, None)]

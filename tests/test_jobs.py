@@ -153,6 +153,9 @@ def test_high_rate_conversion_covers_every_line(spark, small, scratch):
     assert good.count() + rejects.count() == lines.count()
     assert good.select("line_no").union(rejects.select("line_no")).distinct().count() == lines.count()
     assert good.where("skew_x_axis = -99.99 OR kurtosis_x_axis = -99.99").count() == 0
+    # The written table describes itself: each field keeps what its label says.
+    assert good.schema["skew_x_axis"].metadata["label_invalid_constant"] == -99.99
+    assert good.schema["skew_x_axis"].metadata["label_bytes"] > 0
 
 
 def test_label_layout_check(spark, small):
