@@ -12,6 +12,15 @@ away in the two grid features alone).  Queries not settled are retried on a
 grid three times coarser, and so on until the block covers every training
 row.  Work per query is bounded by the local density, and each round is an
 equi-join on cell ids that adaptive execution can split when a cell is hot.
+
+Two steps keep a hot region from becoming quadratic.  Training rows with
+identical features are collapsed first: a query can only ever take the k
+smallest ids among them (one more when a query may meet itself, and per group
+when groups are excluded), so the rest are dropped, in two salted steps so
+that a vector shared by a third of the rows never lands in one task.  Then
+the first grid is narrowed until its fullest cell holds at most
+``cell_cap`` training rows, so a query's first round meets at most nine
+cells of that size.
 """
 
 from __future__ import annotations
@@ -26,6 +35,36 @@ from quakelens.session import cut_lineage
 
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
+# Salt buckets for collapsing copies: a vector shared by many rows is first cut
+# down inside each bucket, so no task sees more than its bucket's share.
+_COPY_SALTS = 64
+
+
+def _collapse_copies(t: DataFrame, vector: Sequence[str], keep: int) -> DataFrame:
+    """Keep the ``keep`` smallest training ids of each distinct ``vector``.
+
+    Two windows: the first runs per (vector, salt bucket), the second per
+    vector over at most ``_COPY_SALTS * keep`` survivors.
+    """
+    salted = t.withColumn("_salt", F.pmod(F.xxhash64(F.col("_tid")), F.lit(_COPY_SALTS)))
+    first = Window.partitionBy(*vector, "_salt").orderBy("_tid")
+    fewer = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= keep).drop("_r", "_salt")
+    second = Window.partitionBy(*vector).orderBy("_tid")
+    return fewer.withColumn("_r", F.row_number().over(second)).where(F.col("_r") <= keep).drop("_r")
+
+
+def _fullest_cell(t: DataFrame, gx: str, gy: str, ox: float, oy: float, w: float) -> tuple[int, float]:
+    """Training rows in the fullest grid cell of width ``w`` and that cell's extent.
+
+    The extent is the larger side of the box its rows span in the two grid
+    features: zero when they all coincide there.  One aggregate, one row back.
+    """
+    x, y = F.col(f"t_{gx}"), F.col(f"t_{gy}")
+    cells = t.groupBy(F.floor((x - F.lit(ox)) / F.lit(w)).alias("_x"), F.floor((y - F.lit(oy)) / F.lit(w)).alias("_y")) \
+             .agg(F.count(F.lit(1)).alias("n"), F.greatest(F.max(x) - F.min(x), F.max(y) - F.min(y)).alias("extent"))
+    top = cells.orderBy(F.desc("n")).limit(1).collect()
+    return (int(top[0]["n"]), float(top[0]["extent"])) if top else (0, 0.0)
+
 
 def _distance(features: Sequence[str]) -> Column:
     total = None
@@ -38,7 +77,7 @@ def _distance(features: Sequence[str]) -> Column:
 def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], k: int,
              query_id: str, train_id: str, payload: Sequence[str] = (), exclude_same: str | None = None,
              exclude_self: bool = False, cell_target: float | None = None, growth: float = 3.0,
-             max_rounds: int = 40) -> DataFrame:
+             max_rounds: int = 60, cell_cap: int | None = None) -> DataFrame:
     """The ``k`` nearest training rows of every query by Euclidean distance.
 
     Returns ``(query_id, rank, neighbour_id, <payload>, distance)`` with ranks
@@ -55,6 +94,13 @@ def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], k: i
                      *[F.col(p).alias(f"_p_{p}") for p in payload], *[F.col(e).alias(f"_te_{e}") for e in extra])
     q = queries.select(F.col(query_id).alias("_qid"), *[F.col(f).cast("double").alias(f"q_{f}") for f in features],
                        *[F.col(e).alias(f"_qe_{e}") for e in extra])
+    # Copies of one training vector beyond the few any query can take are dropped.
+    # One partial aggregate finds whether any vector has that many copies.
+    vector = [f"t_{f}" for f in features] + [f"_te_{e}" for e in extra]
+    keep = k + (1 if exclude_self else 0)
+    most = t.groupBy(*vector).count().agg(F.max("count")).first()[0]
+    if most is not None and most > keep:
+        t = _collapse_copies(t, vector, keep)
     # Every round reads both sides again: save them once in the shared folder, so a
     # round neither repeats their upstream work (scans, de-duplication, label joins)
     # nor depends on it when an executor is lost.
@@ -85,6 +131,16 @@ def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], k: i
     width = max(width, 1e-9)
     full_x = float(st[f"hi_{gx}"]) - ox
     full_y = float(st[f"hi_{gy}"]) - oy
+    # A region much denser than the inter-quartile box would make a hot cell:
+    # narrow the grid until the fullest cell is within the cap.  Copies are
+    # already collapsed, so narrowing stops once it no longer helps.
+    cap = cell_cap or int(max(256 * target, 16 * (k + 1)))
+    for _ in range(8):
+        fullest, extent = _fullest_cell(t, gx, gy, ox, oy, width)
+        if fullest <= cap or extent <= 0.0 or width <= 1e-9:
+            break
+        # Cut the crowded box into enough cells to bring each under the cap.
+        width = max(min(width / 2.0, extent / math.ceil(math.sqrt(fullest / cap))), 1e-9)
 
     results = []
     pending = q

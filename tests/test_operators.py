@@ -57,6 +57,44 @@ def test_knn_join_excludes_same_group_and_self(spark):
     assert all(r["qid"] != r["tid"] and r["distance"] == 1.0 for r in nb)
 
 
+def _brute_knn_filtered(q, t, k, eligible):
+    out = {}
+    for qi, qv in q.items():
+        d = sorted((math.sqrt(sum((a - b) ** 2 for a, b in zip(qv, tv))), ti) for ti, tv in t.items()
+                   if eligible(qi, ti))
+        out[qi] = [ti for _, ti in d[:k]]
+    return out
+
+
+def test_knn_join_is_exact_when_a_third_of_rows_are_copies_or_crowded(spark):
+    rng = np.random.default_rng(3)
+    # Made-up points: a third are copies of one point, a tight blob of distinct
+    # points, a uniform spread and a few far away.
+    copies = np.repeat([[1.0, 1.0]], 150, axis=0)
+    blob = rng.normal(20.0, 1e-3, size=(120, 2))
+    spread = rng.uniform(-30, 30, size=(170, 2))
+    far = np.array([[500.0, 500.0], [-400.0, 90.0]])
+    pts = np.vstack([copies, blob, spread, far])
+    ids = rng.permutation(len(pts))
+    fold = {int(i): int(i) % 3 for i in ids}
+    t = {int(i): tuple(map(float, pts[n])) for n, i in enumerate(ids)}
+    df = spark.createDataFrame([(i, *v, fold[i]) for i, v in t.items()], "id long, x double, y double, fold int")
+    k = 5
+    # A small cap forces the grid to narrow around the blob.
+    self_free = knn_join(df, df.withColumnRenamed("id", "tid"), ["x", "y"], k, query_id="id", train_id="tid",
+                         exclude_self=True, cell_cap=20).collect()
+    got = {}
+    for r in sorted(self_free, key=lambda r: (r["id"], r["rank"])):
+        got.setdefault(r["id"], []).append(r["tid"])
+    assert got == _brute_knn_filtered(t, t, k, lambda a, b: a != b)
+    other_folds = knn_join(df, df.withColumnRenamed("id", "tid"), ["x", "y"], k, query_id="id", train_id="tid",
+                           exclude_same="fold", cell_cap=20).collect()
+    got = {}
+    for r in sorted(other_folds, key=lambda r: (r["id"], r["rank"])):
+        got.setdefault(r["id"], []).append(r["tid"])
+    assert got == _brute_knn_filtered(t, t, k, lambda a, b: fold[a] != fold[b])
+
+
 def test_votes_break_ties_by_smaller_class(spark):
     nb = spark.createDataFrame([(1, 1, 2), (1, 2, 1), (2, 1, 3), (2, 2, 3), (2, 3, 0)],
                                "query_id long, rank int, neighbour_regime int")
