@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakelens.functions.columns import is_present, quoted, sql_finite
+from quakelens.functions.columns import is_present, quoted
 from quakelens.schema import KEY, MODEL_COLUMNS
 
 
@@ -25,7 +25,17 @@ def distinct_records(df: DataFrame, key: str | Sequence[str] = KEY) -> DataFrame
 
 
 def all_finite(cols: Iterable[str]) -> Column:
-    return F.expr(" AND ".join(sql_finite(quoted(c)) for c in cols) or "true")
+    """Row filter: every column is neither null, NaN nor infinite.
+
+    Written as plain conjunctions (never null, since the null check comes
+    first), so Spark infers ``IsNotNull`` for each column and pushes it to the
+    Parquet scan, where row groups without values are skipped.
+    """
+    checks = []
+    for c in cols:
+        v = f"CAST({quoted(c)} AS DOUBLE)"
+        checks.append(f"{quoted(c)} IS NOT NULL AND NOT isnan({v}) AND abs({v}) != double('Infinity')")
+    return F.expr(" AND ".join(checks) or "true")
 
 
 def clean_numeric(df: DataFrame, cols: Sequence[str] = MODEL_COLUMNS, keep: Sequence[str] = (KEY,),
