@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakelens.functions.columns import sql_finite, sql_present
+from quakelens.operators.ordering import positions
 
 
 def q(name: str) -> str:
@@ -46,26 +47,75 @@ def _finite_values(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> Dat
                            for i, c in enumerate(cols)])
 
 
-def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), quartiles: bool = False) -> DataFrame:
+def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), quartiles: bool = False,
+             key: str | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of each column.
 
     Null, NaN and infinite values are ignored.  With ``quartiles`` the exact
-    25/50/75 % points are added, linearly interpolated between order
-    statistics.  Returns one row per (group, column) with numeric statistics.
+    25/50/75 % points are added (``exact_quantiles``, which needs a unique
+    ``key`` to break ties), linearly interpolated between order statistics,
+    between min and max.  Returns one row per (group, column) with numeric
+    statistics.
     """
     by = list(by)
     exprs, structs = [], []
     for i, c in enumerate(cols):
         exprs += [f"count(v{i}) AS n{i}", f"avg(v{i}) AS mean{i}", f"stddev_samp(v{i}) AS sd{i}",
                   f"min(v{i}) AS min{i}", f"max(v{i}) AS max{i}"]
-        fields = [f"'column', {_lit(c)}", f"'count', n{i}", f"'mean', mean{i}", f"'stddev', sd{i}", f"'min', min{i}"]
-        if quartiles:
-            exprs.append(f"percentile(v{i}, array(0.25, 0.5, 0.75)) AS q{i}")
-            fields += [f"'q25', q{i}[0]", f"'q50', q{i}[1]", f"'q75', q{i}[2]"]
-        fields.append(f"'max', max{i}")
+        fields = [f"'column', {_lit(c)}", f"'count', n{i}", f"'mean', mean{i}", f"'stddev', sd{i}", f"'min', min{i}",
+                  f"'max', max{i}"]
         structs.append(f"named_struct({', '.join(fields)})")
-    wide = _agg(_finite_values(df, cols, by), by, exprs)
-    return _long(wide, by, structs)
+    stats = _long(_agg(_finite_values(df, cols, by), by, exprs), by, structs)
+    if not quartiles:
+        return stats
+    if key is None:
+        raise ValueError("exact quartiles need a unique key to break ties")
+    points = exact_quantiles(df, cols, key, (0.25, 0.5, 0.75), by)
+    # Both sides hold one row per (group, column).
+    out = stats.join(points, [*by, "column"], "left")
+    return out.select(*by, "column", "count", "mean", "stddev", "min", F.col("q0").alias("q25"),
+                      F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], key: str, probs: Sequence[float] = (0.25, 0.5, 0.75),
+                    by: Sequence[str] = ()) -> DataFrame:
+    """Exact ``probs`` points of each column per group, linearly interpolated.
+
+    The p point of the n sorted values v0..v(n-1) is v(lo) + f (v(hi) - v(lo))
+    where (n - 1) p = lo + f.  Spark's ``percentile`` keeps a count for every
+    distinct value and merges a whole column in one task.  Here the values are
+    unpivoted to (column, value) rows, numbered in value order over range
+    partitions (``positions``), and only the rows at the two ranks around each
+    p point are kept.  ``key`` (unique per row) breaks ties, so a column with
+    few distinct values still spreads over many tasks, and the wanted ranks
+    join back on (column, position), a key that is unique per row.
+
+    Returns ``by``, ``column`` and ``q0, q1, ...`` (one per p); a column with no
+    finite value in a group has no row.
+    """
+    by = list(by)
+    vals = _finite_values(df, cols, [*by, key])
+    pairs = ", ".join(f"named_struct('column', {_lit(c)}, 'value', v{i})" for i, c in enumerate(cols))
+    values = vals.select(*by, key, F.expr(f"inline(array({pairs}))")).where(F.col("value").isNotNull())
+    ranked = positions(values, [F.col("value"), F.col(key)], group=[*by, "column"], name="_pos")
+    counts = ranked.groupBy(*by, "column").agg(F.count(F.lit(1)).alias("_n"))
+    wanted = []
+    for j, p in enumerate(probs):
+        at = (F.col("_n") - 1).cast("double") * F.lit(float(p))
+        frac = at - F.floor(at)
+        wanted += [F.struct(F.lit(j).alias("_j"), F.floor(at).cast("long").alias("_pos"),
+                            F.lit(False).alias("_upper"), frac.alias("_f")),
+                   F.struct(F.lit(j).alias("_j"), F.ceil(at).cast("long").alias("_pos"),
+                            F.lit(True).alias("_upper"), frac.alias("_f"))]
+    marks = counts.select(*by, "column", F.inline(F.array(*wanted)))
+    hits = ranked.select(*by, "column", "_pos", "value").join(marks, [*by, "column", "_pos"])
+    aggs = []
+    for j in range(len(probs)):
+        lo = F.max(F.when((F.col("_j") == j) & ~F.col("_upper"), F.col("value")))
+        hi = F.max(F.when((F.col("_j") == j) & F.col("_upper"), F.col("value")))
+        f = F.max(F.when(F.col("_j") == j, F.col("_f")))
+        aggs.append((lo + f * (hi - lo)).alias(f"q{j}"))
+    return hits.groupBy(*by, "column").agg(*aggs)
 
 
 def approximate_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:

@@ -26,7 +26,7 @@ def summary_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """summary_describe plus exact, linearly interpolated quartiles."""
-    return profile.describe(records(spark, tables_dir), MEASURED_COLUMNS, quartiles=True)
+    return profile.describe(records(spark, tables_dir), MEASURED_COLUMNS, quartiles=True, key=KEY)
 
 
 def approximate_quartiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
