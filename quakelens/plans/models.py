@@ -40,6 +40,7 @@ from quakelens.session import cut_lineage, job_folder
 from quakelens.sources.files import write_json, write_partitioned_csv
 
 ORIGINAL_MEANS = ["rms_x_axis_x100", "windspeed", "pressure", "air_temperature"]
+_MIXTURE_SCHEMA = f"{KEY} bigint, component int, probabilities array<double>"
 _MEANS_SCHEMA = "cluster int, rows bigint, " + ", ".join(f"mean_{c} double" for c in ORIGINAL_MEANS)
 
 
@@ -196,15 +197,18 @@ def mixture_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def regime_mixture_training(spark: SparkSession, tables_dir: str, k: int = 4, out_dir: str | None = None) -> DataFrame:
     """Four-component mixture on the seven-value preset; each record's likeliest component.
 
-    Also writes the assignments with their probabilities as JSON.
+    Writes the assignments with their probabilities as JSON and returns what
+    was written, so the scoring runs once; the records feed the fit and the
+    scoring, so they are de-duplicated once.
     """
-    rows = mixture_rows(spark, tables_dir)
-    features = fit_grouped_features(rows, MIXTURE_GROUPS, MIXTURE_INDEPENDENT)
-    model = fit_mixture_sweep(rows, features, [k])[k]
-    scored = model.transform(rows).select(KEY, F.col("component").cast("int"),
-                                          vector_to_array("probability").alias("probabilities"))
-    write_json(scored, out_dir or job_folder(spark, "regime_mixture", fresh=True))
-    return scored
+    target = out_dir or job_folder(spark, "regime_mixture", fresh=True)
+    with persisted(mixture_rows(spark, tables_dir)) as rows:
+        features = fit_grouped_features(rows, MIXTURE_GROUPS, MIXTURE_INDEPENDENT)
+        model = fit_mixture_sweep(rows, features, [k])[k]
+        scored = model.transform(rows).select(KEY, F.col("component").cast("int"),
+                                              vector_to_array("probability").alias("probabilities"))
+        write_json(scored, target)
+    return spark.read.schema(_MIXTURE_SCHEMA).json(target)
 
 
 def mixture_sweep(spark: SparkSession, tables_dir: str, ks: Sequence[int] = (3, 4, 5, 6, 7)) -> DataFrame:
