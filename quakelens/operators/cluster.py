@@ -13,9 +13,8 @@ dependence on training summaries that a saved model does not keep.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +33,7 @@ from quakelens.operators.features import (
     GroupedFeatures,
     fit_grouped_features,
 )
+from quakelens.session import persisted
 
 # A fixed seed, so that refits of the same data start from the same centres.
 DEFAULT_SEED = 42
@@ -63,20 +63,6 @@ ROWS_PER_PARTITION = 1_000_000
 DEFAULT_SWEEP_PARALLELISM = 4
 
 
-@contextmanager
-def persisted(df: DataFrame) -> Iterator[DataFrame]:
-    """``df`` persisted (memory, spilling to disk) for several passes, released afterwards.
-
-    A lost executor's blocks are recomputed from the short lineage (scan and
-    de-duplication), so the cache only saves work and never holds the only copy.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
-
-
 def fit_each(spark: SparkSession, fit: Callable[[int], object], ks: Sequence[int],
              parallelism: int | None = None) -> dict:
     """``{k: fit(k)}``, running up to ``parallelism`` fits at a time.

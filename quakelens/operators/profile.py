@@ -87,8 +87,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], key: str, probs: Sequenc
     unpivoted to (column, value) rows, numbered in value order over range
     partitions (``positions``), and only the rows at the two ranks around each
     p point are kept.  ``key`` (unique per row) breaks ties, so a column with
-    few distinct values still spreads over many tasks, and the wanted ranks
-    join back on (column, position), a key that is unique per row.
+    few distinct values still spreads over many tasks.
 
     Returns ``by``, ``column`` and ``q0, q1, ...`` (one per p); a column with no
     finite value in a group has no row.
@@ -97,24 +96,22 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], key: str, probs: Sequenc
     vals = _finite_values(df, cols, [*by, key])
     pairs = ", ".join(f"named_struct('column', {_lit(c)}, 'value', v{i})" for i, c in enumerate(cols))
     values = vals.select(*by, key, F.expr(f"inline(array({pairs}))")).where(F.col("value").isNotNull())
-    ranked = positions(values, [F.col("value"), F.col(key)], group=[*by, "column"], name="_pos")
-    counts = ranked.groupBy(*by, "column").agg(F.count(F.lit(1)).alias("_n"))
-    wanted = []
-    for j, p in enumerate(probs):
-        at = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-        frac = at - F.floor(at)
-        wanted += [F.struct(F.lit(j).alias("_j"), F.floor(at).cast("long").alias("_pos"),
-                            F.lit(False).alias("_upper"), frac.alias("_f")),
-                   F.struct(F.lit(j).alias("_j"), F.ceil(at).cast("long").alias("_pos"),
-                            F.lit(True).alias("_upper"), frac.alias("_f"))]
-    marks = counts.select(*by, "column", F.inline(F.array(*wanted)))
-    hits = ranked.select(*by, "column", "_pos", "value").join(marks, [*by, "column", "_pos"])
+    ranked = positions(values, [F.col("value"), F.col(key)], group=[*by, "column"], name="_pos", total="_n")
+    at = [(F.col("_n") - 1).cast("double") * F.lit(float(p)) for p in probs]
+    lo = [F.floor(a).cast("long") for a in at]
+    hi = [F.ceil(a).cast("long") for a in at]
+    wanted = None
+    for j in range(len(probs)):
+        hit = (F.col("_pos") == lo[j]) | (F.col("_pos") == hi[j])
+        wanted = hit if wanted is None else wanted | hit
+    # At most two rows per p point and column survive the filter.
+    hits = ranked.where(wanted)
     aggs = []
     for j in range(len(probs)):
-        lo = F.max(F.when((F.col("_j") == j) & ~F.col("_upper"), F.col("value")))
-        hi = F.max(F.when((F.col("_j") == j) & F.col("_upper"), F.col("value")))
-        f = F.max(F.when(F.col("_j") == j, F.col("_f")))
-        aggs.append((lo + f * (hi - lo)).alias(f"q{j}"))
+        low = F.max(F.when(F.col("_pos") == lo[j], F.col("value")))
+        high = F.max(F.when(F.col("_pos") == hi[j], F.col("value")))
+        frac = F.max(at[j] - F.floor(at[j]))
+        aggs.append((low + frac * (high - low)).alias(f"q{j}"))
     return hits.groupBy(*by, "column").agg(*aggs)
 
 

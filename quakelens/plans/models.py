@@ -30,13 +30,12 @@ from quakelens.operators.cluster import (
     fit_mixture_sweep,
     mixture_log_likelihood,
     nearest_centre,
-    persisted,
     sweep_costs,
 )
 from quakelens.operators.features import MIXTURE_COLUMNS, MIXTURE_GROUPS, MIXTURE_INDEPENDENT, fit_grouped_features
 from quakelens.plans.common import clean, summary
 from quakelens.schema import EVENT_MEANING, KEY, MEASURED_COLUMNS, MODEL_COLUMNS, NORMAL_MEANING, SUMMARY_COLUMNS
-from quakelens.session import cut_lineage, job_folder
+from quakelens.session import cut_lineage, job_folder, persisted
 from quakelens.sources.files import write_json, write_partitioned_csv
 
 ORIGINAL_MEANS = ["rms_x_axis_x100", "windspeed", "pressure", "air_temperature"]

@@ -121,12 +121,13 @@ def test_positions_are_a_gapless_order_per_group(spark):
     rng = np.random.default_rng(3)
     rows = [(int(i), int(rng.integers(0, 3)), float(rng.integers(0, 20))) for i in range(500)]
     df = spark.createDataFrame(rows, "id long, g int, v double")
-    got = positions(df, [F.col("v").desc(), F.col("id")], group=["g"], partitions=7).collect()
+    got = positions(df, [F.col("v").desc(), F.col("id")], group=["g"], partitions=7, total="size").collect()
     for g in range(3):
         expect = [r[0] for r in sorted((r for r in rows if r[1] == g), key=lambda r: (-r[2], r[0]))]
         mine = [r["id"] for r in sorted((r for r in got if r["g"] == g), key=lambda r: r["position"])]
         assert mine == expect
         assert sorted(r["position"] for r in got if r["g"] == g) == list(range(len(expect)))
+        assert {r["size"] for r in got if r["g"] == g} == {len(expect)}
 
 
 def test_split_does_not_depend_on_partitioning(spark):
