@@ -35,6 +35,9 @@ from quakelens.session import cut_lineage
 
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
+# Pending-query cells broadcast to prune the training side, at most (two longs each).
+_BROADCAST_CELLS = 200_000
+
 # Salt buckets for collapsing copies: a vector shared by many rows is first cut
 # down inside each bucket, so no task sees more than its bucket's share.
 _COPY_SALTS = 64
@@ -166,6 +169,12 @@ def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], k: i
             "*", (F.col("_tx") + F.col("_o.dx")).alias("_kx"), (F.col("_ty") + F.col("_o.dy")).alias("_ky")
         ).drop("_o", "_tx", "_ty")
         probes = pq.withColumnRenamed("_cx", "_kx").withColumnRenamed("_cy", "_ky")
+        # Later rounds keep few queries: drop the training copies no pending query
+        # needs before they are shuffled.  The cell list is broadcast only when
+        # counted under a fixed bound; otherwise the join itself drops them.
+        needed = probes.select("_kx", "_ky").distinct()
+        if needed.count() <= _BROADCAST_CELLS:
+            spread = spread.join(F.broadcast(needed), ["_kx", "_ky"], "left_semi")
         pairs = probes.join(spread, ["_kx", "_ky"], "inner")
         if exclude_same:
             pairs = pairs.where(F.col(f"_qe_{exclude_same}") != F.col(f"_te_{exclude_same}"))
