@@ -35,7 +35,7 @@ from quakelens.session import cut_lineage
 
 _OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 
-# Pending-query cells broadcast to prune the training side, at most (two longs each).
+# The most pending-query cells (two longs each) broadcast to prune the training side.
 _BROADCAST_CELLS = 200_000
 
 # Salt buckets for collapsing copies: a vector shared by many rows is first cut
@@ -135,8 +135,8 @@ def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], k: i
     full_x = float(st[f"hi_{gx}"]) - ox
     full_y = float(st[f"hi_{gy}"]) - oy
     # A region much denser than the inter-quartile box would make a hot cell:
-    # narrow the grid until the fullest cell is within the cap.  Copies are
-    # already collapsed, so narrowing stops once it no longer helps.
+    # narrow the grid until the fullest cell is within the cap.  Narrowing stops
+    # when the crowded rows coincide in both grid features (zero extent).
     cap = cell_cap or int(max(256 * target, 16 * (k + 1)))
     for _ in range(8):
         fullest, extent = _fullest_cell(t, gx, gy, ox, oy, width)

@@ -53,9 +53,9 @@ def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), quartil
 
     Null, NaN and infinite values are ignored.  With ``quartiles`` the exact
     25/50/75 % points are added (``exact_quantiles``, which needs a unique
-    ``key`` to break ties), linearly interpolated between order statistics,
-    between min and max.  Returns one row per (group, column) with numeric
-    statistics.
+    ``key`` to break ties), linearly interpolated between order statistics and
+    placed between min and max.  Returns one row per (group, column) with
+    numeric statistics.
     """
     by = list(by)
     exprs, structs = [], []
