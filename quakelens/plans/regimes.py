@@ -16,7 +16,7 @@ from quakelens.operators.clean import latest_labels
 from quakelens.operators.cluster import choose_event, nearest_centre
 from quakelens.operators.features import REGIME_GROUPS, REGIME_INDEPENDENT, fit_grouped_features
 from quakelens.operators.ordering import positions
-from quakelens.plans.common import clean, labelled_clean, labels, records
+from quakelens.plans.common import labelled_clean, labels, records, saved_clean, with_regime
 from quakelens.plans.sqlparts import CLEAN_CTE, LABELLED_CLEAN_CTE, LABELS_CTE, RECORDS_CTE, describe_union
 from quakelens.schema import KEY, MEASURED_COLUMNS, MODEL_COLUMNS
 from quakelens.session import job_folder
@@ -112,9 +112,10 @@ def calm_wind_event_candidates(spark: SparkSession, tables_dir: str, calm: float
 
 def _labelled_centres(spark: SparkSession, tables_dir: str):
     """Fit the grouped features on clean records; centre of each labelled regime."""
-    rows = clean(spark, tables_dir)
+    # Read three times (fit, centres, assignment): saved once.
+    rows = saved_clean(spark, tables_dir)
     features = fit_grouped_features(rows, REGIME_GROUPS, REGIME_INDEPENDENT)
-    labelled = labelled_clean(spark, tables_dir)
+    labelled = with_regime(spark, tables_dir, rows)
     feats = labelled.select("regime", *features.feature_columns())
     names = features.feature_names
     centres = sorted(feats.groupBy("regime").agg(*[F.avg(n).alias(n) for n in names]).collect(),
