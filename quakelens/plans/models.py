@@ -33,7 +33,7 @@ from quakelens.operators.cluster import (
     sweep_costs,
 )
 from quakelens.operators.features import MIXTURE_COLUMNS, MIXTURE_GROUPS, MIXTURE_INDEPENDENT, fit_grouped_features
-from quakelens.plans.common import clean, summary
+from quakelens.plans.common import clean, saved_clean, summary
 from quakelens.schema import EVENT_MEANING, KEY, MEASURED_COLUMNS, MODEL_COLUMNS, NORMAL_MEANING, SUMMARY_COLUMNS
 from quakelens.session import cut_lineage, job_folder, persisted
 from quakelens.sources.files import write_json, write_partitioned_csv
@@ -135,7 +135,12 @@ def regime_kmeans_training(spark: SparkSession, tables_dir: str, ks: Sequence[in
 
 
 def regime_model(spark: SparkSession, tables_dir: str, k: int = 4) -> tuple[DataFrame, RegimeModel]:
-    rows = clean(spark, tables_dir)
+    """Clean records and the k-regime model fitted on them.
+
+    The records are saved once: callers read them again after the fit
+    (assignment, profiles, a second scoring) and return lazy results.
+    """
+    rows = saved_clean(spark, tables_dir)
     return rows, fit_kmeans(rows, k)
 
 
