@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from quakelens.operators.cluster import fit_kmeans, fit_kmeans_sweep
+from quakelens.operators.cluster import fit_each, fit_kmeans, fit_kmeans_sweep
 from quakelens.plans import archive, classifiers, common, models, synthetic, waveforms
 from quakelens.session import read_table
 
@@ -68,6 +68,18 @@ def test_sweep_does_not_depend_on_parallel_fits(spark, small):
         assert np.allclose(one_at_a_time[k].centres(), side_by_side[k].centres(), rtol=1e-12, atol=1e-12)
 
 
+def test_side_by_side_fits_keep_order_and_pass_on_failures(spark):
+    assert list(fit_each(spark, lambda k: k * k, [5, 3, 4], parallelism=3).items()) == [(5, 25), (3, 9), (4, 16)]
+
+    def fit(k):
+        if k == 4:
+            raise ValueError("no fit for k=4")
+        return k
+
+    with pytest.raises(ValueError, match="k=4"):
+        fit_each(spark, fit, [3, 4, 5], parallelism=3)
+
+
 def test_model_save_reload_agrees(spark, small, scratch):
     rows = models.model_save_reload(spark, small, path=os.path.join(scratch, "m")).collect()
     assert rows and all(r["prediction_fitted"] == r["prediction_reloaded"] for r in rows)
