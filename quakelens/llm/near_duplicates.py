@@ -13,7 +13,9 @@ The work, all of it in shuffles that Spark can split:
 3. In each table slot, every document is compared with the slot's smallest id, on the full
    shingle sets.  Links found this way are merged into components.
 4. Slots that still hold several components are compared across them, so that no link
-   between two groups is lost, and the components are merged again.
+   between two groups is lost, and the components are merged again.  Heavily edited copies
+   would make this quadratic, but most can be ruled out exactly: a document can share no
+   more shingles with any other than it has shingles found elsewhere at all.
 """
 
 from __future__ import annotations
@@ -103,6 +105,63 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int = WORDS, percent: in
     return both.mapInArrow(compare, "a long, b long")
 
 
+def unshared_shingles(docs: DataFrame, words: int = WORDS) -> DataFrame:
+    """``doc_id, alone``: how many of a document's shingles no other of these documents has (if any)."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = shingle_set(text.as_py(), words).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), doc_id))],
+                                                 names=["shingle", "doc_id"])
+
+    shingles = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return (shingles.mapInArrow(spread, "shingle long, doc_id long")
+            .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+            .groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone")))
+
+
+def open_slots(slots: DataFrame, groups: DataFrame) -> DataFrame:
+    """``slot, doc_id, component`` for slots whose documents lie in several components."""
+    named = (slots.join(groups, slots["doc_id"] == groups["node"], "left")
+             .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
+    several = (named.groupBy("slot").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("slot"))
+    return named.join(several, "slot")
+
+
+def pairs_across(slots: DataFrame, groups: DataFrame, sizes: DataFrame, docs: DataFrame, words: int = WORDS,
+                 percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Pairs from different components of one slot that may be similar enough.
+
+    Two sets of n and m shingles with k in common are similar enough if
+    (100 + percent) * k >= percent * (n + m), and k is at most the number of shingles that
+    either has in common with anyone.  That bounds the size of a partner, so the larger set
+    of a pair looks only into the size classes of the slot where a partner can be, and only
+    where another component is present.
+    """
+    left = cut_lineage(open_slots(slots, groups))
+    members = left.select("doc_id").distinct()
+    alone = unshared_shingles(docs.join(members, "doc_id", "left_semi"), words)
+    counts = (members.join(sizes, "doc_id").join(alone, "doc_id", "left")
+              .select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common")))
+    sized = cut_lineage(left.join(counts, "doc_id"))
+    whole = 100 + percent
+    size_class = "int(floor(ln({}) / ln(1.03)))"
+    smaller = sized.where(f"{whole} * common >= {2 * percent} * n_shingles").select(
+        "slot", F.expr(size_class.format("n_shingles")).alias("class"), F.col("doc_id").alias("b"),
+        F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"), F.col("common").alias("common_b"))
+    smallest = f"{percent} * n_shingles / 100"
+    largest = f"least(n_shingles, {whole} * common / {percent} - n_shingles)"
+    larger = sized.where(f"{largest} >= {smallest}").withColumn("class", F.explode(F.expr(
+        f"sequence({size_class.format(smallest)}, {size_class.format(largest)})")))
+    there = smaller.groupBy("slot", "class").agg(F.min("component_b").alias("low"), F.max("component_b").alias("high"))
+    larger = larger.join(there, ["slot", "class"]).where("low <> component or high <> component").drop("low", "high")
+    similar = f"{whole} * least(common, common_b) >= {percent} * (n_shingles + n_b)"
+    return (larger.join(smaller, ["slot", "class"]).where(f"component <> component_b and {similar}")
+            .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -122,15 +181,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = SI
     links = cut_lineage(confirmed(stars, docs, words, percent))
     groups = connected_components(links)
 
-    named = (slots.join(groups, slots["doc_id"] == groups["node"], "left")
-             .select("slot", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    mixed_slots = (named.groupBy("slot").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low < high").select("slot"))
-    left = cut_lineage(named.join(mixed_slots, "slot"))
-    other = left.toDF("slot", "b", "component_b")
-    across = (left.join(other, "slot").where("component > component_b")
-              .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
-              .join(cut_lineage(stars.distinct()), ["a", "b"], "left_anti"))
+    across = pairs_across(slots, groups, signed.select("doc_id", "n_shingles"), docs, words, percent)
     groups = connected_components(links.union(confirmed(across, docs, words, percent)))
 
     members = (classes.join(groups, classes["doc_id"] == groups["node"], "left")
