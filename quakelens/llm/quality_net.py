@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quakelens.session import read_table
 
@@ -189,7 +190,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, label: str = "quality",
 
 def with_quality(docs: DataFrame, net: QualityNet, score: str = "quality_score") -> DataFrame:
     """Add the probability that a text is good, as ``score``; null and empty texts get one too."""
-    schema = docs.schema.add(score, "double")
+    schema = StructType([*docs.schema.fields, StructField(score, DoubleType())])
     place = docs.columns.index("text")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
