@@ -174,18 +174,26 @@ def held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame, label: str = "quality",
-                  most: int = TRAINING_DOCUMENTS) -> QualityNet:
-    """Fit on at most ``most`` labelled documents, chosen by the hash of their ids, held-out ones left aside."""
-    sample = (labels.where(F.col(label).isin(0, 1) & ~held_out())
-              .groupBy("doc_id").agg(F.max(label).cast("int").alias("_label"))
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int = TRAINING_DOCUMENTS) -> list[tuple]:
+    """``(doc_id, text, label)`` of at most ``most`` labelled documents, chosen by the hash of their ids.
+
+    Null labels and texts over TRAINING_CHARACTERS are left out; of several labels the largest counts.
+    """
+    sample = (labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias("_label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     rows = (docs.select("doc_id", F.col("text").cast("string").alias("text"))
             .where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARACTERS)
-            .join(F.broadcast(sample), "doc_id")  # `most` rows of two numbers
-            .collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
-    return fit([r["text"] for r in rows], [r["_label"] for r in rows])
+            .join(F.broadcast(sample), "doc_id")  # `most` rows of two values
+            .select("doc_id", "text", "_label").collect())
+    return sorted(map(tuple, rows), key=lambda r: (r[0], r[1] or ""))
+
+
+def fit_on_labels(docs: DataFrame, labels: DataFrame, label: str = "quality",
+                  most: int = TRAINING_DOCUMENTS) -> QualityNet:
+    """Fit on a bounded sample of the labelled documents, held-out ones left aside."""
+    usable = labels.where(F.col(label).isin(0, 1) & ~held_out()).select("doc_id", F.col(label).cast("int"))
+    rows = labelled_texts(docs, usable, label, most)
+    return fit([r[1] for r in rows], [r[2] for r in rows])
 
 
 def with_quality(docs: DataFrame, net: QualityNet, score: str = "quality_score") -> DataFrame:
