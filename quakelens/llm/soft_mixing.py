@@ -26,7 +26,7 @@ from quakelens.llm.word_shingles import word_hashes
 from quakelens.session import cut_lineage, read_table
 
 WORD_CLASSES = 4096
-STEPS = 60
+STEPS = 20
 CLOSE_ENOUGH = 1e-4  # of all tokens, for the largest gap between a domain's total and its target
 
 #: Shares of the tokens that the training mix should have.
@@ -102,44 +102,55 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy().reshape(-1, width)
 
 
-def domain_totals(rows: DataFrame, steps: Sequence[np.ndarray], domains: int, most: float) -> np.ndarray:
-    """Expected tokens of each domain at the rates that these steps lead to."""
+def domain_totals(rows: DataFrame, steps: Sequence[np.ndarray], domains: int, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """Expected tokens of each domain at the rates that these steps lead to.
+
+    The second result is how these totals answer to a step: the tokens that each pair of
+    domains has in common, over the documents that are still in use.
+    """
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(domains)
+        sums = np.zeros((domains + 1, domains))
         for batch in batches:
             if batch.num_rows:
                 posteriors = _matrix(batch.column(1), domains)
-                sums += (batch.column(0).to_numpy() * rates_after(steps, posteriors, most)) @ posteriors
-        yield pa.RecordBatch.from_arrays([pa.array(range(domains), pa.int32()), pa.array(sums)], names=["domain", "tokens"])
-
-    found = (rows.select("n_tokens", "posteriors").mapInArrow(total, "domain int, tokens double")
-             .groupBy("domain").agg(F.sum("tokens").alias("tokens")).collect())  # one row per domain
-    totals = np.zeros(domains)
+                tokens, rates = batch.column(0).to_numpy(), rates_after(steps, posteriors, most)
+                sums[0] += (tokens * rates) @ posteriors
+                sums[1:] += (posteriors * (tokens * (rates > 0))[:, None]).T @ posteriors
+        yield pa.RecordBatch.from_arrays([pa.array(range(sums.size), pa.int32()), pa.array(sums.ravel())], names=["place", "tokens"])
+
+    found = (rows.select("n_tokens", "posteriors").mapInArrow(total, "place int, tokens double")
+             .groupBy("place").agg(F.sum("tokens").alias("tokens")).collect())  # a few rows per domain
+    totals = np.zeros((domains + 1) * domains)
     for row in found:
-        totals[row["domain"]] = row["tokens"]
-    return totals
+        totals[row["place"]] = row["tokens"]
+    totals = totals.reshape(-1, domains)
+    return totals[0], totals[1:]
 
 
 def fit_rates(rows: DataFrame, shares: Sequence[float], most: float) -> list[np.ndarray]:
     """The gradient steps that bring the domains' expected tokens to their shares.
 
     The overall total stays as it is, or becomes the largest at which no domain needs more
-    than ``most`` times what it has.  Dividing by a domain's present tokens makes a step of
-    1 safe and lets small domains converge as fast as large ones.
+    than ``most`` times what it has.  Each gradient is scaled by the inverse of how the
+    totals answer to it, so that a handful of passes suffices.  The fit ends when all totals
+    are close enough, or when a step no longer brings them closer (rates at their limits).
     """
-    present = domain_totals(rows, [], len(shares), most)
-    wanted = np.asarray(shares, dtype=float) / sum(shares)
-    if not present.sum():
+    totals, response = domain_totals(rows, [], len(shares), most)
+    overall = totals.sum()
+    if not overall:
         return []
-    reachable = [most * p / w for p, w in zip(present, wanted) if w > 0 and p > 0]
-    target = wanted * min(present.sum(), *reachable)
-    scale = np.maximum(present, 1e-9 * present.sum())
+    wanted = np.asarray(shares, dtype=float) / sum(shares)
+    target = wanted * min([overall, *(most * p / w for p, w in zip(totals, wanted) if w > 0 and p > 0)])
     steps: list[np.ndarray] = []
-    totals = present
-    while len(steps) < STEPS and np.abs(totals - target).max() > CLOSE_ENOUGH * present.sum():
-        steps.append((totals - target) / scale)
-        totals = domain_totals(rows, steps, len(shares), most)
+    gap = np.linalg.norm(totals - target)
+    while len(steps) < STEPS and np.abs(totals - target).max() > CLOSE_ENOUGH * overall:
+        step = np.linalg.lstsq(response, totals - target, rcond=1e-9)[0]
+        totals, response = domain_totals(rows, [*steps, step], len(shares), most)
+        if np.linalg.norm(totals - target) > 0.99 * gap:
+            break
+        gap = np.linalg.norm(totals - target)
+        steps.append(step)
     return steps
 
 
