@@ -8,8 +8,9 @@ each string of 100 bytes is represented by an anchor, the 32-byte string in it w
 smallest hash.  Equal strings have equal anchors at the same place, and neighbouring
 strings mostly share theirs, so about one position in 35 is an anchor.
 
-1. Anchors that occur once are dropped.  If all occurrences of an anchor lie in the same
-   surroundings, all but the first are repeated as a whole.
+1. All occurrences of an anchor meet in one bucket.  Those in the same surroundings are
+   repeated as a whole, but for the first; most are settled in the task that reads them.
+   Anchors that a sample finds in very many documents are spread over all buckets.
 2. Where surroundings differ (at the edges of a repeated passage), one copy of each is
    fetched and cut out of its text.  The suffixes of these segments are sorted column by
    column, and strings with a common prefix of 100 bytes are the same.
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +32,18 @@ from pyspark.sql import functions as F
 
 from quakelens.llm.arrow_groups import groups
 from quakelens.llm.column_suffixes import sorted_columns
+from quakelens.llm.saved_tables import saved
 from quakelens.llm.word_shingles import mixed
-from quakelens.session import cut_lineage, read_table
+from quakelens.session import read_table
 
 LENGTH = 100
 ANCHOR = 32
 WINDOWS = LENGTH - ANCHOR + 1  # places of an anchor within a string
 MOST_SEGMENTS = 2000  # different surroundings of one anchor that are sorted together
 SORTED_SEGMENTS = 20_000  # segments sorted at once, of many anchors
+BUCKET_CHARACTERS = 16_000_000  # text whose anchors one bucket holds, about
+SAMPLED_DOCUMENTS = 5000  # for finding very frequent anchors
+FREQUENT_SHARE = 0.01  # of the sampled documents; at most 100 times a document's anchors reach it
 
 _KEYS = np.random.default_rng(23).integers(0, 2**64, 256, dtype=np.uint64)
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
@@ -68,55 +74,142 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def anchor_rows(docs: DataFrame) -> DataFrame:
-    """``anchor, around, doc_id, first, last, place``; ``around`` is a digest of all strings the anchor stands for."""
+class Occurrences(NamedTuple):
+    """Anchors in texts: hash, digest of all strings that it stands for, document, first string, and two short distances.
+
+    ``reach`` is 128 times the number of further strings, plus the anchor's distance from the first.
+    """
+
+    anchor: np.ndarray
+    around: np.ndarray
+    doc_id: np.ndarray
+    first: np.ndarray
+    reach: np.ndarray
+
+    def only(self, rows: np.ndarray) -> Occurrences:
+        return Occurrences(*(c[rows] for c in self))
+
+    def spans(self) -> pa.RecordBatch:
+        return _spans(self.doc_id, self.first, self.first + (self.reach >> 7) + LENGTH)
+
+    def oldest_first(self) -> tuple[Occurrences, np.ndarray]:
+        """Sorted by anchor, surroundings and age; the second result marks the first of each surroundings."""
+        rows = self.only(np.lexsort((self.first, self.doc_id, self.around, self.anchor)))
+        changes = (rows.anchor[1:] != rows.anchor[:-1]) | (rows.around[1:] != rows.around[:-1])
+        return rows, np.append(True, changes)[: len(rows.anchor)]
+
+
+def occurrences(ids: pa.Array, texts: pa.Array) -> Occurrences:
+    parts: list[tuple] = [(np.empty(0, np.int64),) * 5]
+    for doc_id, text in zip(ids.to_pylist(), texts):
+        data = _bytes(text.as_py())
+        hashes, places, first, last = anchors(np.frombuffer(data, dtype=np.uint8))
+        digests = [xxhash.xxh3_64_intdigest(data[a : b + LENGTH]) for a, b in zip(first.tolist(), last.tolist())]
+        parts.append((hashes, np.array(digests, np.uint64).view(np.int64), np.full(len(first), doc_id, np.int64), first,
+                      (last - first) * 128 + places - first))
+    return Occurrences(*(np.concatenate(p) for p in zip(*parts)))
+
+
+def frequent_anchors(docs: DataFrame, count: int) -> np.ndarray:
+    """Anchors that at least FREQUENT_SHARE of a sample of documents hold, sorted."""
+    share = min(1.0, SAMPLED_DOCUMENTS / max(count, 1))
+    sample = docs.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                parts, digests = [], []
-                for doc_id, text in zip(batch.column(0)[at : at + 200].to_pylist(), batch.column(1)[at : at + 200]):
-                    data = _bytes(text.as_py())
-                    hashes, places, first, last = anchors(np.frombuffer(data, dtype=np.uint8))
-                    parts.append((hashes, np.full(len(first), doc_id), first, last, places))
-                    digests += [xxhash.xxh3_64_intdigest(data[a : b + LENGTH]) for a, b in zip(first.tolist(), last.tolist())]
-                hashes, ids, first, last, places = (np.concatenate(p).astype(np.int64) for p in zip(*parts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (hashes, np.array(digests, np.uint64).view(np.int64), ids, first, last, places)],
-                    names=["anchor", "around", "doc_id", "first", "last", "place"])
+            found = occurrences(batch.column(0), batch.column(1))
+            pairs = np.unique(np.stack((found.anchor, found.doc_id)), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0])], names=["anchor"])
+
+    least = max(20, int(FREQUENT_SHARE * share * count))
+    rows = sample.mapInArrow(find, "anchor long").groupBy("anchor").count().where(F.col("count") >= least).collect()
+    return np.array(sorted(r["anchor"] for r in rows), dtype=np.int64)
+
+
+SPANS = "doc_id long, start long, end long"
+FOUND = f"{SPANS}, anchor long, place long, many boolean"
+
 
-    return docs.mapInArrow(find, "anchor long, around long, doc_id long, first long, last long, place long")
+def _spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (doc_ids, starts, ends)], names=["doc_id", "start", "end"])
+
+
+def _found(spans: pa.RecordBatch, anchor=None, place=None, many=None) -> pa.RecordBatch:
+    more = [(anchor, pa.int64()), (place, pa.int64()), (many, pa.bool_())]
+    columns = [pa.nulls(spans.num_rows, kind) if values is None else pa.array(values, kind) for values, kind in more]
+    return pa.RecordBatch.from_arrays([*spans.columns, *columns], names=[*spans.schema.names, "anchor", "place", "many"])
+
+
+def compared_anchors(docs: DataFrame) -> DataFrame:
+    """``doc_id, start, end``: repeated stretches where ``anchor`` is null, else one of several surroundings of an anchor."""
+    total = docs.agg(F.count(F.lit(1)), F.sum(F.length("text"))).first()
+    buckets = max(1, int((total[1] or 0) // BUCKET_CHARACTERS) + 1)
+    frequent = frequent_anchors(docs, total[0])
+    names = ["bucket", *Occurrences._fields]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, firsts = occurrences(batch.column(0), batch.column(1)).oldest_first()
+            repeated = rows.only(~firsts)
+            # Repeats within the batch travel with the rest, as occurrences without an anchor's hash and digest.
+            rows = rows.only(firsts)
+            rows = rows.only(np.lexsort((rows.first, rows.doc_id)))
+            spread = np.where(np.isin(rows.anchor, frequent), rows.around, rows.anchor)
+            bucket = (mixed(spread.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            by_bucket = np.argsort(bucket, kind="stable")
+            rows, edges = rows.only(by_bucket), np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
+            filled = np.flatnonzero(np.diff(edges))
+            offsets = pa.array(np.append(edges[filled], edges[-1]), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), *(pa.ListArray.from_arrays(offsets, pa.array(c)) for c in rows)], names=names)
+            if len(repeated.anchor):
+                one = pa.array([0, len(repeated.anchor)], pa.int32())
+                home = int(repeated.doc_id[0]) % buckets - buckets
+                yield pa.RecordBatch.from_arrays([pa.array([home], pa.int64()), *(
+                    pa.ListArray.from_arrays(one if k > 1 else pa.array([0, 0], pa.int32()), pa.array(c)) for k, c in enumerate(repeated))], names=names)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, 1):
+            columns = [group.column(k).flatten().to_numpy() for k in range(1, 6)]
+            if group.column(0)[0].as_py() < 0:
+                yield _found(Occurrences(*columns).spans())
+                continue
+            rows, firsts = Occurrences(*columns).oldest_first()
+            yield _found(rows.only(~firsts).spans())
+            rows = rows.only(firsts)
+            _, place, counts = np.unique(rows.anchor, return_inverse=True, return_counts=True)
+            known = np.isin(rows.anchor, frequent)
+            many = known | (counts[place] > MOST_SEGMENTS)
+            several = known | (counts[place] > 1)
+            rows = rows.only(several)
+            yield _found(rows.spans(), rows.anchor, rows.first + (rows.reach & 127), many[several])
+
+    lists = ", ".join(f"{n} array<long>" for n in Occurrences._fields)
+    return (docs.mapInArrow(deal, f"bucket long, {lists}").repartition(buckets, "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(compare, FOUND))
 
 
 def cut_segments(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the text of each wanted anchor's strings, as ``segment``."""
-    fields = ["anchor", "first", "last", "place", "many"]
+    """Add the text of each wanted stretch, as ``segment``."""
+    fields = ["anchor", "start", "end", "place", "many"]
     per_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("found"))  # one document's anchors
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k, doc_id in enumerate(batch.column(0).to_pylist()):
                 data, found = _bytes(batch.column(1)[k].as_py()), batch.column(2)[k].values
-                first, last = found.field("first").to_pylist(), found.field("last").to_pylist()
+                stretches = zip(found.field("start").to_pylist(), found.field("end").to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [*(found.field(f) for f in fields), pa.array(np.full(len(first), doc_id)),
-                     pa.array([data[a : b + LENGTH] for a, b in zip(first, last)], pa.binary())],
-                    names=[*fields, "doc_id", "segment"])
+                    [*(found.field(f) for f in fields), pa.array(np.full(len(found), doc_id)),
+                     pa.array([data[a:b] for a, b in stretches], pa.binary())], names=[*fields, "doc_id", "segment"])
 
     return docs.join(per_doc, "doc_id").select("doc_id", "text", "found").mapInArrow(
-        cut, "anchor long, first long, last long, place long, many boolean, doc_id long, segment binary")
-
-
-SPANS = "doc_id long, start long, end long"
-
-
-def _spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (doc_ids, starts, ends)], names=["doc_id", "start", "end"])
+        cut, "anchor long, start long, end long, place long, many boolean, doc_id long, segment binary")
 
 
 def repeated_in_segments(rows: pa.RecordBatch) -> pa.RecordBatch:
     """Spans of the strings in these segments that also start earlier in a segment of the same anchor."""
-    anchor, first, last, place, doc_id = (rows.column(c).to_numpy() for c in ("anchor", "first", "last", "place", "doc_id"))
+    anchor, first, end, place, doc_id = (rows.column(c).to_numpy() for c in ("anchor", "start", "end", "place", "doc_id"))
+    last = end - LENGTH
     before = WINDOWS - 1  # columns left of the anchor
     symbols = np.full((len(anchor), before + LENGTH), 256, dtype=np.int16)
     for k, segment in enumerate(rows.column("segment").to_pylist()):
@@ -134,8 +227,8 @@ def repeated_in_segments(rows: pa.RecordBatch) -> pa.RecordBatch:
             again[order[later], column + 1] = 1
     steps = np.diff(again, axis=1)
     row, begin = np.nonzero(steps == 1)
-    end = np.nonzero(steps == -1)[1]
-    return _spans(doc_id[row], place[row] + begin - before, place[row] + end - 1 - before + LENGTH)
+    after = np.nonzero(steps == -1)[1]
+    return _spans(doc_id[row], place[row] + begin - before, place[row] + after - 1 - before + LENGTH)
 
 
 def repeated_among(segments: DataFrame) -> DataFrame:
@@ -166,7 +259,7 @@ def repeated_by_digest(segments: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(np.full(len(halves), doc_id)),
                                                   pa.array(first + np.arange(len(halves)))], names=["high", "low", "doc_id", "start"])
 
-    strings = (segments.where("many").select("doc_id", "first", "segment")
+    strings = (segments.where("many").select("doc_id", "start", "segment")
                .mapInArrow(spread, "high long, low long, doc_id long, start long"))
     oldest = (strings.groupBy("high", "low").agg(F.min(F.struct("doc_id", "start")).alias("oldest"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").drop("n"))
@@ -179,21 +272,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     ``docs`` has a unique, non-null ``doc_id`` and a ``text``.
     """
-    found = anchor_rows(docs)
-    several = (found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("low"), F.max("around").alias("high"),
-                                           F.min(F.struct("doc_id", "first")).alias("oldest"))
-               .where("n > 1").select("anchor", "oldest", (F.col("low") != F.col("high")).alias("differ")))
-    again = cut_lineage(found.join(several, "anchor").where(F.col("differ") | (F.struct("doc_id", "first") != F.col("oldest")))
-                        .drop("oldest"))
-    whole = lambda rows: rows.select("doc_id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
-    differing = again.where("differ")
-    surroundings = cut_lineage(differing.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "first", "last", "place")).alias("oldest")))
-    copies = (differing.join(surroundings, ["anchor", "around"])
-              .where((F.col("doc_id") != F.col("oldest.doc_id")) | (F.col("first") != F.col("oldest.first"))))
-    counts = surroundings.groupBy("anchor").agg((F.count(F.lit(1)) > MOST_SEGMENTS).alias("many"))
-    wanted = surroundings.join(counts, "anchor").select("anchor", "many", "oldest.*")
-    segments = cut_lineage(cut_segments(wanted, docs))
-    return (whole(again.where("not differ")).union(whole(copies)).union(repeated_among(segments)).union(repeated_by_digest(segments)))
+    found = saved(compared_anchors(docs))
+    segments = saved(cut_segments(found.where("anchor is not null"), docs))
+    return (found.where("anchor is null").select("doc_id", "start", "end")
+            .union(repeated_among(segments)).union(repeated_by_digest(segments)))
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:
