@@ -249,22 +249,41 @@ def repeated_among(segments: DataFrame) -> DataFrame:
 
 
 def repeated_by_digest(segments: DataFrame) -> DataFrame:
-    """The same for anchors with too many surroundings to sort together."""
+    """The same for anchors with too many surroundings to sort together.
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    What repeats within a batch of segments is settled there, so that a passage found in
+    very many documents meets the others only once per batch.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, first, segment in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                digests = b"".join(xxhash.xxh3_128_digest(segment[k : k + LENGTH]) for k in range(len(segment) - LENGTH + 1))
-                halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(np.full(len(halves), doc_id)),
-                                                  pa.array(first + np.arange(len(halves)))], names=["high", "low", "doc_id", "start"])
-
-    strings = (segments.where("many").select("doc_id", "start", "segment")
-               .mapInArrow(spread, "high long, low long, doc_id long, start long"))
+            if not batch.num_rows:
+                continue
+            segments_ = batch.column(2).to_pylist()
+            counts = [len(s) - LENGTH + 1 for s in segments_]
+            digests = b"".join(xxhash.xxh3_128_digest(s[k : k + LENGTH]) for s, n in zip(segments_, counts) for k in range(n))
+            high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+            doc_id = np.repeat(batch.column(0).to_numpy(), counts)
+            start = np.concatenate([first + np.arange(n) for first, n in zip(batch.column(1).to_pylist(), counts)])
+            order = np.lexsort((start, doc_id, low, high))
+            firsts = order[np.append(True, (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0))]
+            yield pa.RecordBatch.from_arrays([*_spans(doc_id[firsts], start[firsts], start[firsts] + LENGTH).columns,
+                                              pa.array(high[firsts]), pa.array(low[firsts])], names=names)
+            again = np.setdiff1d(np.arange(len(order)), firsts)
+            again = again[np.lexsort((start[again], doc_id[again]))]
+            begins = np.flatnonzero(np.append(True, (np.diff(start[again]) > 1) | (np.diff(doc_id[again]) != 0))[: len(again)])
+            ends = np.append(begins[1:], len(again))[: len(begins)] - 1
+            runs = _spans(doc_id[again[begins]], start[again[begins]], start[again[ends]] + LENGTH)
+            yield pa.RecordBatch.from_arrays([*runs.columns, *[pa.nulls(len(begins), pa.int64())] * 2], names=names)
+
+    names = ["doc_id", "start", "end", "high", "low"]
+    found = saved(segments.where("many").select("doc_id", "start", "segment").mapInArrow(digest, f"{SPANS}, high long, low long"))
+    strings = found.where("high is not null")
     oldest = (strings.groupBy("high", "low").agg(F.min(F.struct("doc_id", "start")).alias("oldest"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").drop("n"))
-    return (strings.join(oldest, ["high", "low"]).where(F.struct("doc_id", "start") != F.col("oldest"))
-            .select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
+    return (found.where("high is null").select("doc_id", "start", "end")
+            .union(strings.join(oldest, ["high", "low"]).where(F.struct("doc_id", "start") != F.col("oldest"))
+                   .select("doc_id", "start", "end")))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
