@@ -21,11 +21,12 @@ strings mostly share theirs, so about one position in 35 is an anchor.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,6 +141,16 @@ def _found(spans: pa.RecordBatch, anchor=None, place=None, many=None) -> pa.Reco
     return pa.RecordBatch.from_arrays([*spans.columns, *columns], names=[*spans.schema.names, "anchor", "place", "many"])
 
 
+def dealt(bucket: np.ndarray, buckets: int, columns: Sequence[np.ndarray], names: Sequence[str]) -> pa.RecordBatch:
+    """One row per bucket, with the values that belong there as lists."""
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    filled = np.flatnonzero(np.diff(edges))
+    offsets = pa.array(np.append(edges[filled], edges[-1]), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), *lists], names=["bucket", *names])
+
+
 def compared_anchors(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end``: repeated stretches where ``anchor`` is null, else one of several surroundings of an anchor."""
     total = docs.agg(F.count(F.lit(1)), F.sum(F.length("text"))).first()
@@ -156,11 +167,7 @@ def compared_anchors(docs: DataFrame) -> DataFrame:
             rows = rows.only(np.lexsort((rows.first, rows.doc_id)))
             spread = np.where(np.isin(rows.anchor, frequent), rows.around, rows.anchor)
             bucket = (mixed(spread.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-            by_bucket = np.argsort(bucket, kind="stable")
-            rows, edges = rows.only(by_bucket), np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-            filled = np.flatnonzero(np.diff(edges))
-            offsets = pa.array(np.append(edges[filled], edges[-1]), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), *(pa.ListArray.from_arrays(offsets, pa.array(c)) for c in rows)], names=names)
+            yield dealt(bucket, buckets, rows, Occurrences._fields)
             if len(repeated.anchor):
                 one = pa.array([0, len(repeated.anchor)], pa.int32())
                 home = int(repeated.doc_id[0]) % buckets - buckets
@@ -248,42 +255,55 @@ def repeated_among(segments: DataFrame) -> DataFrame:
     return (segments.where(~F.col("many")).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, SPANS))
 
 
+def _settled(doc_id: np.ndarray, start: np.ndarray, high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Where the first string of each digest stands, and the stretches that the others cover."""
+    order = np.lexsort((start, doc_id, low, high))
+    new = np.append(True, (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0))[: len(order)]
+    again = order[~new]
+    again = again[np.lexsort((start[again], doc_id[again]))]
+    begins = np.flatnonzero(np.append(True, (np.diff(start[again]) > 1) | (np.diff(doc_id[again]) != 0))[: len(again)])
+    ends = np.append(begins[1:], len(again))[: len(begins)] - 1
+    return order[new], _spans(doc_id[again[begins]], start[again[begins]], start[again[ends]] + LENGTH)
+
+
 def repeated_by_digest(segments: DataFrame) -> DataFrame:
     """The same for anchors with too many surroundings to sort together.
 
     What repeats within a batch of segments is settled there, so that a passage found in
     very many documents meets the others only once per batch.
     """
+    buckets = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = ["doc_id", "start", "high", "low"]
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            segments_ = batch.column(2).to_pylist()
-            counts = [len(s) - LENGTH + 1 for s in segments_]
-            digests = b"".join(xxhash.xxh3_128_digest(s[k : k + LENGTH]) for s, n in zip(segments_, counts) for k in range(n))
+            texts = batch.column(2).to_pylist()
+            counts = [len(t) - LENGTH + 1 for t in texts]
+            digests = b"".join(xxhash.xxh3_128_digest(t[k : k + LENGTH]) for t, n in zip(texts, counts) for k in range(n))
             high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
             doc_id = np.repeat(batch.column(0).to_numpy(), counts)
             start = np.concatenate([first + np.arange(n) for first, n in zip(batch.column(1).to_pylist(), counts)])
-            order = np.lexsort((start, doc_id, low, high))
-            firsts = order[np.append(True, (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0))]
-            yield pa.RecordBatch.from_arrays([*_spans(doc_id[firsts], start[firsts], start[firsts] + LENGTH).columns,
-                                              pa.array(high[firsts]), pa.array(low[firsts])], names=names)
-            again = np.setdiff1d(np.arange(len(order)), firsts)
-            again = again[np.lexsort((start[again], doc_id[again]))]
-            begins = np.flatnonzero(np.append(True, (np.diff(start[again]) > 1) | (np.diff(doc_id[again]) != 0))[: len(again)])
-            ends = np.append(begins[1:], len(again))[: len(begins)] - 1
-            runs = _spans(doc_id[again[begins]], start[again[begins]], start[again[ends]] + LENGTH)
-            yield pa.RecordBatch.from_arrays([*runs.columns, *[pa.nulls(len(begins), pa.int64())] * 2], names=names)
-
-    names = ["doc_id", "start", "end", "high", "low"]
-    found = saved(segments.where("many").select("doc_id", "start", "segment").mapInArrow(digest, f"{SPANS}, high long, low long"))
-    strings = found.where("high is not null")
-    oldest = (strings.groupBy("high", "low").agg(F.min(F.struct("doc_id", "start")).alias("oldest"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").drop("n"))
-    return (found.where("high is null").select("doc_id", "start", "end")
-            .union(strings.join(oldest, ["high", "low"]).where(F.struct("doc_id", "start") != F.col("oldest"))
-                   .select("doc_id", "start", "end")))
+            firsts, again = _settled(doc_id, start, high, low)
+            bucket = (high[firsts].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+            yield dealt(bucket, buckets, [c[firsts] for c in (doc_id, start, high, low)], names)
+            if again.num_rows:  # settled stretches travel without a digest, their length in its place
+                lengths = again.column(2).to_numpy() - again.column(1).to_numpy()
+                yield dealt(np.zeros(again.num_rows, np.int64), 1, [again.column(0).to_numpy(), again.column(1).to_numpy(), lengths], names[:3]
+                            ).append_column("low", pa.nulls(1, pa.list_(pa.int64())))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, 1):
+            settled = group.column(4).is_null()
+            done, rest = group.filter(settled), group.filter(pc.invert(settled))
+            doc_id, start, length = (done.column(k).flatten().to_numpy() for k in (1, 2, 3))
+            yield _spans(doc_id, start, start + length)
+            yield _settled(*(rest.column(k).flatten().to_numpy() for k in range(1, 5)))[1]
+
+    lists = ", ".join(f"{n} array<long>" for n in names)
+    return (segments.where("many").select("doc_id", "start", "segment").mapInArrow(digest, f"bucket long, {lists}")
+            .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, SPANS))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
