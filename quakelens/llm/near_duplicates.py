@@ -12,10 +12,10 @@ The work, all of it in shuffles that Spark can split:
    documents share are combined into table keys.
 3. In each table slot, every document is compared with the slot's smallest id, on the full
    shingle sets.  Links found this way are merged into components.
-4. Slots that still hold several components are compared across them, so that no link
-   between two groups is lost, and the components are merged again.  Heavily edited copies
-   would make this quadratic, but most can be ruled out exactly: a document can share no
-   more shingles with any other than it has shingles found elsewhere at all.
+4. Slots may still hold several components, of documents that are alike but not enough or
+   that are linked only through others.  So that no link between two groups is lost,
+   documents that such slots tie together are compared with each other in blocks of bounded
+   size, which return no more links than they have documents.  The components are merged again.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quakelens.llm import arrow_groups
 from quakelens.llm.components import connected_components
 from quakelens.llm.word_shingles import mixed, shared, shingle_set
 from quakelens.session import cut_lineage, read_table
@@ -36,6 +37,8 @@ WORDS = 5
 SIMILARITY_PERCENT = 75
 KEYS = 12  # in each of the two collections
 VALUES = 2  # MinHash values in a key
+BLOCK = 512  # documents that are compared with another block at once
+COLUMNS = 8192  # shingles that are counted at once
 
 _MASKS = np.random.default_rng(5).integers(0, 2**64, (2 * KEYS * VALUES, 1), dtype=np.uint64)
 _FACTORS = np.random.default_rng(6).integers(0, 2**63, (2 * KEYS * VALUES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,22 +108,6 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int = WORDS, percent: in
     return both.mapInArrow(compare, "a long, b long")
 
 
-def unshared_shingles(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """``doc_id, alone``: how many of a document's shingles no other of these documents has (if any)."""
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = shingle_set(text.as_py(), words).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), doc_id))],
-                                                 names=["shingle", "doc_id"])
-
-    shingles = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return (shingles.mapInArrow(spread, "shingle long, doc_id long")
-            .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-            .groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone")))
-
-
 def open_slots(slots: DataFrame, groups: DataFrame) -> DataFrame:
     """``slot, doc_id, component`` for slots whose documents lie in several components."""
     named = (slots.join(groups, slots["doc_id"] == groups["node"], "left")
@@ -130,36 +117,85 @@ def open_slots(slots: DataFrame, groups: DataFrame) -> DataFrame:
     return named.join(several, "slot")
 
 
-def pairs_across(slots: DataFrame, groups: DataFrame, sizes: DataFrame, docs: DataFrame, words: int = WORDS,
+def common_counts(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``one`` has in common with each of ``two``."""
+    sets = [*one, *two]
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = holders[shingle] > 1
+    _, shingle = np.unique(shingle[several], return_inverse=True)
+    owner = owner[several]
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    counts = np.zeros((len(one), len(two)), dtype=np.float32)
+    edges = np.searchsorted(shingle, np.arange(0, (shingle[-1] if len(shingle) else -1) + 1 + COLUMNS, COLUMNS))
+    for column, (a, b) in enumerate(zip(edges, edges[1:])):
+        held = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        held[owner[a:b], shingle[a:b] - column * COLUMNS] = 1
+        counts += held[: len(one)] @ held[len(one) :].T
+    return counts
+
+
+def spanning_links(close: np.ndarray, component: np.ndarray) -> list[tuple[int, int]]:
+    """Of the pairs in ``close``, those that join two components not joined by an earlier one."""
+    joined: dict[int, int] = {}
+
+    def root(c: int) -> int:
+        while c in joined:
+            c = joined[c]
+        return c
+
+    links = []
+    for a, b in zip(*np.nonzero(close)):
+        one, two = root(component[a]), root(component[b])
+        if one != two:
+            joined[one] = two
+            links.append((a, b))
+    return links
+
+
+def links_across(slots: DataFrame, groups: DataFrame, docs: DataFrame, words: int = WORDS,
                  percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """Pairs from different components of one slot that may be similar enough.
-
-    Two sets of n and m shingles with k in common are similar enough if
-    (100 + percent) * k >= percent * (n + m), and k is at most the number of shingles that
-    either has in common with anyone.  That bounds the size of a partner, so the larger set
-    of a pair looks only into the size classes of the slot where a partner can be, and only
-    where another component is present.
-    """
+    """``a, b`` links that join all components between which there is any link."""
     left = cut_lineage(open_slots(slots, groups))
-    members = left.select("doc_id").distinct()
-    alone = unshared_shingles(docs.join(members, "doc_id", "left_semi"), words)
-    counts = (members.join(sizes, "doc_id").join(alone, "doc_id", "left")
-              .select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common")))
-    sized = cut_lineage(left.join(counts, "doc_id"))
-    whole = 100 + percent
-    size_class = "int(floor(ln({}) / ln(1.03)))"
-    smaller = sized.where(f"{whole} * common >= {2 * percent} * n_shingles").select(
-        "slot", F.expr(size_class.format("n_shingles")).alias("class"), F.col("doc_id").alias("b"),
-        F.col("component").alias("component_b"), F.col("n_shingles").alias("n_b"), F.col("common").alias("common_b"))
-    smallest = f"{percent} * n_shingles / 100"
-    largest = f"least(n_shingles, {whole} * common / {percent} - n_shingles)"
-    larger = sized.where(f"{largest} >= {smallest}").withColumn("class", F.explode(F.expr(
-        f"sequence({size_class.format(smallest)}, {size_class.format(largest)})")))
-    there = smaller.groupBy("slot", "class").agg(F.min("component_b").alias("low"), F.max("component_b").alias("high"))
-    larger = larger.join(there, ["slot", "class"]).where("low <> component or high <> component").drop("low", "high")
-    similar = f"{whole} * least(common, common_b) >= {percent} * (n_shingles + n_b)"
-    return (larger.join(smaller, ["slot", "class"]).where(f"component <> component_b and {similar}")
-            .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
+    least = left.groupBy("slot").agg(F.min("doc_id").alias("low"))
+    tied = connected_components(left.join(least, "slot").select("doc_id", "low"), "doc_id", "low")
+    members = left.select("doc_id", "component").distinct().join(tied.toDF("doc_id", "tied"), "doc_id")
+    blocks = members.groupBy("tied").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    members = cut_lineage(members.join(blocks, "tied"))
+
+    def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(t.as_py(), words).tobytes() for t in batch.column(4)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(sets, pa.binary())],
+                                             names=["doc_id", "component", "tied", "blocks", "shingles"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in arrow_groups.groups(batches, 3):
+            own, doc_id, component = (group.column(k).to_numpy() for k in (3, 4, 5))
+            sets = [np.frombuffer(s, np.uint64) for s in group.column(6).to_pylist()]
+            first = np.flatnonzero(own == group.column(1)[0].as_py())
+            second = first if len(first) == len(own) else np.setdiff1d(np.arange(len(own)), first)
+            if len(np.unique(component)) == 1:
+                continue
+            sizes = np.array([len(s) for s in sets])
+            common = common_counts([sets[k] for k in first], [sets[k] for k in second]).astype(np.int64)
+            close = (100 + percent) * common >= percent * (sizes[first][:, None] + sizes[second])
+            close &= component[first][:, None] != component[second]
+            place = np.concatenate((component[first], component[second]))
+            links = spanning_links(np.pad(close, ((0, len(second)), (len(first), 0))), place)
+            a, b = (np.array(x, dtype=np.int64) for x in (zip(*links) if links else ((), ())))
+            yield pa.RecordBatch.from_arrays([pa.array(doc_id[first[a]]), pa.array(doc_id[second[b - len(first)]])], names=["a", "b"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    own = F.pmod(F.xxhash64("doc_id"), "blocks")
+    rows = (members.join(texts, "doc_id").select("doc_id", "component", "tied", "blocks", "text")
+            .mapInArrow(as_sets, "doc_id long, component long, tied long, blocks long, shingles binary")
+            .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("tied", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "doc_id",
+                    "component", "shingles"))
+    return (rows.repartition("tied", "one", "two").sortWithinPartitions("tied", "one", "two")
+            .mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -181,8 +217,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = SI
     links = cut_lineage(confirmed(stars, docs, words, percent))
     groups = connected_components(links)
 
-    across = pairs_across(slots, groups, signed.select("doc_id", "n_shingles"), docs, words, percent)
-    groups = connected_components(links.union(confirmed(across, docs, words, percent)))
+    groups = connected_components(links.union(links_across(slots, groups, docs, words, percent)))
 
     members = (classes.join(groups, classes["doc_id"] == groups["node"], "left")
                .select("digest", F.coalesce("component", "doc_id").alias("component_id")))

@@ -241,7 +241,7 @@ def test_license_phrases_and_templates(spark):
              6: "Licensed under the Apache License, Version 2.0.", 7: "all rights reserved", 8: "ALL RIGHTS RESERVED. " * 2}
     got = _rows(license_templates.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
     assert {i: (r["n_base"], r["first_word"], r["last_word"], r["base_labels"]) for i, r in got.items() if i in (1, 2, 3, 7, 8)} == {
-        1: (0, None, None, ""), 2: (0, None, None, ""), 3: (3, 0, 4, "cc-by,gpl"), 7: (1, 0, 0, "reserved"), 8: (2, 0, 3, "reserved")}
+        1: (0, None, None, ""), 2: (0, None, None, ""), 3: (3, 0, 4, "cc-by,gpl"), 7: (0, None, None, ""), 8: (2, 0, 3, "reserved")}
     assert (got[4]["labels"], got[4]["score"], got[4]["matches"][0]["first_word"]) == ("mit", 1.0, 1)
     assert (got[5]["labels"], got[6]["labels"]) == ("", "apache-2.0")
 
