@@ -37,7 +37,8 @@ WORDS = 5
 SIMILARITY_PERCENT = 75
 KEYS = 12  # in each of the two collections
 VALUES = 2  # MinHash values in a key
-BLOCK = 512  # documents that are compared with another block at once
+BLOCK = 2048  # documents that are compared with another block at once, about
+BLOCK_SHINGLES = 2_000_000  # and their shingles
 COLUMNS = 8192  # shingles that are counted at once
 
 _MASKS = np.random.default_rng(5).integers(0, 2**64, (2 * KEYS * VALUES, 1), dtype=np.uint64)
@@ -154,14 +155,15 @@ def spanning_links(close: np.ndarray, component: np.ndarray) -> list[tuple[int,
     return links
 
 
-def links_across(slots: DataFrame, groups: DataFrame, docs: DataFrame, words: int = WORDS,
+def links_across(slots: DataFrame, groups: DataFrame, sizes: DataFrame, docs: DataFrame, words: int = WORDS,
                  percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``a, b`` links that join all components between which there is any link."""
     left = cut_lineage(open_slots(slots, groups))
     least = left.groupBy("slot").agg(F.min("doc_id").alias("low"))
     tied = connected_components(left.join(least, "slot").select("doc_id", "low"), "doc_id", "low")
     members = left.select("doc_id", "component").distinct().join(tied.toDF("doc_id", "tied"), "doc_id")
-    blocks = members.groupBy("tied").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    most = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = members.join(sizes, "doc_id").groupBy("tied").agg(F.ceil(most).alias("blocks"))
     members = cut_lineage(members.join(blocks, "tied"))
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +181,7 @@ def links_across(slots: DataFrame, groups: DataFrame, docs: DataFrame, words: in
             if len(np.unique(component)) == 1:
                 continue
             sizes = np.array([len(s) for s in sets])
-            common = common_counts([sets[k] for k in first], [sets[k] for k in second]).astype(np.int64)
+            common = common_counts([sets[k] for k in first], [sets[k] for k in second]).astype(np.int32)
             close = (100 + percent) * common >= percent * (sizes[first][:, None] + sizes[second])
             close &= component[first][:, None] != component[second]
             place = np.concatenate((component[first], component[second]))
@@ -217,7 +219,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = SI
     links = cut_lineage(confirmed(stars, docs, words, percent))
     groups = connected_components(links)
 
-    groups = connected_components(links.union(links_across(slots, groups, docs, words, percent)))
+    sizes = signed.select("doc_id", "n_shingles").dropDuplicates(["doc_id"])
+    groups = connected_components(links.union(links_across(slots, groups, sizes, docs, words, percent)))
 
     members = (classes.join(groups, classes["doc_id"] == groups["node"], "left")
                .select("digest", F.coalesce("component", "doc_id").alias("component_id")))
