@@ -17,10 +17,6 @@ def as_doubles(a: str | Column) -> Column:
     return col(a).cast("array<double>")
 
 
-def item_count(a: str | Column) -> Column:
-    return F.size(col(a))
-
-
 def is_complete(a: str | Column) -> Column:
     """True when the array is present, non-empty and holds no null item."""
     arr = col(a)

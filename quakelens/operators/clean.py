@@ -122,14 +122,3 @@ def validity_flags(summary: DataFrame, min_sol: int, max_sol: int, wind_limit: f
         rms_ok.alias("rms_ok"),
         (interval_ok & inner_sol & wind_ok).alias("passes"),
     )
-
-
-def null_sentinels(df: DataFrame, sentinels: dict[str, float]) -> DataFrame:
-    """Replace each column's 'not defined' sentinel with null."""
-    out = []
-    for c in df.columns:
-        if c in sentinels:
-            out.append(F.when(F.col(c) != F.lit(float(sentinels[c])), F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)

@@ -163,10 +163,6 @@ def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Colu
     return F.array_min(F.array(*cands))
 
 
-def feature_array(df: DataFrame, features: GroupedFeatures, keep: Sequence[str]) -> DataFrame:
-    return features.transform(df, keep)
-
-
 def assign(model: RegimeModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus ``prediction`` (nearest centre) and ``sqdist``."""
     feats = model.features.transform(df, keep)
@@ -189,8 +185,10 @@ def choose_event(stats: Sequence[dict], id_col: str, signal: str = "mean_signal"
     def ratio(r):
         w = r.get(wind)
         s = r.get(signal)
-        if s is None or w is None or w == 0:
+        if s is None or w is None:
             return -math.inf
+        if w == 0:  # signal that no wind explains
+            return math.inf
         return s / w
 
     def key(r):
@@ -257,7 +255,3 @@ def mixture_log_density(features: Column, mixture) -> Column:
 def mixture_log_likelihood(rows: DataFrame, model: PipelineModel, features: GroupedFeatures) -> float:
     feats = features.transform(rows, [])
     return float(feats.agg(F.sum(mixture_log_density(F.col("features"), model.stages[-1]))).first()[0])
-
-
-def probabilities(df: DataFrame) -> Column:
-    return vector_to_array(F.col("probability"))

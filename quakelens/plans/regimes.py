@@ -19,7 +19,7 @@ from quakelens.operators.ordering import positions
 from quakelens.plans.common import labelled_clean, labels, records, saved_clean, with_regime
 from quakelens.plans.sqlparts import CLEAN_CTE, LABELLED_CLEAN_CTE, LABELS_CTE, RECORDS_CTE, describe_union
 from quakelens.schema import KEY, MEASURED_COLUMNS, MODEL_COLUMNS
-from quakelens.session import job_folder
+from quakelens.session import cut_lineage, job_folder
 from quakelens.sources.files import write_partitioned_csv
 
 
@@ -51,7 +51,8 @@ def regime_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Also writes the profiles as headed CSV, one folder per regime; a rerun
     replaces only the regimes it writes.
     """
-    prof = profile.describe(_labelled_records(spark, tables_dir), MEASURED_COLUMNS, by=["regime"])
+    # A few rows per regime, saved so that the files and the result come from one run.
+    prof = cut_lineage(profile.describe(_labelled_records(spark, tables_dir), MEASURED_COLUMNS, by=["regime"]))
     target = out_dir or job_folder(spark, "regime_profiles")
     write_partitioned_csv(prof, target, ["regime"])
     return prof

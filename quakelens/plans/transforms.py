@@ -13,7 +13,7 @@ from quakelens.operators.features import (
     fit_grouped_features,
     fit_scaling,
 )
-from quakelens.plans.common import clean
+from quakelens.plans.common import clean, saved_clean
 from quakelens.plans.regimes import FEATURES_CTE
 from quakelens.plans.sqlparts import CLEAN_CTE
 from quakelens.schema import KEY, MODEL_COLUMNS
@@ -68,6 +68,15 @@ def grouped_feature_reduction(spark: SparkSession, tables_dir: str) -> DataFrame
     return features.transform(rows, [KEY]).select(KEY, F.col("features").cast("array<double>"))
 
 
+def centred_feature_reduction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six centred features per clean record: the independent columns, then a component per correlated pair."""
+    rows = saved_clean(spark, tables_dir)
+    scaled = apply_scaling(rows, fit_scaling(rows, MODEL_COLUMNS, "zscore"), "zscore")
+    fitted = fit_grouped_features(scaled, REGIME_GROUPS, REGIME_INDEPENDENT)
+    components = [sum(F.col(c) * F.lit(w) for c, w in zip(g.columns, fitted.loadings[g.name])) for g in REGIME_GROUPS]
+    return scaled.select(KEY, F.array(*REGIME_INDEPENDENT, *components).alias("features"))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 def _scaled_sql(stats: str, expr: str) -> str:
@@ -100,3 +109,8 @@ UNION ALL SELECT 'pressure_temperature', 'air_temperature', sign(r2) * sqrt(0.5)
 
 GROUPED_FEATURES_SQL = f"""WITH {FEATURES_CTE}
 SELECT archived_record_number, [f1, f2, f3, f4, f5, f6] AS features FROM features"""
+
+CENTRED_FEATURES_SQL = f"""WITH z AS ({ZSCORE_SQL}),
+r AS (SELECT sign(corr(rms_x_axis_x100, windspeed)) AS r1, sign(corr(pressure, air_temperature)) AS r2 FROM z)
+SELECT archived_record_number, [mean_x_axis_crossings, mean_y_axis_crossings, mean_z_axis_crossings, wind_direction,
+  (rms_x_axis_x100 + r1 * windspeed) * sqrt(0.5), (pressure + r2 * air_temperature) * sqrt(0.5)] AS features FROM z, r"""
