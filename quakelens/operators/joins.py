@@ -10,8 +10,8 @@ once its k-th candidate distance is below the distance from the query to the
 edge of that 3 x 3 block (every row outside the block is at least that far
 away in the two grid features alone).  Queries not settled are retried on a
 grid three times coarser, and so on until the block covers every training
-row.  Work per query is bounded by the local density, and each round is an
-equi-join on cell ids that adaptive execution can split when a cell is hot.
+row.  Work per query is bounded by the local density.  Each round is an
+equi-join on cell ids; the queries of one cell are ranked in one task.
 
 Two steps keep a hot region from becoming quadratic.  Training rows with
 identical features are collapsed first: a query can only ever take the k
