@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from quakelens.session import cut_lineage
 
+#: Links that one task handles; a round over few links then leaves few files behind.
+LINKS_PER_TASK = 200_000
+
 
 def _lowest(links: DataFrame) -> DataFrame:
     """Each node that starts a link, with the lowest node among itself and its link ends."""
@@ -33,9 +36,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 pairs.select(F.col("b"), F.col("b")).distinct())
         state = now
-        both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        tasks = 1 + now[0] // LINKS_PER_TASK
+        both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
         higher = (both.join(_lowest(both), "a").where("b > a")
-                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+                  .select(F.col("b").alias("a"), F.col("low").alias("b")).coalesce(tasks).distinct())
         lows = _lowest(higher)
         lower = higher.join(lows, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        pairs = cut_lineage(lower.union(lows.select("a", F.col("low").alias("b"))).where("a > b").distinct())
+        lower = lower.union(lows.select("a", F.col("low").alias("b"))).where("a > b").coalesce(tasks)
+        pairs = cut_lineage(lower.distinct().coalesce(tasks))
