@@ -12,13 +12,14 @@ dependence on training summaries that a saved model does not keep.
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.functions import vector_to_array
@@ -33,8 +34,11 @@ from quakelens.operators.features import (
     GroupedFeatures,
     fit_grouped_features,
 )
+from quakelens.schema import KEY
 from quakelens.session import persisted
 
+log = logging.getLogger(__name__)
+
 # A fixed seed, so that refits of the same data start from the same centres.
 DEFAULT_SEED = 42
 
@@ -56,7 +60,21 @@ class RegimeModel:
         return self.pipeline.transform(df)
 
 
-ROWS_PER_PARTITION = 1_000_000
+# Layout of the rows an iterative fit reads: small tables get up to this many
+# partitions of at least MIN_ROWS, large ones partitions of at most MAX_ROWS.
+SPREAD_PARTITIONS = 64
+MIN_ROWS = 16_384
+MAX_ROWS = 1_000_000
+
+# Starts tried for a fit that has to settle, in groups that run side by side.
+STARTS = (DEFAULT_SEED, *range(1, 24))
+STARTS_AT_ONCE = 4
+
+# A fit is settled when every centre is the mean of its rows within this relative gap.
+SETTLED_GAP = 1e-3
+
+# The number of regimes whose model other jobs share, so its fit must settle.
+SHARED_K = 4
 
 # Fits of a sweep submitted at once: each fit is a chain of small jobs, so a few
 # running side by side keep the executors busy between one fit's iterations.
@@ -82,24 +100,21 @@ def fit_each(spark: SparkSession, fit: Callable[[int], object], ks: Sequence[int
         return {k: futures[k].result() for k in ks}
 
 
-def persist_for_iterations(vectors: DataFrame) -> DataFrame:
-    """Persist feature rows for an iterative fit, in right-sized partitions.
+@contextmanager
+def iteration_rows(vectors: DataFrame, key: str = KEY) -> Iterator[DataFrame]:
+    """``features`` rows persisted for an iterative fit, laid out by the data alone.
 
-    Each iteration is one pass with one task per partition, so the partition
-    count follows the data (about a million vectors each) but never drops
-    below the cluster's parallelism.  Memory first, spilling to disk.
+    A random start draws rows by partition and position, so the same data must
+    always lie the same way for refits to agree: rows are hashed on their key
+    into a partition count that follows from the row count, and sorted by key
+    inside each partition.  Neither the cluster's size nor its shuffle settings
+    matter.  The shuffle carries the key and a few doubles per row.
     """
-    spark = vectors.sparkSession
-    first = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    n = first.count()
-    wanted = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION))
-    if wanted >= first.rdd.getNumPartitions():
-        return first
-    # Fewer, fuller partitions: merged from the persisted blocks, no shuffle.
-    sized = first.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
-    sized.count()
-    first.unpersist()
-    return sized
+    n = vectors.count()
+    parts = max(min(-(-n // MIN_ROWS), SPREAD_PARTITIONS), -(-n // MAX_ROWS), 1)
+    laid_out = vectors.select(key, "features").repartition(parts, key).sortWithinPartitions(key)
+    with persisted(laid_out.select("features")) as rows:
+        yield rows
 
 
 def kmeans_estimator(k: int, seed: int = DEFAULT_SEED, max_iter: int = 20, tol: float = 1e-4,
@@ -121,31 +136,72 @@ def feature_vectors(df: DataFrame, features: GroupedFeatures) -> DataFrame:
 def fit_kmeans_sweep(clean: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SEED,
                      groups: Sequence[FeatureGroup] = REGIME_GROUPS,
                      independent: Sequence[str] = REGIME_INDEPENDENT,
-                     parallelism: int | None = None) -> dict[int, RegimeModel]:
+                     parallelism: int | None = None, settle: Collection[int] = (SHARED_K,)) -> dict[int, RegimeModel]:
     """Fit the grouped features once, then one k-means model per k.
 
     The feature rows are persisted for the sweep (memory, spilling to disk) so
     each fit iterates over them instead of re-reading and de-duplicating the
     input; they are released when the sweep ends.  Up to ``parallelism`` fits
-    run at a time over the same persisted rows.
+    run at a time over the same persisted rows.  A k in ``settle`` is fitted
+    from several starts (see ``fit_settled``), the others from ``seed`` alone.
     """
     features = fit_grouped_features(clean, groups, independent)
-    vectors = persist_for_iterations(feature_vectors(clean, features).select("features"))
+    with iteration_rows(feature_vectors(clean, features)) as vectors:
+        once = fit_each(vectors.sparkSession, lambda k: kmeans_estimator(k, seed).fit(vectors),
+                        [k for k in ks if k not in settle], parallelism)
+        fitted = {k: fit_settled(vectors, k, parallelism=parallelism) if k in settle else once[k] for k in ks}
+    return {k: RegimeModel(PipelineModel(stages=[*features.stages(), m]), features) for k, m in fitted.items()}
 
-    def fit(k: int) -> RegimeModel:
-        fitted = kmeans_estimator(k, seed).fit(vectors)
-        return RegimeModel(PipelineModel(stages=[*features.stages(), fitted]), features)
 
-    try:
-        return fit_each(vectors.sparkSession, fit, ks, parallelism)
-    finally:
-        vectors.unpersist()
+def fit_settled(vectors: DataFrame, k: int, starts: Sequence[int] = STARTS, parallelism: int | None = None):
+    """The cheapest settled k-means fit of the first group of starts that has one.
 
-
-def fit_kmeans(clean: DataFrame, k: int = 4, seed: int = DEFAULT_SEED,
+    Twenty iterations from one random start often end before the centres stop
+    moving.  Starts are tried in a fixed order, a few side by side, until a
+    group holds a fit whose centres are the means of their rows within
+    ``SETTLED_GAP``.  When no start settles, the fit with the smallest gap is
+    returned with a warning.
+    """
+    closest = None
+    for i in range(0, len(starts), STARTS_AT_ONCE):
+        group = starts[i:i + STARTS_AT_ONCE]
+        fits = fit_each(vectors.sparkSession, lambda s: kmeans_estimator(k, s).fit(vectors), group, parallelism)
+        measured = centre_gaps(vectors, {s: m.clusterCenters() for s, m in fits.items()})
+        settled = [(cost, s) for s, (gap, cost) in measured.items() if gap <= SETTLED_GAP]
+        if settled:
+            return fits[min(settled)[1]]
+        gap, s = min((gap, s) for s, (gap, _) in measured.items())
+        if closest is None or gap < closest[0]:
+            closest = (gap, fits[s])
+    log.warning("no start of k=%d settled; the closest has centres %.1e away from their means", k, closest[0])
+    return closest[1]
+
+
+def centre_gaps(vectors: DataFrame, fits: dict[int, Sequence[Sequence[float]]]) -> dict[int, tuple[float, float]]:
+    """For each fit's centres: their largest relative gap to the means of their rows, and the cost.
+
+    All fits are measured in one pass; one small row per fit and cluster returns.
+    """
+    rows = vectors.select(vector_to_array("features").alias("features"))
+    per_fit = F.explode(F.array(*[
+        F.struct(F.lit(s).alias("fit"), nearest_centre(F.col("features"), c).alias("best")) for s, c in fits.items()]))
+    dims = len(next(iter(fits.values()))[0])
+    stats = rows.select("features", per_fit.alias("at")).groupBy("at.fit", "at.best.cluster").agg(
+        F.sum("at.best.sqdist").alias("cost"), F.array(*[F.avg(F.col("features")[i]) for i in range(dims)]).alias("mean"))
+    gaps = dict.fromkeys(fits, (0.0, 0.0))
+    for r in stats.collect():
+        mean, centre = np.array(r["mean"]), np.array(fits[r["fit"]][r["cluster"]])
+        off = np.abs(mean - centre) / np.maximum(np.abs(mean), np.finfo(float).tiny)
+        gap, cost = gaps[r["fit"]]
+        gaps[r["fit"]] = (max(gap, float(off.max())), cost + r["cost"])
+    return gaps
+
+
+def fit_kmeans(clean: DataFrame, k: int = SHARED_K,
                groups: Sequence[FeatureGroup] = REGIME_GROUPS,
                independent: Sequence[str] = REGIME_INDEPENDENT) -> RegimeModel:
-    return fit_kmeans_sweep(clean, [k], seed, groups, independent)[k]
+    """One regime model, fitted from several starts."""
+    return fit_kmeans_sweep(clean, [k], groups=groups, independent=independent, settle=[k])[k]
 
 
 def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Column:
@@ -208,17 +264,13 @@ def fit_mixture_sweep(rows: DataFrame, features: GroupedFeatures, ks: Sequence[i
 
     Up to ``parallelism`` fits run at a time over the same persisted rows.
     """
-    vectors = persist_for_iterations(feature_vectors(rows, features).select("features"))
-
-    def fit(k: int) -> PipelineModel:
-        gm = GaussianMixture(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                             predictionCol="component", probabilityCol="probability")
-        return PipelineModel(stages=[*features.stages(), gm.fit(vectors)])
+    with iteration_rows(feature_vectors(rows, features)) as vectors:
+        def fit(k: int) -> PipelineModel:
+            gm = GaussianMixture(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+                                 predictionCol="component", probabilityCol="probability")
+            return PipelineModel(stages=[*features.stages(), gm.fit(vectors)])
 
-    try:
         return fit_each(vectors.sparkSession, fit, ks, parallelism)
-    finally:
-        vectors.unpersist()
 
 
 def mixture_log_density(features: Column, mixture) -> Column:

@@ -21,6 +21,7 @@ from quakelens.functions.columns import cluster_meaning
 from quakelens.operators import profile
 from quakelens.operators.clean import clean_records
 from quakelens.operators.cluster import (
+    SHARED_K,
     RegimeModel,
     assign,
     choose_event,
@@ -35,7 +36,7 @@ from quakelens.operators.cluster import (
 from quakelens.operators.features import MIXTURE_COLUMNS, MIXTURE_GROUPS, MIXTURE_INDEPENDENT, fit_grouped_features
 from quakelens.plans.common import clean, saved_clean, summary
 from quakelens.schema import EVENT_MEANING, KEY, MEASURED_COLUMNS, MODEL_COLUMNS, NORMAL_MEANING, SUMMARY_COLUMNS
-from quakelens.session import cut_lineage, job_folder, persisted
+from quakelens.session import cut_lineage, is_complete, job_folder, mark_complete, persisted, source_id
 from quakelens.sources.files import write_json, write_partitioned_csv
 
 ORIGINAL_MEANS = ["rms_x_axis_x100", "windspeed", "pressure", "air_temperature"]
@@ -66,15 +67,28 @@ def _event_cluster(means: DataFrame) -> int:
     return int(sorted(stats, key=lambda r: (-r["mean_rms_x_axis_x100"], r["cluster"]))[0]["cluster"])
 
 
-def save_scoring_model(spark: SparkSession, tables_dir: str, path: str, k: int = 4) -> int:
-    """Fit the k-regime model on clean records and save it with its meaning stage.
+def save_scoring_model(spark: SparkSession, model: RegimeModel, event_cluster: int, path: str) -> None:
+    """Save a model with its meaning stage, replacing an earlier save; the completion marker comes last."""
+    with_meaning(model, event_cluster).write().overwrite().save(path)
+    mark_complete(spark, path)
 
-    Returns the event cluster.  Saving overwrites an earlier save.
+
+def training_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where training on these tables keeps its models and profiles."""
+    source = source_id(spark, f"{tables_dir.rstrip('/')}/event_summary.parquet")
+    return job_folder(spark, "regime_kmeans", source)
+
+
+def trained_model(spark: SparkSession, tables_dir: str, k: int = SHARED_K) -> str:
+    """Path of the model that training saved for ``k``; trains that k first when there is none.
+
+    A save that was cut short has no completion marker and is trained again.
     """
-    rows, model = regime_model(spark, tables_dir, k)
-    event = _event_cluster(_cluster_means(assign(model, rows, [KEY, *MODEL_COLUMNS])))
-    with_meaning(model, event).write().overwrite().save(path)
-    return event
+    target = training_folder(spark, tables_dir)
+    path = f"{target}/models/k={k}"
+    if not is_complete(spark, path):
+        regime_kmeans_training(spark, tables_dir, (k,), target)
+    return path
 
 
 def regime_kmeans_training(spark: SparkSession, tables_dir: str, ks: Sequence[int] = (3, 4, 5, 6, 7),
@@ -91,7 +105,7 @@ def regime_kmeans_training(spark: SparkSession, tables_dir: str, ks: Sequence[in
     exploded per k) and one grouped aggregate profiles all (k, cluster) pairs;
     only that small profile table is gathered.
     """
-    target = out_dir or job_folder(spark, "regime_kmeans")
+    target = out_dir or training_folder(spark, tables_dir)
     extra = [c for c in SUMMARY_COLUMNS if c not in MODEL_COLUMNS and c != KEY]
     # The clean records feed the fits and then the profile pass: de-duplicated once.
     with persisted(clean(spark, tables_dir, extra=extra)) as base:
@@ -126,7 +140,7 @@ def regime_kmeans_training(spark: SparkSession, tables_dir: str, ks: Sequence[in
                         *[stats[(c, m)]["mean"] for m in ORIGINAL_MEANS]))
 
     def save(k: int) -> None:
-        with_meaning(models[k], events[k]).write().overwrite().save(f"{target}/models/k={k}")
+        save_scoring_model(spark, models[k], events[k], f"{target}/models/k={k}")
 
     # Each save is a few small metadata and parameter writes; the saves overlap.
     fit_each(spark, save, list(models))
@@ -163,7 +177,7 @@ def regime_overview(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFra
 def model_save_reload(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Fit, save (overwriting), reload and score every clean record with both models."""
     rows, model = regime_model(spark, tables_dir, 4)
-    target = path or job_folder(spark, "regime_model", "k=4")
+    target = path or job_folder(spark, "regime_model", source_id(spark, f"{tables_dir.rstrip('/')}/event_summary.parquet"))
     model.pipeline.write().overwrite().save(target)
     reloaded = PipelineModel.load(target)
     first = model.pipeline.transform(rows).select(KEY, *MODEL_COLUMNS, F.col("prediction").alias("prediction_fitted"))

@@ -8,6 +8,7 @@ gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -18,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_FOLDER = "quakelens"
+COMPLETE_MARKER = "_SAVED"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,6 +75,44 @@ def job_folder(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, at = _file_system(spark, path)
+    return bool(fs.exists(at))
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write the marker that says everything in ``folder`` has been saved."""
+    fs, at = _file_system(spark, f"{folder}/{COMPLETE_MARKER}")
+    fs.create(at, True).close()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return path_exists(spark, f"{folder}/{COMPLETE_MARKER}")
+
+
+def source_id(spark: SparkSession, path: str) -> str:
+    """A short name for an input, for folders that later runs must find again.
+
+    A folder is known by its path, since files may be added to it.  A single
+    file is known by its length and time of change too, so a replaced file
+    counts as a new input.
+    """
+    fs, at = _file_system(spark, path)
+    status = fs.getFileStatus(at)
+    version = "" if status.isDirectory() else f":{status.getLen()}:{status.getModificationTime()}"
+    return hashlib.sha1(f"{path.rstrip('/')}{version}".encode()).hexdigest()[:12]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, at = _file_system(spark, path)
+    return bool(fs.exists(at) and fs.getFileStatus(at).isFile())
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder.
 

@@ -6,15 +6,19 @@ Each line carries eight numbers and no key or planet time.  The job
   run, not per micro-batch;
 * parses lines with the same column expressions as the batch parser, so a
   bad line becomes a quarantined row with its reason and costs only itself;
-* appends scored rows, rejects and possible-quake alerts to three durable
-  file sinks, each with its own checkpoint, so a stop and restart neither
-  loses nor repeats a line (Spark's file sink commits each batch once).
+* reads and parses each micro-batch once and writes scored rows, rejects,
+  possible-quake alerts and a line of its report from it.
+
+Every sink keeps one folder per micro-batch.  A stop between two sinks leaves
+the batch unfinished in the stream's checkpoint; the restart runs the same
+lines under the same number and replaces what the first attempt wrote, so no
+line is lost or repeated in any sink.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
+import datetime as dt
+import time
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,78 +26,111 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quakelens.schema import EVENT_MEANING, MODEL_COLUMNS
+from quakelens.session import is_file, path_exists, persisted
 from quakelens.sources.text import parse_whitespace
 
-SCORED_COLUMNS = ["seq", "rms_x_axis_x100", "windspeed", "pressure", "mean_x_axis_crossings", "prediction", "meaning"]
+# What identifies a line, where the source has it; plain text files do not.
+LINE_IDS = ("seq", "received_at")
+SHOWN_VALUES = ("rms_x_axis_x100", "windspeed", "pressure", "mean_x_axis_crossings")
+
+_IDS = "seq bigint, received_at timestamp, "
+SINKS = {
+    "scored": _IDS + ", ".join(f"{c} double" for c in SHOWN_VALUES) + ", prediction int, meaning string",
+    "rejects": _IDS + "line string, reason string",
+    "alerts": _IDS + "rms_x_axis_x100 double, windspeed double, prediction int",
+    "batches": "batch_id bigint, started_at timestamp, input_rows bigint, scored_rows bigint, rejected_rows bigint, "
+               "duration_ms bigint",
+}
+
+
+def _ids(df: DataFrame) -> list[str]:
+    return [c for c in LINE_IDS if c in df.columns]
 
 
-def parse_lines(lines: DataFrame, keep: Sequence[str] = ("seq", "received_at", "line")) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """The eight named values of each line, or null values and an ``error``."""
-    return parse_whitespace(lines, MODEL_COLUMNS, "line", keep)
+    return parse_whitespace(lines, MODEL_COLUMNS, "line", [*_ids(lines), "line"])
 
 
 def score(parsed: DataFrame, model: PipelineModel) -> DataFrame:
     """Valid lines scored by the model: four values, the cluster and its meaning."""
-    good = parsed.where(F.col("error").isNull()).select("seq", "received_at", *MODEL_COLUMNS)
-    out = model.transform(good)
-    return out.select("seq", "received_at", "rms_x_axis_x100", "windspeed", "pressure", "mean_x_axis_crossings",
-                      F.col("prediction").cast("int").alias("prediction"), "meaning")
+    good = parsed.where(F.col("error").isNull()).select(*_ids(parsed), *MODEL_COLUMNS)
+    return model.transform(good).select(*_ids(parsed), *SHOWN_VALUES,
+                                        F.col("prediction").cast("int").alias("prediction"), "meaning")
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """Lines that cannot be scored, untrimmed, with the reason."""
-    return parsed.where(F.col("error").isNotNull()).select("seq", "received_at", "line", F.col("error").alias("reason"))
+    return parsed.where(F.col("error").isNotNull()).select(*_ids(parsed), "line", F.col("error").alias("reason"))
 
 
 def alerts(scored: DataFrame) -> DataFrame:
     """Scored lines that look like a possible quake."""
     return scored.where(F.col("meaning") == EVENT_MEANING).select(
-        "seq", "received_at", "rms_x_axis_x100", "windspeed", "prediction")
+        *_ids(scored), "rms_x_axis_x100", "windspeed", "prediction")
+
+
+def write_batch(lines: DataFrame, batch_id: int, model: PipelineModel | None, out_dir: str) -> None:
+    """Write one micro-batch to every sink, replacing an unfinished attempt at the same batch.
+
+    Without a ``model`` only rejects and the report are written.
+    """
+    started, clock = dt.datetime.now(dt.timezone.utc), time.monotonic()
+
+    def write(df: DataFrame, sink: str) -> None:
+        df.write.mode("overwrite").parquet(f"{out_dir}/{sink}/batch={batch_id}")
 
+    with persisted(parse_lines(lines)) as parsed:
+        n, bad = parsed.agg(F.count(F.lit(1)), F.count("error")).first()
+        if n == 0:
+            return
+        write(rejects(parsed), "rejects")
+        if model is not None:
+            with persisted(score(parsed, model)) as scored:
+                write(scored, "scored")
+                write(alerts(scored), "alerts")
+    took = int((time.monotonic() - clock) * 1000)
+    write(lines.sparkSession.createDataFrame([(batch_id, started, n, n - bad, bad, took)], SINKS["batches"]), "batches")
 
-def _sink(df: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    return (df.writeStream.format("parquet").outputMode("append")
-            .option("path", path).option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
 
+def line_stream(spark: SparkSession, source: str, source_format: str = "parquet") -> DataFrame:
+    """Lines as they arrive in a folder of Parquet or plain text files (or in one Parquet file)."""
+    if source_format == "text":
+        # Only a newline ends a line; a carriage return before it is trimmed with the white space.
+        return spark.readStream.option("lineSep", "\n").text(source).withColumnRenamed("value", "line")
+    return spark.readStream.schema(spark.read.parquet(source).schema).parquet(stream_path(spark, source))
 
-def run_scoring(spark: SparkSession, source: str, model_path: str, out_dir: str,
-                trigger: dict | None = None, wait: bool = True) -> list[StreamingQuery]:
-    """Start the scoring, reject and alert streams over the line files in ``source``.
+
+def run_scoring(spark: SparkSession, source: str, model_path: str | None, out_dir: str, trigger: dict | None = None,
+                wait: bool = True, source_format: str = "parquet") -> StreamingQuery:
+    """Start scoring the line files in ``source`` into the sinks under ``out_dir``.
 
     ``trigger`` defaults to processing everything available and stopping
     (``availableNow``); pass ``{"processingTime": "10 seconds"}`` to run
-    continuously.  Returns the started queries (already finished when
-    ``wait`` and the trigger stops by itself).
+    continuously, with ``wait=False`` to get the running query back.  Without a
+    ``model_path`` lines are only checked: rejects are set aside, none is scored.
     """
-    trigger = trigger or {"availableNow": True}
-    model = PipelineModel.load(model_path)
-    schema = spark.read.parquet(source).schema
-    lines = spark.readStream.schema(schema).parquet(stream_path(spark, source))
-    parsed = parse_lines(lines)
-    scored = score(parsed, model)
-    queries = [
-        _sink(scored, f"{out_dir}/scored", f"{out_dir}/_checkpoints/scored", trigger),
-        _sink(rejects(parsed), f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects", trigger),
-        _sink(alerts(scored), f"{out_dir}/alerts", f"{out_dir}/_checkpoints/alerts", trigger),
-    ]
+    model = PipelineModel.load(model_path) if model_path else None
+    query = (line_stream(spark, source, source_format).writeStream
+             .foreachBatch(lambda lines, batch_id: write_batch(lines, batch_id, model, out_dir))
+             .option("checkpointLocation", f"{out_dir}/_checkpoint")
+             .trigger(**(trigger or {"availableNow": True})).start())
     if wait:
-        for q in queries:
-            q.awaitTermination()
-    return queries
+        query.awaitTermination()
+    return query
+
+
+def read_sink(spark: SparkSession, out_dir: str, sink: str) -> DataFrame:
+    """Everything the stream has written to ``sink`` (a key of ``SINKS``); empty before the first batch."""
+    path = f"{out_dir}/{sink}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], SINKS[sink])
+    return spark.read.schema(SINKS[sink]).parquet(path).drop("batch")
 
 
 def stream_path(spark: SparkSession, source: str) -> str:
     """A path the file stream source accepts: folders as they are, a single file as a glob."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path) and fs.getFileStatus(path).isFile():
+    if is_file(spark, source):
         parent, name = source.rstrip("/").rsplit("/", 1)
         return f"{parent}/{{{name}}}"
     return source
-
-
-def stream_folder(root: str, source: str) -> str:
-    """A stable folder for one source's sinks and checkpoints, so reruns resume."""
-    return f"{root}/source-{hashlib.sha1(source.encode()).hexdigest()[:12]}"

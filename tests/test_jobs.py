@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from quakelens.operators.cluster import fit_each, fit_kmeans, fit_kmeans_sweep
+from quakelens.operators.features import REGIME_GROUPS, REGIME_INDEPENDENT, fit_grouped_features
 from quakelens.plans import archive, classifiers, common, models, synthetic, waveforms
 from quakelens.session import read_table
 
@@ -85,10 +86,37 @@ def test_model_save_reload_agrees(spark, small, scratch):
     assert rows and all(r["prediction_fitted"] == r["prediction_reloaded"] for r in rows)
 
 
-def test_cluster_centres_are_means_of_their_records(spark, small):
-    rows = models.cluster_centres(spark, small).collect()
-    assert sum(r["rows"] for r in rows) == common.clean(spark, small).count()
-    assert all(len(r["centre"]) == 6 for r in rows)
+def test_cluster_centres_are_means_of_their_records(spark, data_root):
+    for scale in ("sf0.001", "sf0.01"):
+        tables = os.path.join(data_root, scale)
+        rows = {r["cluster"]: r for r in models.cluster_centres(spark, tables).collect()}
+        clean = common.clean(spark, tables)
+        assert sum(r["rows"] for r in rows.values()) == clean.count()
+        features = fit_grouped_features(clean, REGIME_GROUPS, REGIME_INDEPENDENT).transform(clean, [])
+        points = np.array([r["features"] for r in features.collect()])
+        centres = np.array([rows[c]["centre"] for c in range(4)])
+        nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        means = np.array([points[nearest == c].mean(axis=0) for c in range(4)])
+        assert np.allclose(centres, means, rtol=1e-3, atol=0)
+
+
+def test_regime_model_is_shared_and_independent_of_the_session(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    fits = []
+    try:
+        for partitions, scattered in (("8", 1), ("3", 13)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            fits.append(fit_kmeans(common.clean(spark, tables).repartition(scattered), 4).centres())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    centres = models.cluster_centres(spark, tables).orderBy("cluster").collect()
+    assert np.allclose(fits[0], fits[1], rtol=1e-9)
+    assert np.allclose(fits[0], [r["centre"] for r in centres], rtol=1e-9)
+    saved = PipelineModel.load(models.trained_model(spark, tables))
+    assert np.allclose(fits[0], saved.stages[-2].clusterCenters(), rtol=1e-9)
+    overview = models.regime_overview(spark, tables).orderBy("cluster").collect()
+    assert [r["rows"] for r in overview] == [r["rows"] for r in centres]
 
 
 def test_elbow_sweep_laws(spark, small):

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
 
-from quakelens.plans.models import save_scoring_model
+from quakelens.plans import streams
+from quakelens.plans.models import trained_model, training_folder
+from quakelens.session import read_table
 from quakelens.sources import labels as label_io
-from quakelens.streaming.scoring import parse_lines, run_scoring, score
+from quakelens.streaming import scoring
+from quakelens.streaming.scoring import parse_lines, read_sink, run_scoring, score
 
 SCHEMA = "seq long, received_at timestamp, line string"
 
@@ -31,31 +37,102 @@ def _lines(start: int, n: int):
     return rows
 
 
-def test_stream_restart_equals_batch(spark, small, scratch):
-    model_path = os.path.join(scratch, "model")
-    save_scoring_model(spark, small, model_path)
-    source = os.path.join(scratch, "lines")
-    out = os.path.join(scratch, "out")
-    spark.createDataFrame(_lines(0, 120), SCHEMA).coalesce(1).write.parquet(os.path.join(source, "part1"))
-    run_scoring(spark, os.path.join(source, "part1"), model_path, out)
-    # A second delivery arrives and the same job is started again on the same checkpoints.
-    spark.createDataFrame(_lines(120, 80), SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(source, "part1"))
-    run_scoring(spark, os.path.join(source, "part1"), model_path, out)
-    run_scoring(spark, os.path.join(source, "part1"), model_path, out)
-
-    scored = spark.read.parquet(os.path.join(out, "scored"))
-    rejects = spark.read.parquet(os.path.join(out, "rejects"))
-    alerts = spark.read.parquet(os.path.join(out, "alerts"))
-    seqs = [r["seq"] for r in scored.select("seq").collect()] + [r["seq"] for r in rejects.select("seq").collect()]
-    assert sorted(seqs) == list(range(200))
-
-    everything = spark.createDataFrame(_lines(0, 200), SCHEMA)
-    batch = score(parse_lines(everything), PipelineModel.load(model_path))
+def _deliver(spark, folder, start, n):
+    spark.createDataFrame(_lines(start, n), SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def _seqs(df):
+    return sorted(r["seq"] for r in df.select("seq").collect())
+
+
+@pytest.fixture(scope="module")
+def model_path(spark, small):
+    return trained_model(spark, small)
+
+
+def test_stream_restart_equals_batch(spark, model_path, scratch):
+    source, out = os.path.join(scratch, "lines"), os.path.join(scratch, "out")
+    _deliver(spark, source, 0, 120)
+    run_scoring(spark, source, model_path, out)
+    # A second delivery arrives and the same job is started again on the same checkpoint.
+    _deliver(spark, source, 120, 80)
+    run_scoring(spark, source, model_path, out)
+    run_scoring(spark, source, model_path, out)
+
+    scored, rejects, alerts, batches = (read_sink(spark, out, s) for s in ("scored", "rejects", "alerts", "batches"))
+    assert sorted(_seqs(scored) + _seqs(rejects)) == list(range(200))
+    batch = score(parse_lines(spark.createDataFrame(_lines(0, 200), SCHEMA)), PipelineModel.load(model_path))
     assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, batch.collect()))
     reasons = {r["seq"]: r["reason"] for r in rejects.collect()}
     assert reasons[3] == "too_few" and reasons[5] == "not_numeric" and reasons[6] == "empty"
-    expected_alerts = sorted(r["seq"] for r in batch.where("meaning = 'Posible sismo'").collect())
-    assert sorted(r["seq"] for r in alerts.collect()) == expected_alerts
+    assert _seqs(alerts) == _seqs(batch.where("meaning = 'Posible sismo'"))
+    report = sorted(batches.collect(), key=lambda r: r["batch_id"])
+    assert [r["input_rows"] for r in report] == [120, 80]
+    assert sum(r["scored_rows"] for r in report) == scored.count()
+    assert all(r["input_rows"] == r["scored_rows"] + r["rejected_rows"] and r["duration_ms"] >= 0 for r in report)
+    assert report[0]["started_at"] < report[1]["started_at"]
+
+
+def test_stop_between_sinks_neither_loses_nor_repeats(spark, model_path, scratch, monkeypatch):
+    source, out = os.path.join(scratch, "lines"), os.path.join(scratch, "out")
+    _deliver(spark, source, 0, 60)
+
+    def stop(_):
+        raise RuntimeError("stopped before the alerts were written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(scoring, "alerts", stop)
+        with pytest.raises(StreamingQueryException):
+            run_scoring(spark, source, model_path, out)
+    assert read_sink(spark, out, "scored").count() > 0
+    # More lines arrive while the stream is down.
+    _deliver(spark, source, 60, 40)
+    run_scoring(spark, source, model_path, out)
+    scored = read_sink(spark, out, "scored")
+    assert sorted(_seqs(scored) + _seqs(read_sink(spark, out, "rejects"))) == list(range(100))
+    assert _seqs(read_sink(spark, out, "alerts")) == _seqs(scored.where("meaning = 'Posible sismo'"))
+
+
+def test_half_saved_model_is_trained_again(spark, small, tmp_path):
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    shutil.copy(os.path.join(small, "event_summary.parquet"), tables)
+    unfinished = os.path.join(training_folder(spark, str(tables)), "models", "k=4")
+    # A save that stopped after its first folder.
+    os.makedirs(os.path.join(unfinished, "metadata"))
+    assert trained_model(spark, str(tables)) == unfinished
+    assert len(PipelineModel.load(unfinished).stages) > 1
+
+
+def test_replaced_file_is_a_new_stream(spark, tmp_path):
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for start, n in ((0, 30), (100, 50)):
+        part = str(tmp_path / f"from-{start}")
+        _deliver(spark, part, start, n)
+        written = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+        shutil.copy(os.path.join(part, written), tables / "stream_lines.parquet")
+        found = _seqs(streams.stream_line_rejects(spark, str(tables)))
+        parsed = parse_lines(spark.createDataFrame(_lines(start, n), SCHEMA))
+        assert found == _seqs(parsed.where("error IS NOT NULL"))
+
+
+def test_stream_jobs_cover_every_line(spark, small):
+    lines = read_table(spark, small, "stream_lines")
+    scored, rejects = streams.stream_regime_scoring(spark, small), streams.stream_line_rejects(spark, small)
+    assert sorted(_seqs(scored) + _seqs(rejects)) == _seqs(lines)
+    assert _seqs(streams.stream_event_alerts(spark, small)) == _seqs(scored.where("meaning = 'Posible sismo'"))
+    report = streams.stream_latency_report(spark, small).agg({"input_rows": "sum", "rejected_rows": "sum"}).first()
+    assert (report["sum(input_rows)"], report["sum(rejected_rows)"]) == (lines.count(), rejects.count())
+
+
+def test_text_feed_scores_new_files_once(spark, model_path, scratch):
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    for upto, (start, n) in ((70, (0, 70)), (100, (70, 30))):
+        spark.createDataFrame(_lines(start, n), SCHEMA).select("line").write.mode("append").text(feed)
+        found = streams.score_text_feed(spark, feed, model_path, out)
+        batch = score(parse_lines(spark.createDataFrame(_lines(0, upto), SCHEMA)), PipelineModel.load(model_path))
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, batch.drop("seq", "received_at").collect()))
 
 
 # A made-up label: top-level keys ending in NAME, a quoted description that
