@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakelens.functions.columns import cluster_meaning
@@ -34,7 +34,7 @@ from quakelens.operators.cluster import (
     sweep_costs,
 )
 from quakelens.operators.features import MIXTURE_COLUMNS, MIXTURE_GROUPS, MIXTURE_INDEPENDENT, fit_grouped_features
-from quakelens.plans.common import clean, saved_clean, summary
+from quakelens.plans.common import clean, saved_clean, summary, with_regime
 from quakelens.schema import EVENT_MEANING, KEY, MEASURED_COLUMNS, MODEL_COLUMNS, NORMAL_MEANING, SUMMARY_COLUMNS
 from quakelens.session import cut_lineage, is_complete, job_folder, mark_complete, persisted, source_id
 from quakelens.sources.files import write_json, write_partitioned_csv
@@ -229,6 +229,34 @@ def regime_mixture_training(spark: SparkSession, tables_dir: str, k: int = 4, ou
     return spark.read.schema(_MIXTURE_SCHEMA).json(target)
 
 
+def regime_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far k-means clusters and mixture components match the analysts' regime labels.
+
+    Both models are trained on all their records; the table counts labelled
+    clean records per (model, cluster, regime), with each regime's share of
+    its cluster and the model's purity: the share of records that carry the
+    commonest label of their cluster.
+    """
+    extra = [c for c in MIXTURE_COLUMNS if c not in MODEL_COLUMNS]
+    labelled = cut_lineage(with_regime(spark, tables_dir, clean(spark, tables_dir, extra)))
+    kmeans = PipelineModel.load(trained_model(spark, tables_dir))
+    with persisted(mixture_rows(spark, tables_dir)) as rows:
+        features = fit_grouped_features(rows, MIXTURE_GROUPS, MIXTURE_INDEPENDENT)
+        mixture = fit_mixture_sweep(rows, features, [SHARED_K])[SHARED_K]
+    counts = None
+    for name, model, column in (("kmeans", kmeans, "prediction"), ("mixture", mixture, "component")):
+        part = model.transform(labelled).groupBy(F.lit(name).alias("model"), F.col(column).cast("int").alias("cluster"),
+                                                 "regime").agg(F.count(F.lit(1)).alias("records"))
+        counts = part if counts is None else counts.unionByName(part)
+    # A handful of rows per model from here on.
+    per_cluster = counts.withColumn("_in_cluster", F.sum("records").over(Window.partitionBy("model", "cluster"))) \
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("model", "cluster").orderBy(F.desc("records"))))
+    whole = Window.partitionBy("model")
+    matched = F.sum(F.when(F.col("_rank") == 1, F.col("records"))).over(whole)
+    return per_cluster.select("model", "cluster", "regime", "records", (F.col("records") / F.col("_in_cluster")).alias("share"),
+                              (matched / F.sum("records").over(whole)).alias("purity"))
+
+
 def mixture_sweep(spark: SparkSession, tables_dir: str, ks: Sequence[int] = (3, 4, 5, 6, 7)) -> DataFrame:
     """Log-likelihood of a fitted mixture for each number of components."""
     with persisted(mixture_rows(spark, tables_dir)) as rows:

@@ -198,6 +198,40 @@ def test_high_rate_conversion_covers_every_line(spark, small, scratch):
     assert good.schema["skew_x_axis"].metadata["label_bytes"] > 0
 
 
+def test_text_table_keeps_blank_fields_and_sets_bad_lines_aside(spark, tmp_path):
+    label = "".join(f"OBJECT = COLUMN\n COLUMN_NUMBER = {i}\n NAME = {name}\n DATA_TYPE = {kind}\n START_BYTE = {start}\n"
+                    f" BYTES = {width}\nEND_OBJECT = COLUMN\n"
+                    for i, name, kind, start, width in ((1, "RECORD NUMBER", "ASCII_INTEGER", 1, 4),
+                                                        (2, "WIND", "ASCII_REAL", 5, 5), (3, "GAP", "ASCII_INTEGER", 10, 3)))
+    # Made-up lines: good, touching fields, blank field, ignored tail, then one of each fault.
+    lines = ["   1  2.5  7", "1234-12.5-99", "   3       8", "   4   .5  9\r", "   4   .5  9\r", "   5  2.5", "            ",
+             "", "   6  N/A  1", "   7  1e3  1", "  8.  1.0  1", "   9  NaN  1"]
+    (tmp_path / "data.txt").write_bytes("\n".join(lines).encode())
+    (tmp_path / "table.lbl").write_text(label)
+    at = lambda name: str(tmp_path / name)
+    rows = archive.convert_text_table(spark, at("data.txt"), at("table.lbl"), at("out"))
+    assert rows.columns == ["recordnumber", "wind", "gap"] and [t for _, t in rows.dtypes] == ["bigint", "double", "bigint"]
+    good = [(1, 2.5, 7), (4, 0.5, 9), (4, 0.5, 9)]
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted(
+        [*good, (1234, -12.5, -99), (3, None, 8)], key=str)
+    rejects = spark.read.parquet(at("out/rejects")).collect()
+    assert sorted(r["reason"] for r in rejects) == ["blank"] * 2 + ["not_numeric"] * 4 + ["too_short"]
+    split = archive.convert_text_table(spark, at("data.txt"), at("table.lbl"), at("split"), by_white_space=True)
+    assert sorted(map(tuple, split.collect())) == good
+
+
+def test_label_agreement_laws(spark, small):
+    rows = models.regime_label_agreement(spark, small).collect()
+    regimes = {r["regime"]: r["count"] for r in common.labelled_clean(spark, small).groupBy("regime").count().collect()}
+    for model in ("kmeans", "mixture"):
+        part = [r for r in rows if r["model"] == model]
+        for regime, n in regimes.items():
+            assert sum(r["records"] for r in part if r["regime"] == regime) == n
+        for cluster in {r["cluster"] for r in part}:
+            assert math.isclose(sum(r["share"] for r in part if r["cluster"] == cluster), 1.0)
+        assert max(regimes.values()) / sum(regimes.values()) <= part[0]["purity"] <= 1
+
+
 def test_label_layout_check(spark, small):
     rows = {r["product_id"]: r for r in archive.label_layout_check(spark, small).collect()}
     assert set(rows) == {"event_wind_summary", "high_wind_summary"}
