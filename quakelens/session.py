@@ -123,6 +123,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved_table(df: DataFrame) -> DataFrame:
+    """Write a DataFrame to the shared folder and read it back.
+
+    Like ``cut_lineage``, but Spark then plans with the table's true size.
+    """
+    path = job_folder(df.sparkSession, "saved", fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def persisted(df: DataFrame) -> Iterator[DataFrame]:
     """``df`` persisted (memory, spilling to disk) for several passes, released afterwards.

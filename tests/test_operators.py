@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quakelens.operators.classify import fit_lda, fit_qda, majority_vote, split_side
-from quakelens.operators.joins import asof_join, knn_join
+from quakelens.operators.joins import _Grid, asof_join, knn_join, sliced_pairs
 from quakelens.operators.ordering import positions
 from quakelens.plans.synthetic import synthesize
 
@@ -95,6 +95,32 @@ def test_knn_join_is_exact_when_a_third_of_rows_are_copies_or_crowded(spark):
     assert got == _brute_knn_filtered(t, t, k, lambda a, b: fold[a] != fold[b])
 
 
+def test_knn_join_without_eligible_or_usable_rows(spark):
+    one = spark.createDataFrame([(1, 0.0, 0.0)], "id long, x double, y double")
+    t = one.withColumnRenamed("id", "tid")
+    assert knn_join(one, t, ["x", "y"], 2, query_id="id", train_id="tid", exclude_self=True).count() == 0
+    assert knn_join(one, t.where("false"), ["x", "y"], 2, query_id="id", train_id="tid").count() == 0
+    assert knn_join(one.where("false"), t, ["x", "y"], 2, query_id="id", train_id="tid").count() == 0
+    odd = spark.createDataFrame([(2, None, 0.0), (3, float("nan"), 0.0), (4, 1.0, 0.0)], one.schema)
+    rows = knn_join(odd, t, ["x", "y"], 2, query_id="id", train_id="tid").collect()
+    assert [(r["id"], r["rank"], r["tid"], r["distance"]) for r in rows] == [(4, 1, 1, 1.0)]
+
+
+def test_queries_of_a_crowded_cell_are_split(spark):
+    # Made-up points: ever more distinct queries in one cell of the grid.
+    grid = _Grid(["x", "y"], [0.0, 0.0], [10.0, 10.0], 1.0)
+    t = spark.range(200).selectExpr("id AS _tid", "id % 10 + 0.5 AS t_x", "id / 20 AS t_y")
+    fullest = []
+    for n in (2_000, 4_000, 8_000):
+        q = spark.range(n).selectExpr("id AS _vid", f"5 + id / {2 * n} AS q_x", "5.5D AS q_y")
+        pairs = sliced_pairs(q, t, grid, slice_queries=100)
+        assert pairs.select("_vid").distinct().count() == n
+        assert pairs.count() == pairs.select("_vid", "_tid").distinct().count()
+        per_slice = pairs.groupBy("_cell", "_slice").agg(F.count_distinct("_vid").alias("n"))
+        fullest.append(per_slice.agg(F.max("n")).first()[0])
+    assert max(fullest) < 200
+
+
 def test_votes_break_ties_by_smaller_class(spark):
     nb = spark.createDataFrame([(1, 1, 2), (1, 2, 1), (2, 1, 3), (2, 2, 3), (2, 3, 0)],
                                "query_id long, rank int, neighbour_regime int")
