@@ -5,13 +5,14 @@ is a token, told apart by its path from the root.  Tokens that occur equally oft
 page share an occurrence vector and form an equivalence class; a class found on most pages
 belongs to the template, and classes nest by their paths.  What the template's elements
 enclose are its slots.  The slot with the page's own text is the main one: an ``article`` or
-``main`` element of the template if there is one, else the deepest element that holds most of
-the text outside menus, adverts and the like.  Its text is returned whole, without those parts.
+``main`` element of the template if there is one, else the deepest element that encloses all
+of a page's main blocks.  Its text is returned whole, without menus, adverts and the like.
 """
 
 from __future__ import annotations
 
 import html
+import os.path
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -26,14 +27,14 @@ from quakelens.session import read_table
 BLOCK_PAGES = 200
 #: Share of a block's pages that a template element is found on.
 TEMPLATE_SHARE = 0.5
-#: Share of the text that the main slot holds where no element names it.
-MAIN_SHARE = 0.7
 
 MAIN_ELEMENTS = ("article", "main")
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_ELEMENTS = frozenset("script style textarea title noscript iframe xmp noembed".split())
 INLINE_ELEMENTS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp "
                             "small span strike strong sub sup time tt u var wbr".split())
+#: Elements that are, or are parts of, a block of text.
+TEXT_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table caption thead tbody tfoot tr td th".split())
 #: Elements that end an open paragraph.
 BLOCK_ELEMENTS = frozenset("address article aside blockquote center details div dl fieldset figcaption figure footer form h1 h2 "
                            "h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
@@ -125,31 +126,49 @@ def template_elements(pages: Sequence[Counter], share: float = TEMPLATE_SHARE) -
     return template
 
 
-def main_slots(template: set[tuple[str, ...]], pages: Sequence[list[Piece]]) -> list[tuple[str, ...]]:
-    """The template's elements that enclose the main text, outermost first."""
-    named = sorted((p for p in template if p[-1].split(".")[0] in MAIN_ELEMENTS), key=len)
-    weights: Counter = Counter()
-    for page in pages:
-        for piece in page:
-            if not piece.other and (size := len(piece.text.strip())):
-                for depth in range(len(piece.path) + 1):
-                    weights[piece.path[:depth]] += size
-    named = [p for p in named if weights[p]]
-    if named:
-        return [p for k, p in enumerate(named) if not any(p[: len(q)] == q for q in named[:k])]
-    enough = [p for p in template | {()} if weights[p] >= MAIN_SHARE * weights[()]]
-    return [max(enough, key=lambda p: (len(p), p))] if enough else [()]
+def named_slots(template: set[tuple[str, ...]], pages: Sequence[list[Piece]]) -> list[tuple[str, ...]]:
+    """The template's ``article`` and ``main`` elements with text, without those inside others."""
+    filled = {piece.path[:depth] for page in pages for piece in page if not piece.other and piece.text.strip()
+              for depth in range(len(piece.path) + 1)}
+    named = sorted((p for p in template if p[-1].split(".")[0] in MAIN_ELEMENTS and p in filled), key=len)
+    return [p for k, p in enumerate(named) if not any(p[: len(q)] == q for q in named[:k])]
+
+
+def template_texts(pages: Sequence[list[Piece]], share: float = TEMPLATE_SHARE) -> set[tuple[tuple[str, ...], str]]:
+    """Path and text of what stands at the same place on enough pages, and on more than one."""
+    counts = Counter(x for page in pages for x in {(p.path, p.text.strip()) for p in page if not p.other})
+    return {x for x, n in counts.items() if n > 1 and n >= share * len(pages)}
+
+
+def enclosing_slot(page: list[Piece], repeated: set[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
+    """The deepest element around all main blocks of a page, never one that is a block of text itself.
+
+    Main blocks are paragraphs, headings, lists, quotes and tables, and any other text that
+    the template doesn't repeat.  Links count as other text, since menus may be lists.
+    """
+    texts = [p for p in page if not p.other and p.text.strip()]
+    main = []
+    for piece in texts:
+        names = {element.split(".")[0] for element in piece.path}
+        if (names & TEXT_ELEMENTS and "a" not in names) or (piece.path, piece.text.strip()) not in repeated:
+            main.append(piece.path)
+    slot = os.path.commonprefix(main or [p.path for p in texts])
+    while slot and slot[-1].split(".")[0] in TEXT_ELEMENTS | INLINE_ELEMENTS:
+        slot = slot[:-1]
+    return tuple(slot)
 
 
 def extract(pages: Sequence[str | None]) -> list[str]:
     """The main text of each page of one host; white space becomes single spaces."""
     parsed = [pieces(p or "") for p in pages]
-    slots = main_slots(template_elements([e for _, e in parsed]), [p for p, _ in parsed])
+    slots = named_slots(template_elements([e for _, e in parsed]), [p for p, _ in parsed])
+    repeated = template_texts([p for p, _ in parsed])
     texts = []
     for found, elements in parsed:
-        own = [s for s in slots if not s or s in elements]
-        if not own:  # a page that isn't made by the template
-            own = main_slots(template_elements([elements]), [found])
+        own = [s for s in slots if s in elements]
+        if slots and not own:  # a page that isn't made by the template
+            own = named_slots(template_elements([elements]), [found])
+        own = own or [enclosing_slot(found, repeated)]
         text = "".join(p.text for p in found if not p.other and any(p.path[: len(s)] == s for s in own))
         texts.append(" ".join(text.split()))
     return texts

@@ -29,6 +29,19 @@ def test_main_text_with_and_without_a_named_element(spark):
     assert page_text.main_texts(df.limit(0)).collect() == []
 
 
+def test_everything_beside_long_paragraphs_is_kept():
+    page = ("""<body><div class=logo>Site</div><div class=top><ul><li><a href="/">Start</a></ul></div><div class=text><h1>Title {n}</h1>
+<div><p>{long}</p></div><ul><li>one<li>two</ul><blockquote>Quote</blockquote><table><tr><td>cell</table><h2>End</h2></div>
+<div class=sidebar>Aside</div></body>""")
+    long = [f"{n} long paragraph " * 50 for n in range(5)]
+    wanted = [" ".join(f"Title {n} {x} one two Quote cell End".split()) for n, x in enumerate(long)]
+    pages = [page.format(n=n, long=x) for n, x in enumerate(long)]
+    assert page_text.extract(pages) == wanted
+    named = ["<body><article>Text</article></body>"] * 9
+    assert page_text.extract([*named, pages[0]])[-1] == f"Site Start {wanted[0]}"
+    assert page_text.extract([f"<div><h1>T</h1><p>{long[0]}</p><ul><li>x</ul></div>"]) == [f"T {long[0].strip()} x"]
+
+
 def test_vector_links_equal_brute_force(spark):
     random = np.random.default_rng(1)
     base = random.normal(size=(60, 16))
