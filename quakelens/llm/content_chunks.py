@@ -4,7 +4,8 @@ A gear hash rolls over the bytes of each text, and a chunk ends where the hash i
 smallest within a distance on both sides.  Boundaries thus depend on the nearby bytes
 alone: text inserted before a passage shifts its chunks but does not change them.  Chunks
 are compared by digest.  All but the first occurrence count as repeated, and a run of
-neighbouring repeated chunks is reported once it is long enough not to be chance.
+neighbouring repeated chunks is reported once it is long enough not to be chance.  Texts
+shorter than that are also compared as a whole, so that their exact copies are found.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from quakelens.session import read_table
 DISTANCE = 20  # a boundary's hash is the smallest among so many on either side
 LONGEST = 4096  # bytes; longer chunks (texts that repeat one character) are cut there
 SHORTEST_RUN = 80  # bytes of neighbouring repeated chunks that are reported
+WHOLE_TEXT = 1  # seed of the digests of whole texts; chunks have seed 0
 
 _GEAR = np.random.default_rng(3).integers(0, 2**32, 256, dtype=np.uint32)
 
@@ -58,8 +60,12 @@ def chunk_starts(data: np.ndarray) -> np.ndarray:
     return edges[:-1]
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """``high, low, doc_id, start, length`` of every chunk; the first two are its 128-bit digest."""
+def chunks(docs: DataFrame, shortest: int = SHORTEST_RUN) -> DataFrame:
+    """``high, low, doc_id, start, length`` of every chunk; the first two are its 128-bit digest.
+
+    A text of under ``shortest`` bytes has one more row for the whole of it, with start -1 and
+    a digest that no chunk has.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,6 +79,11 @@ def chunks(docs: DataFrame) -> DataFrame:
                     ids.append(np.full(len(begins), -1 if doc_id is None else doc_id, dtype=np.int64))
                     starts.append(begins)
                     lengths.append(np.diff(edges))
+                    if 0 < len(data) < shortest:
+                        digests.append(xxhash.xxh3_128_digest(data, seed=WHOLE_TEXT))
+                        ids.append(ids[-1][:1])
+                        starts.append(np.array([-1]))
+                        lengths.append(np.array([len(data)]))
                 halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(np.concatenate(ids)),
@@ -88,10 +99,11 @@ def repeated_passages(docs: DataFrame, shortest: int = SHORTEST_RUN) -> DataFram
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, spans, copied_from``: the bytes of the UTF-8
     text, those in repeated runs of at least ``shortest`` bytes, the runs' starts and ends, and
-    the documents that had their chunks first.  Null texts count as empty, and rows without an
+    the documents that had their chunks first.  A shorter text is one run if an earlier
+    document has the same whole text, and copied from the first that has.  Null texts count as empty, and rows without an
     id as one document -1.
     """
-    found = chunks(docs)
+    found = chunks(docs, shortest)
     first = (found.groupBy("high", "low")
              .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     again = (found.join(first, ["high", "low"])
@@ -105,13 +117,14 @@ def repeated_passages(docs: DataFrame, shortest: int = SHORTEST_RUN) -> DataFram
             spans, sources = [], []
             for items in batch.column(1).to_pylist():
                 runs: list[list] = []
-                for c in items:
+                whole = [c for c in items if c["start"] < 0]
+                for c in items[len(whole):]:
                     if runs and runs[-1][1] == c["start"]:
                         runs[-1][1] = c["end"]
                         runs[-1][2].add(c["of"])
                     else:
                         runs.append([c["start"], c["end"], {c["of"]}])
-                runs = [r for r in runs if r[1] - r[0] >= shortest]
+                runs = [[0, c["end"] - c["start"], {c["of"]}] for c in whole] + [r for r in runs if r[1] - r[0] >= shortest]
                 spans.append([{"start": a, "end": b} for a, b, _ in runs])
                 sources.append(sorted(set().union(*(r[2] for r in runs))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, spans_type), pa.array(sources, pa.list_(pa.int64()))],

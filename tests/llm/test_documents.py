@@ -150,6 +150,14 @@ def test_content_chunks_find_passages_and_spare_the_rest(docs, texts):
         assert row["n_removed"] == sum(s["end"] - s["start"] for s in row["spans"]) and row["n_spans"] == len(row["spans"])
 
 
+def test_short_texts_repeat_only_as_a_whole(spark):
+    short = _prose(9, 12)[:70]
+    texts = {1: f"{short} {_prose(40, 13)}", 2: short, 3: short, 4: short[:40], 5: "one", 6: "one", 7: "one two", 8: "", 9: ""}
+    got = _rows(content_chunks.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert {i: (r["n_removed"], r["copied_from"]) for i, r in got.items() if r["n_spans"]} == {
+        3: (len(short.encode()), [2]), 6: (3, [5])}
+
+
 def test_chunks_resist_insertions():
     def cut(text: bytes) -> set[bytes]:
         edges = [*content_chunks.chunk_starts(np.frombuffer(text, np.uint8)).tolist(), len(text)]
