@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quakelens.llm import near_duplicates, packing, quality_net, repeated_strings, soft_mixing
 from quakelens.session import job_folder, read_table
 
-#: Shares of the tokens after mixing; documents are left out to reach them, never repeated.
+#: Shares of the tokens after mixing, the toxic one at most; documents are left out to reach them, never repeated.
 MIX = {"clean": 0.98, "toxic": 0.02}
 
 
@@ -43,10 +43,11 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out toxic documents until they hold their target share of the tokens."""
+    """Leave out toxic documents until they hold no more than their share of the tokens."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "clean")
     labelled = read_table(spark, tables_dir, "labels").select("doc_id", domain.alias("domain"))
-    return _less(docs, soft_mixing.mixing_rates(docs, labelled, MIX, most=1.0).where("copies = 0"))
+    rates = soft_mixing.mixing_rates(docs, labelled, MIX, most=1.0, at_most=["toxic"])
+    return _less(docs, rates.where("copies = 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ rate follows from the totals of the earlier steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -128,11 +128,12 @@ def domain_totals(rows: DataFrame, steps: Sequence[np.ndarray], domains: int, mo
     return totals[0], totals[1:]
 
 
-def fit_rates(rows: DataFrame, shares: Sequence[float], most: float) -> list[np.ndarray]:
+def fit_rates(rows: DataFrame, shares: Sequence[float], most: float, limits: Sequence[float] | None = None) -> list[np.ndarray]:
     """The gradient steps that bring the domains' expected tokens to their shares.
 
     The overall total stays as it is, or becomes the largest at which no domain needs more
-    than ``most`` times what it has.  Each gradient is scaled by the inverse of how the
+    than ``most`` times what it has.  A domain whose share is below its entry in ``limits``
+    keeps that share, and the others divide the rest.  Each gradient is scaled by the inverse of how the
     totals answer to it, so that a handful of passes suffices.  The fit ends when all totals
     are close enough, or when a step no longer brings them closer (rates at their limits).
     """
@@ -141,6 +142,9 @@ def fit_rates(rows: DataFrame, shares: Sequence[float], most: float) -> list[np.
     if not overall:
         return []
     wanted = np.asarray(shares, dtype=float) / sum(shares)
+    if limits is not None and (low := totals < np.asarray(limits) * overall).any():
+        wanted[~low] *= totals[~low].sum() / overall / (wanted[~low].sum() or 1)
+        wanted[low] = totals[low] / overall
     target = wanted * min([overall, *(most * p / w for p, w in zip(totals, wanted) if w > 0 and p > 0)])
     steps: list[np.ndarray] = []
     gap = np.linalg.norm(totals - target)
@@ -155,18 +159,22 @@ def fit_rates(rows: DataFrame, shares: Sequence[float], most: float) -> list[np.
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: Mapping[str, float], most: float = 4.0,
-                 training: int = TRAINING_DOCUMENTS) -> DataFrame:
+                 training: int = TRAINING_DOCUMENTS, at_most: Collection[str] = ()) -> DataFrame:
     """``doc_id, n_tokens, posteriors, rate, copies`` for every document.
 
     ``labelled`` has ``doc_id, domain``; labels outside ``shares`` are not used.  ``copies``
     rounds the rate up or down by the hash of the id, so that it is right on average and the
     same in every run.  Texts without words have no tokens and follow their domain's rate.
+    For domains in ``at_most`` the share is an upper limit: one that holds less stays as it is,
+    and so does one that no labelled text belongs to.
     """
     domains = sorted(shares)
     rows = labelled_texts(docs, labelled.where(F.col("domain").isin(domains)), "domain", training)
     classifier = fit_domains([r[1] for r in rows], [r[2] for r in rows], domains)
     known = cut_lineage(token_posteriors(docs, classifier))
-    steps = fit_rates(known, [shares[d] for d in domains], most)
+    labels = {r[2] for r in rows}
+    limits = [(shares[d] / sum(shares.values()) if d in labels else 1.0) if d in at_most else 0.0 for d in domains]
+    steps = fit_rates(known, [shares[d] for d in domains], most, limits)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

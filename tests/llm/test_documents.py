@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quakelens.llm import (
     content_chunks,
     license_templates,
@@ -265,6 +266,22 @@ def test_mixing_reaches_its_targets(spark):
         assert totals["zap"] / sum(totals) == pytest.approx(shares["zap"], abs=0.01 if most > 1 else 0.03)
 
 
+@pytest.mark.parametrize("toxic", [0, 2, 100])
+def test_mixing_stage_leaves_out_only_excess_toxic_text(spark, tmp_path, toxic):
+    rows = [(i, _prose(50, i) + " zap zap zap" * 5 * (i < toxic)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(i, int(i < toxic)) for i in range(400)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r["doc_id"] for r in corpus_pipeline.mix_domains(spark, docs, str(tmp_path)).collect()}
+    assert kept >= set(range(toxic, 400))
+    assert len(kept) == 400 if toxic < 8 else len(kept) < 330
+
+
+def test_mixing_stage_keeps_all_without_labels(spark, tmp_path):
+    docs = spark.createDataFrame([(i, _prose(20, i)) for i in range(50)], "doc_id long, text string")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.mix_domains(spark, docs, str(tmp_path)).count() == 50
+
+
 def test_empty_tables_give_empty_results(nothing, spark):
     labels = spark.createDataFrame([], "doc_id long, domain string")
     for result in (near_duplicates.near_duplicate_groups(nothing), repeated_strings.describe_repeats(nothing),
