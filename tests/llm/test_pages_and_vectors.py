@@ -63,6 +63,19 @@ def test_vector_links_equal_brute_force(spark):
     assert similar_vectors.linked_vectors(members).collect() == []
 
 
+def test_isolated_pairs_are_found_among_many_vectors(spark):
+    """Windows of one neighbour stand for a table that is many times as large."""
+    random = np.random.default_rng(3)
+    one, other = random.normal(size=(2, 10_000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other *= np.sqrt(1 - 0.951**2) / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = [(i, x.tolist()) for i, x in enumerate(np.concatenate([one, 0.951 * one + other]))]
+    sketched = similar_vectors.sketches(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).cache()
+    found = similar_vectors.candidates(sketched, neighbours=1).where("a - b = 10000").count()
+    assert found >= 0.99 * 10_000
+
+
 def test_large_components_are_counted_in_blocks(spark):
     random = np.random.default_rng(2)
     units = random.normal(size=(90, 8)) * 0.2 + 1
