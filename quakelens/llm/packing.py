@@ -18,7 +18,7 @@ import base64
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -42,6 +42,10 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = f"{PIECES}, sequence_id long, offset long"
 
 
+def _full_vocabulary(vocabulary: str) -> str:
+    return vocabulary.removesuffix(".tiktoken") + ".json"
+
+
 @lru_cache(maxsize=2)
 def _encoding(vocabulary: str):
     """The vocabulary's encoder; a ``.json`` file beside the ranks names its special tokens."""
@@ -50,7 +54,7 @@ def _encoding(vocabulary: str):
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     special = {}
-    full = vocabulary.removesuffix(".tiktoken") + ".json"
+    full = _full_vocabulary(vocabulary)
     if os.path.exists(full):
         with open(full, encoding="utf-8") as f:
             special = {t["content"]: t["id"] for t in json.load(f).get("added_tokens", [])}
@@ -58,6 +62,30 @@ def _encoding(vocabulary: str):
                              special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _patient_encoding(vocabulary: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(_full_vocabulary(vocabulary))
+
+
+def text_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids; special tokens inside the text count as such.
+
+    The fast encoder refuses runs of about a million blanks; such texts go to a slower one,
+    which needs the ``.json`` file.
+    """
+    encoding = _encoding(vocabulary)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.asarray(_patient_encoding(vocabulary).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    return encode
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -70,13 +98,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, tokens: int = SEQUENCE_TOKENS
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(vocabulary)
+        text_ids = text_encoder(vocabulary)
         for batch in batches:
             out: tuple[list, ...] = ([], [], [], [], [])
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
-                ids.append(closing_id)
-                ids = np.asarray(ids, dtype="<u4")
+                ids = np.append(text_ids(text.as_py() or ""), closing_id).astype("<u4")
                 start, end = 0, len(ids) % tokens or tokens
                 for piece in range(-(-len(ids) // tokens)):
                     row = (doc_id, piece, start, end - start, zlib.crc32(ids[start:end]))
