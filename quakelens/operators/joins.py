@@ -1,4 +1,4 @@
-"""Joins: exact nearest neighbours, nearest-in-time readings, record linking.
+"""Joins: exact nearest neighbours and record linking.
 
 Exact k nearest neighbours
 --------------------------
@@ -230,103 +230,6 @@ def _knn_rows(answered: DataFrame, k: int, query_id: str, train_id: str, payload
                        F.col("_n.distance").alias("distance"))
 
 
-# ---------------------------------------------------------------- nearest in time
-
-def asof_join(left: DataFrame, right: DataFrame, left_time: str, right_time: str, right_id: str,
-              carry: Sequence[str], direction: str = "backward", partitions: int | None = None) -> DataFrame:
-    """Give each left row the right row nearest in time.
-
-    ``backward`` takes the latest right row at or before the left time;
-    ``nearest`` the smallest absolute gap, the earlier row on a tie.  Among
-    right rows at the same time the smaller ``right_id`` wins.  Returns the left
-    columns plus ``right_id``, ``right_time`` and ``carry`` (all null with no
-    match).
-
-    Both sides are unioned and range-partitioned on time (the id breaks up
-    runs of equal times), so a dense period is split across tasks.  Each
-    partition scans its rows in time order; the last right row of every
-    partition goes into a small table that hands it to the partitions after
-    it, across empty ones too.
-    """
-    spark = left.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    payload = F.struct(F.col(right_id).alias("id"), F.col(right_time).alias("t"),
-                       *[F.col(c).alias(c) for c in carry])
-    lcols = left.columns
-    l_part = left.select(F.col(left_time).cast("double").alias("_t"), F.lit(1).alias("_side"),
-                         F.lit(None).cast("long").alias("_nid"),
-                         F.struct(*[F.col(c) for c in lcols]).alias("_left"),
-                         F.lit(None).cast(payload_type(right, right_id, right_time, carry)).alias("_right"))
-    r_part = right.select(F.col(right_time).cast("double").alias("_t"), F.lit(0).alias("_side"),
-                          (-F.col(right_id)).cast("long").alias("_nid"),
-                          F.lit(None).cast(left.select(F.struct(*[F.col(c) for c in lcols])).schema[0].dataType).alias("_left"),
-                          payload.alias("_right"))
-    # Right rows sort before left rows at equal time (a reading at the same instant
-    # counts as "at or before"); among equal times the smaller id sorts last.
-    both = l_part.unionByName(r_part).repartitionByRange(n, "_t", "_side", "_nid")
-    both = cut_lineage(both.withColumn("_pid", F.spark_partition_id()))
-
-    order = ["_t", "_side", "_nid"]
-    before = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = both.withColumn("_prev", F.last("_right", ignorenulls=True).over(before))
-    # The last right row of each partition, handed forward across partitions.
-    tails = both.where(F.col("_right").isNotNull()).groupBy("_pid").agg(
-        F.max_by("_right", F.struct(*[F.col(c) for c in order])).alias("_tail")).collect()
-    tail = {r["_pid"]: r["_tail"] for r in tails}
-    carried, last = [], None
-    for pid in range(n):
-        carried.append((pid, last))
-        if pid in tail:
-            last = tail[pid]
-    rtype = both.schema["_right"].dataType
-    carry_df = spark.createDataFrame(carried, StructType([StructField("_pid", IntegerType()), StructField("_carry", rtype)]))
-    scanned = scanned.join(F.broadcast(carry_df), "_pid", "left")
-    scanned = scanned.withColumn("_back", F.coalesce("_prev", "_carry"))
-
-    if direction == "nearest":
-        # Forward order: earlier time first, then the smaller id among equal times.
-        forward_order = [F.col("_t"), F.col("_side"), F.col("_nid").desc_nulls_last()]
-        after = Window.partitionBy("_pid").orderBy(*forward_order).rowsBetween(Window.currentRow,
-                                                                                Window.unboundedFollowing)
-        # The forward match is the first right row after the left row; a right
-        # row at the very same time is already the backward match with gap 0.
-        heads = both.where(F.col("_right").isNotNull()).groupBy("_pid").agg(
-            F.min_by("_right", F.struct(F.col("_t"), F.col("_right.id"))).alias("_head")).collect()
-        head = {r["_pid"]: r["_head"] for r in heads}
-        handed, nxt = [], None
-        for pid in reversed(range(n)):
-            handed.append((pid, nxt))
-            if pid in head:
-                nxt = head[pid]
-        next_df = spark.createDataFrame(handed, StructType([StructField("_pid", IntegerType()), StructField("_carry_next", rtype)]))
-        fwd = F.first(F.when(F.col("_side") == 0, F.col("_right")), ignorenulls=True).over(after)
-        scanned = scanned.withColumn("_next", fwd).join(F.broadcast(next_df), "_pid", "left")
-        scanned = scanned.withColumn("_fwd", F.coalesce("_next", "_carry_next"))
-        back_gap = F.col("_t") - F.col("_back.t")
-        fwd_gap = F.col("_fwd.t") - F.col("_t")
-        pick = (F.when(F.col("_back").isNull(), F.col("_fwd"))
-                .when(F.col("_fwd").isNull(), F.col("_back"))
-                .when(fwd_gap < back_gap, F.col("_fwd"))
-                .otherwise(F.col("_back")))
-        scanned = scanned.withColumn("_match", pick)
-    elif direction == "backward":
-        scanned = scanned.withColumn("_match", F.col("_back"))
-    else:
-        raise ValueError("direction must be 'backward' or 'nearest'")
-
-    left_rows = scanned.where(F.col("_side") == 1)
-    return left_rows.select(
-        *[F.col(f"_left.{c}").alias(c) for c in lcols],
-        F.col("_match.id").alias(right_id), F.col("_match.t").alias(right_time),
-        *[F.col(f"_match.{c}").alias(c) for c in carry],
-    )
-
-
-def payload_type(right: DataFrame, right_id: str, right_time: str, carry: Sequence[str]):
-    return right.select(F.struct(F.col(right_id).alias("id"), F.col(right_time).alias("t"),
-                                 *[F.col(c).alias(c) for c in carry])).schema[0].dataType
-
-
 # ---------------------------------------------------------------- record linking
 
 def attach_keys(summary_keys: DataFrame, products: DataFrame, key: str, product: str) -> DataFrame:

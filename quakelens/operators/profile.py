@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakelens.functions.columns import sql_finite, sql_present
-from quakelens.operators.ordering import positions
+from quakelens.session import cut_lineage, saved_table
 
 
 def q(name: str) -> str:
@@ -47,14 +47,12 @@ def _finite_values(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> Dat
                            for i, c in enumerate(cols)])
 
 
-def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), quartiles: bool = False,
-             key: str | None = None) -> DataFrame:
+def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), quartiles: bool = False) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of each column.
 
     Null, NaN and infinite values are ignored.  With ``quartiles`` the exact
-    25/50/75 % points are added (``exact_quantiles``, which needs a unique
-    ``key`` to break ties), linearly interpolated between order statistics and
-    placed between min and max.  Returns one row per (group, column) with
+    25/50/75 % points are added (``exact_quantiles``), linearly interpolated
+    between order statistics and placed between min and max.  Returns one row per (group, column) with
     numeric statistics.
     """
     by = list(by)
@@ -68,51 +66,84 @@ def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), quartil
     stats = _long(_agg(_finite_values(df, cols, by), by, exprs), by, structs)
     if not quartiles:
         return stats
-    if key is None:
-        raise ValueError("exact quartiles need a unique key to break ties")
-    points = exact_quantiles(df, cols, key, (0.25, 0.5, 0.75), by)
+    points = exact_quantiles(df, cols, (0.25, 0.5, 0.75), by)
     # Both sides hold one row per (group, column).
     out = stats.join(points, [*by, "column"], "left")
     return out.select(*by, "column", "count", "mean", "stddev", "min", F.col("q0").alias("q25"),
                       F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max")
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], key: str, probs: Sequence[float] = (0.25, 0.5, 0.75),
-                    by: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75),
+                    by: Sequence[str] = (), accuracy: int = 10_000) -> DataFrame:
     """Exact ``probs`` points of each column per group, linearly interpolated.
 
     The p point of the n sorted values v0..v(n-1) is v(lo) + f (v(hi) - v(lo))
-    where (n - 1) p = lo + f.  Spark's ``percentile`` keeps a count for every
-    distinct value and merges a whole column in one task.  Here the values are
-    unpivoted to (column, value) rows, numbered in value order over range
-    partitions (``positions``), and only the rows at the two ranks around each
-    p point are kept.  ``key`` (unique per row) breaks ties, so a column with
-    few distinct values still spreads over many tasks.
-
-    Returns ``by``, ``column`` and ``q0, q1, ...`` (one per p); a column with no
-    finite value in a group has no row.
+    where (n - 1) p = lo + f.  A sketch first brackets every p point between
+    two values a few ``n / accuracy`` ranks apart.  Only distinct values inside
+    a bracket are then counted one by one and ordered; all others are counted
+    together, as lying between two brackets, which leaves the ranks as they are.
+    A point that is found outside its bracket has the brackets widened.
+
+    ``df`` is read twice, so save it first if it is costly.  Returns ``by``,
+    ``column`` and ``q0, q1, ...`` (one per p); a column with no finite value in
+    a group has no row.
     """
     by = list(by)
-    vals = _finite_values(df, cols, [*by, key])
-    pairs = ", ".join(f"named_struct('column', {_lit(c)}, 'value', v{i})" for i, c in enumerate(cols))
-    values = vals.select(*by, key, F.expr(f"inline(array({pairs}))")).where(F.col("value").isNotNull())
-    ranked = positions(values, [F.col("value"), F.col(key)], group=[*by, "column"], name="_pos", total="_n")
-    at = [(F.col("_n") - 1).cast("double") * F.lit(float(p)) for p in probs]
-    lo = [F.floor(a).cast("long") for a in at]
-    hi = [F.ceil(a).cast("long") for a in at]
-    wanted = None
-    for j in range(len(probs)):
-        hit = (F.col("_pos") == lo[j]) | (F.col("_pos") == hi[j])
-        wanted = hit if wanted is None else wanted | hit
-    # At most two rows per p point and column survive the filter.
-    hits = ranked.where(wanted)
-    aggs = []
-    for j in range(len(probs)):
-        low = F.max(F.when(F.col("_pos") == lo[j], F.col("value")))
-        high = F.max(F.when(F.col("_pos") == hi[j], F.col("value")))
-        frac = F.max(at[j] - F.floor(at[j]))
-        aggs.append((low + frac * (high - low)).alias(f"q{j}"))
-    return hits.groupBy(*by, "column").agg(*aggs)
+    vals = _finite_values(df, cols, by)
+    margin = 2.0 / accuracy
+    while True:
+        hits = cut_lineage(_around_quantiles(vals, cols, probs, by, margin, accuracy))
+        if hits.where("outside").isEmpty():
+            break
+        margin *= 4
+    at = [f"(total - 1) * {float(p)!r}D" for p in probs]
+    points = []
+    for j, a in enumerate(at):
+        low, high = (f"max(CASE WHEN {rank}({a}) >= before AND {rank}({a}) < upto THEN value END)" for rank in ("floor", "ceil"))
+        points.append(f"{low} + max({a} - floor({a})) * ({high} - {low}) AS q{j}")
+    return _agg(hits, [*by, "column"], points)
+
+
+def _place(value: str, outside: bool) -> str:
+    return f"named_struct('value', {value}, 'outside', {str(outside).lower()})"
+
+
+def _around_quantiles(vals: DataFrame, cols: Sequence[str], probs: Sequence[float], by: list[str], margin: float,
+                      accuracy: int) -> DataFrame:
+    """``column, value, outside, before, upto, total``: the values at the ranks around each p point.
+
+    ``before`` and ``upto`` are the ranks that the value spans; ``outside`` marks
+    values that stand for all between two brackets.
+    """
+    edges = ", ".join(f"{min(max(p + side * margin, 0.0), 1.0)!r}D" for p in sorted(probs) for side in (-1, 1))
+    sketch = saved_table(_agg(vals, by, [f"percentile_approx(v{i}, array({edges}), {int(accuracy)}) AS b{i}"
+                                         for i in range(len(cols))]))
+    if by:
+        # One row per group, broadcast by Spark where that is small.
+        named = sketch.select(*[F.col(b).alias(f"_by{i}") for i, b in enumerate(by)], *[f"b{i}" for i in range(len(cols))])
+        same = [F.col(b).eqNullSafe(F.col(f"_by{i}")) for i, b in enumerate(by)]
+        placed = vals.join(named, same)
+    else:
+        found = sketch.first()
+        placed = vals.select("*", *[F.lit(found[f"b{i}"]).cast("array<double>").alias(f"b{i}") for i in range(len(cols))])
+    structs = []
+    for i, c in enumerate(cols):
+        cases = [f"WHEN v{i} < b{i}[0] THEN {_place("double('-Infinity')", True)}"]
+        for k in range(len(probs)):
+            if k:
+                cases.append(f"WHEN v{i} < b{i}[{2 * k}] THEN {_place(f'b{i}[{2 * k - 1}]', True)}")
+            cases.append(f"WHEN v{i} <= b{i}[{2 * k + 1}] THEN {_place(f'v{i}', False)}")
+        cases.append(f"WHEN v{i} IS NOT NULL THEN {_place(f'b{i}[{2 * len(probs) - 1}]', True)}")
+        structs.append(f"named_struct('column', {_lit(c)}, 'place', CASE {' '.join(cases)} END)")
+    spread = placed.select(*by, F.expr(f"inline(array({', '.join(structs)}))")).where("place IS NOT NULL")
+    counted = spread.groupBy(*by, "column", "place.value", "place.outside").agg(
+        F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(*by, "column")
+    upto = F.sum("n").over(whole.orderBy("value", "outside").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counted.withColumn("upto", upto).withColumn("total", F.sum("n").over(whole)).withColumn("before", F.col("upto") - F.col("n"))
+    wanted = " OR ".join(f"({rank}((total - 1) * {float(p)!r}D) >= before AND {rank}((total - 1) * {float(p)!r}D) < upto)"
+                         for p in probs for rank in ("floor", "ceil"))
+    return ranked.where(wanted)
 
 
 def approximate_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quakelens.functions.columns import cluster_meaning
 from quakelens.operators import profile
-from quakelens.operators.clean import clean_records
+from quakelens.operators.clean import all_finite, clean_records
 from quakelens.operators.cluster import (
     SHARED_K,
     RegimeModel,
@@ -91,6 +91,16 @@ def trained_model(spark: SparkSession, tables_dir: str, k: int = SHARED_K) -> st
     return path
 
 
+def score_records(rows: DataFrame, model_path: str) -> DataFrame:
+    """``rows`` with the regime and its meaning under a saved model; both are null where a model value is missing."""
+    complete = all_finite(MODEL_COLUMNS)
+    filled = rows.select(F.struct("*").alias("_row"), complete.alias("_complete"),
+                         *[F.when(complete, F.col(c)).otherwise(0.0).alias(c) for c in MODEL_COLUMNS])
+    scored = PipelineModel.load(model_path).transform(filled)
+    return scored.select("_row.*", F.when(F.col("_complete"), F.col("prediction").cast("int")).alias("prediction"),
+                         F.when(F.col("_complete"), F.col("meaning")).alias("meaning"))
+
+
 def regime_kmeans_training(spark: SparkSession, tables_dir: str, ks: Sequence[int] = (3, 4, 5, 6, 7),
                            out_dir: str | None = None) -> DataFrame:
     """Fit and save one regime model per k; profile every (k, cluster).

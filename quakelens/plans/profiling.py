@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from quakelens.functions.columns import finite_or_null, pearson, to_nanometres
 from quakelens.operators import profile
 from quakelens.operators.clean import validity_flags
-from quakelens.plans.common import clean, records
+from quakelens.plans.common import clean, records, summary
 from quakelens.plans.sqlparts import CLEAN_CTE, RECORDS_CTE, describe_union, finite
 from quakelens.schema import KEY, MEASURED_COLUMNS, MODEL_COLUMNS, SUMMARY_COLUMNS
+from quakelens.session import saved_table
 
 
 def clean_summary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +27,8 @@ def summary_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """summary_describe plus exact, linearly interpolated quartiles."""
-    return profile.describe(records(spark, tables_dir), MEASURED_COLUMNS, quartiles=True, key=KEY)
+    # Read in several passes: de-duplicated and saved once.
+    return profile.describe(saved_table(records(spark, tables_dir)), MEASURED_COLUMNS, quartiles=True)
 
 
 def approximate_quartiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -47,7 +49,7 @@ def missing_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validity_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record flagged against the archive's validity rules."""
     recs = records(spark, tables_dir)
-    bounds = recs.agg(F.min("data_acquisition_sol").alias("lo"), F.max("data_acquisition_sol").alias("hi")).first()
+    bounds = summary(spark, tables_dir).agg(F.min("data_acquisition_sol").alias("lo"), F.max("data_acquisition_sol").alias("hi")).first()
     return validity_flags(recs, bounds["lo"], bounds["hi"])
 
 

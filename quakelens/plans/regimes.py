@@ -7,6 +7,8 @@ has no regime are unlabelled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,11 @@ from quakelens.operators.clean import latest_labels
 from quakelens.operators.cluster import choose_event, nearest_centre
 from quakelens.operators.features import REGIME_GROUPS, REGIME_INDEPENDENT, fit_grouped_features
 from quakelens.operators.ordering import positions
+from quakelens.operators.timeline import number_by_gaps
 from quakelens.plans.common import labelled_clean, labels, records, saved_clean, with_regime
 from quakelens.plans.sqlparts import CLEAN_CTE, LABELLED_CLEAN_CTE, LABELS_CTE, RECORDS_CTE, describe_union
-from quakelens.schema import KEY, MEASURED_COLUMNS, MODEL_COLUMNS
-from quakelens.session import cut_lineage, job_folder
+from quakelens.schema import KEY, MEASURED_COLUMNS, MODEL_COLUMNS, SOL_SECONDS
+from quakelens.session import cut_lineage, job_folder, saved_table
 from quakelens.sources.files import write_partitioned_csv
 
 
@@ -111,10 +114,10 @@ def calm_wind_event_candidates(spark: SparkSession, tables_dir: str, calm: float
                          "mean_x_axis_crossings", (F.col("position") + 1).alias("rank"))
 
 
-def _labelled_centres(spark: SparkSession, tables_dir: str):
+def _labelled_centres(spark: SparkSession, tables_dir: str, extra: Sequence[str] = ()):
     """Fit the grouped features on clean records; centre of each labelled regime."""
     # Read three times (fit, centres, assignment): saved once.
-    rows = saved_clean(spark, tables_dir)
+    rows = saved_clean(spark, tables_dir, extra)
     features = fit_grouped_features(rows, REGIME_GROUPS, REGIME_INDEPENDENT)
     labelled = with_regime(spark, tables_dir, rows)
     feats = labelled.select("regime", *features.feature_columns())
@@ -124,12 +127,12 @@ def _labelled_centres(spark: SparkSession, tables_dir: str):
     return rows, features, [int(r["regime"]) for r in centres], [[float(r[n]) for n in names] for r in centres]
 
 
-def _assign_to_centres(rows: DataFrame, features, ids, centres) -> DataFrame:
-    feats = features.transform(rows, [KEY])
+def _assign_to_centres(rows: DataFrame, features, ids, centres, keep: Sequence[str] = (KEY,)) -> DataFrame:
+    feats = features.transform(rows, keep)
     best = nearest_centre(F.col("features"), centres)
     id_map = F.array(*[F.lit(i) for i in ids])
-    return feats.select(KEY, best.alias("_b")).select(
-        KEY, F.element_at(id_map, F.col("_b.cluster") + 1).cast("int").alias("regime"),
+    return feats.select(*keep, best.alias("_b")).select(
+        *keep, F.element_at(id_map, F.col("_b.cluster") + 1).cast("int").alias("regime"),
         F.col("_b.sqdist").alias("sqdist"))
 
 
@@ -150,6 +153,40 @@ def clustering_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("cost", F.lit(0.0)).alias("cost"))
 
 
+ACQUISITION = [f"data_acquisition_{part}" for part in ("sol", "hour", "minute", "second")]
+
+
+def quake_catalogue(spark: SparkSession, tables_dir: str, max_gap: float = 120.0, calm: float = 1.0) -> DataFrame:
+    """Suspected quakes: calm-air records of the event regime that follow each other within ``max_gap`` seconds.
+
+    Every clean record counts, labelled or not, by its nearest regime centre.
+    One row per quake with its start, length and strongest record (the smaller
+    record number on a tie).
+    """
+    rows, features, ids, centres = _labelled_centres(spark, tables_dir, ACQUISITION)
+    event = event_regime(with_regime(spark, tables_dir, rows))
+    calm_rows = rows.where(F.col("windspeed") <= F.lit(float(calm)))
+    assigned = _assign_to_centres(calm_rows, features, ids, centres, [KEY, "rms_x_axis_x100", *ACQUISITION])
+    sol, hour, minute, second = (F.col(c).cast("bigint") for c in ACQUISITION)
+    start = sol * int(SOL_SECONDS) + hour * 3600 + minute * 60 + second
+    return _quakes(assigned.where(F.col("regime") == F.lit(event)).withColumn("start", start), max_gap)
+
+
+def _quakes(candidates: DataFrame, max_gap: float, partitions: int | None = None) -> DataFrame:
+    """Group candidate records by their ``start`` seconds; records of one second are counted together first."""
+    peak = F.max(F.struct("rms_x_axis_x100", (-F.col(KEY)).alias("record")))
+    seconds = saved_table(candidates.groupBy("start").agg(
+        F.count(F.lit(1)).alias("records"), peak.alias("peak"),
+        F.min(F.struct(KEY, "data_acquisition_sol")).alias("first")))
+    numbered = number_by_gaps(seconds, "start", max_gap, "quake_id", partitions)
+    return numbered.groupBy("quake_id").agg(
+        F.min(F.struct("start", "first")).alias("opening"), F.max("start").alias("end_second"),
+        F.sum("records").alias("records"), F.max("peak").alias("peak")).select(
+        "quake_id", F.col("opening.first.data_acquisition_sol").alias("start_sol"),
+        F.col("opening.start").alias("start_second"), "end_second", "records",
+        F.col("peak.rms_x_axis_x100").alias("peak_rms_x_axis_x100"), (-F.col("peak.record")).alias("peak_record"))
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 
 REGIME_SIZES_SQL = f"""WITH {LABELS_CTE},
@@ -257,3 +294,30 @@ CLUSTERING_COST_SQL = f"""WITH {_CENTRE_CTE}
 SELECT c.regime, count(n.archived_record_number) AS records, coalesce(sum(n.sqdist), 0.0) AS cost
 FROM centres c LEFT JOIN nearest n USING (regime)
 GROUP BY c.regime"""
+
+QUAKES_SQL = f"""WITH {_CENTRE_CTE},
+event AS (
+  SELECT l.regime FROM clean c JOIN latest l USING (archived_record_number) WHERE l.regime IS NOT NULL
+  GROUP BY l.regime
+  ORDER BY avg(rms_x_axis_x100) DESC,
+           CASE WHEN avg(windspeed) <> 0 THEN avg(rms_x_axis_x100) / avg(windspeed) END DESC NULLS LAST, l.regime
+  LIMIT 1
+),
+acquired AS (
+  SELECT DISTINCT archived_record_number, data_acquisition_sol AS sol,
+         88775 * CAST(data_acquisition_sol AS BIGINT) + 3600 * data_acquisition_hour + 60 * data_acquisition_minute
+         + data_acquisition_second AS start
+  FROM event_summary
+),
+candidates AS (
+  SELECT archived_record_number AS id, c.rms_x_axis_x100 AS rms, a.sol, a.start
+  FROM nearest n JOIN event USING (regime) JOIN clean c USING (archived_record_number)
+  JOIN acquired a USING (archived_record_number)
+  WHERE c.windspeed <= 1
+),
+gaps AS (SELECT *, coalesce(start - lag(start) OVER (ORDER BY start, id), 121) > 120 AS opens FROM candidates),
+numbered AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (ORDER BY start, id) AS quake FROM gaps)
+SELECT CAST(quake AS BIGINT) AS quake_id, arg_min(sol, (start, id)) AS start_sol, min(start) AS start_second,
+       max(start) AS end_second, count(*) AS records, max(rms) AS peak_rms_x_axis_x100,
+       arg_min(id, (-rms, id)) AS peak_record
+FROM numbered GROUP BY quake"""

@@ -8,7 +8,7 @@ array: no shuffle beyond the de-duplication of re-delivered rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelens.functions.arrays import (
@@ -24,11 +24,13 @@ from quakelens.functions.arrays import (
 )
 from quakelens.functions.columns import decimal_sols
 from quakelens.operators.clean import distinct_records
-from quakelens.operators.joins import asof_join, attach_keys
+from quakelens.operators.joins import attach_keys
+from quakelens.operators.timeline import asof_join, last_values
 from quakelens.plans.common import summary
-from quakelens.schema import AMPLITUDE_PRODUCTS, CROSSING_PRODUCTS, KEY, SOL_SECONDS
-from quakelens.session import job_folder, read_table
-from quakelens.sources.files import read_waveform_products, write_csv, write_waveform_products
+from quakelens.plans.models import score_records, trained_model
+from quakelens.schema import AMPLITUDE_PRODUCTS, CROSSING_PRODUCTS, KEY, MODEL_COLUMNS, SOL_SECONDS
+from quakelens.session import job_folder, read_table, saved_table
+from quakelens.sources.files import read_csv, read_waveform_products, write_csv, write_waveform_products
 
 WAVE_KEY = [KEY, "product"]
 
@@ -48,21 +50,26 @@ def waveform_statistics(spark: SparkSession, tables_dir: str, out_dir: str | Non
     Also writes every input column plus the statistics as headed CSV to a new
     folder (the write fails if the folder exists).
     """
-    recs = complete_records(spark, tables_dir)
+    target = out_dir or job_folder(spark, "waveform_statistics", fresh=True)
     stats = waveform_columns("samples")
-    full = recs.select("*", F.size("samples").alias("n"), *[c.alias(name) for name, c in stats.items()])
-    write_csv(full, out_dir or job_folder(spark, "waveform_statistics", fresh=True))
-    return full.select(KEY, "product", "seismic_sol", "n", *stats.keys())
+    full = complete_records(spark, tables_dir).select("*", *[c.alias(name) for name, c in stats.items()])
+    write_csv(full, target)
+    columns = [f"{f.name} {'string' if f.name == 'samples' else f.dataType.simpleString()}" for f in full.schema.fields]
+    written = read_csv(spark, target, header=True, schema=", ".join(columns))
+    return written.select(KEY, "product", "seismic_sol", F.size(F.split("samples", " ")).alias("n"), *stats)
+
+
+def _complete_measures(spark: SparkSession, tables_dir: str, *measures: Column) -> DataFrame:
+    """``measures`` of each complete record; the samples are reduced before copies of a record are dropped."""
+    rows = waveforms(spark, tables_dir).where(is_complete("samples"))
+    return distinct_records(rows.select(KEY, "product", F.size("samples").alias("n"), *measures), WAVE_KEY)
 
 
 def waveform_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population mean, variance, skewness and excess kurtosis of each record."""
-    recs = complete_records(spark, tables_dir).select(KEY, "product", "samples", F.size("samples").alias("n"))
-    with_mean = recs.withColumn("mean", row_mean("samples"))
-    m = with_mean.select(KEY, "product", "n", "mean",
-                         central_moment("samples", F.col("mean"), 2).alias("m2"),
-                         central_moment("samples", F.col("mean"), 3).alias("m3"),
-                         central_moment("samples", F.col("mean"), 4).alias("m4"))
+    mean = row_mean("samples")
+    m = _complete_measures(spark, tables_dir, mean.alias("mean"),
+                           *[central_moment("samples", mean, i).alias(f"m{i}") for i in (2, 3, 4)])
     defined = F.col("m2") != 0
     return m.select(KEY, "product", "n", "mean", F.col("m2").alias("variance"),
                     F.when(defined, F.col("m3") / F.pow(F.col("m2"), 1.5)).alias("skew"),
@@ -71,8 +78,7 @@ def waveform_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def waveform_zero_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive-going zero crossings of each complete record."""
-    return complete_records(spark, tables_dir).select(
-        KEY, "product", F.size("samples").alias("n"), zero_crossings("samples").alias("crossings"))
+    return _complete_measures(spark, tables_dir, zero_crossings("samples").alias("crossings"))
 
 
 def summary_from_waveforms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,13 +88,13 @@ def summary_from_waveforms(spark: SparkSession, tables_dir: str) -> DataFrame:
     then pivots the six products into columns.  A product that occurs in two
     different rows makes its record ambiguous, and the record is left out.
     """
-    rows = waveforms(spark, tables_dir).where(is_complete("samples")).distinct()
-    per_row = rows.select(
-        KEY, "product",
+    # Only statistics and a hash that tells the rows of a product apart are shuffled, not the samples.
+    per_row = waveforms(spark, tables_dir).where(is_complete("samples")).select(
+        KEY, "product", F.xxhash64("samples").alias("content"),
         row_median("samples").alias("median"), F.element_at("samples", 1).cast("double").alias("first"),
         row_max("samples").alias("max"), row_min("samples").alias("min"),
         row_rms("samples").alias("rms"), row_mean("samples").alias("mean"),
-    )
+    ).distinct()
 
     def of(product: str, stat: str):
         return F.max(F.when(F.col("product") == product, F.col(stat)))
@@ -138,17 +144,53 @@ def decimal_sol_times(spark: SparkSession, tables_dir: str, sol_seconds: float =
     return weather(spark, tables_dir, sol_seconds).select("reading_id", "decimal_sol")
 
 
+WEATHER_MEASURES = ["windspeed", "pressure", "wind_direction", "air_temperature"]
+
+
+def _readings(spark: SparkSession, tables_dir: str, sol_seconds: float) -> DataFrame:
+    """Weather readings as delivered, with their decimal sol; the joins in time don't mind repeated rows."""
+    time = decimal_sols("sol", "hour", "minute", "second", sol_seconds)
+    return read_table(spark, tables_dir, "weather_readings").select("reading_id", time.alias("decimal_sol"), *WEATHER_MEASURES)
+
+
 def nearest_weather_join(spark: SparkSession, tables_dir: str, direction: str = "backward",
-                         sol_seconds: float = SOL_SECONDS) -> DataFrame:
-    """Each waveform record with the latest weather reading at or before it."""
-    seismic = waveforms(spark, tables_dir).select(KEY, "seismic_sol").distinct()
-    readings = weather(spark, tables_dir, sol_seconds).select(
-        "reading_id", "decimal_sol", "windspeed", "pressure", "wind_direction", "air_temperature")
-    joined = asof_join(seismic, readings, "seismic_sol", "decimal_sol", "reading_id",
-                       ["windspeed", "pressure", "wind_direction", "air_temperature"], direction=direction)
+                         tolerance: float | None = None, sol_seconds: float = SOL_SECONDS) -> DataFrame:
+    """Each waveform record with the latest weather reading at or before it.
+
+    ``direction="nearest"`` takes the closest reading on either side instead.
+    Readings more than ``tolerance`` seconds away do not count.
+    """
+    # Six products share a record's time: saved once, since the join reads the times before the rows.
+    seismic = saved_table(waveforms(spark, tables_dir).select(KEY, "seismic_sol").distinct())
+    joined = asof_join(seismic, _readings(spark, tables_dir, sol_seconds), "seismic_sol", "decimal_sol", "reading_id",
+                       WEATHER_MEASURES, direction=direction, tolerance=tolerance, unit=sol_seconds)
     return joined.select(KEY, "seismic_sol", "reading_id",
                          ((F.col("seismic_sol") - F.col("decimal_sol")) * F.lit(float(sol_seconds))).alias("gap_seconds"),
-                         "windspeed", "pressure", "wind_direction", "air_temperature")
+                         *WEATHER_MEASURES)
+
+
+def with_recent_weather(spark: SparkSession, tables_dir: str, records: DataFrame, time: str, max_age: float,
+                        sol_seconds: float = SOL_SECONDS) -> DataFrame:
+    """``records`` with the last usable value of each weather measure, at most ``max_age`` seconds old."""
+    return last_values(records, _readings(spark, tables_dir, sol_seconds), time, "decimal_sol", "reading_id",
+                       WEATHER_MEASURES, max_age=max_age, unit=sol_seconds)
+
+
+def raw_record_classification(spark: SparkSession, tables_dir: str, max_age: float = 3600.0,
+                              sol_seconds: float = SOL_SECONDS) -> DataFrame:
+    """New raw records scored as a possible quake or normal data.
+
+    The record's waveforms are summarised and joined with recent weather: each
+    measure is the last usable one, at most ``max_age`` seconds old, whichever
+    reading it comes from.  The regime model that training saved then scores the
+    eight values.  A record without one of them is listed, but has no regime.
+    """
+    times = waveforms(spark, tables_dir).groupBy(KEY).agg(F.min("seismic_sol").alias("seismic_sol"))
+    summaries = saved_table(summary_from_waveforms(spark, tables_dir).join(times, KEY).select(
+        KEY, "seismic_sol", *[c for c in MODEL_COLUMNS if c not in WEATHER_MEASURES]))
+    rows = with_recent_weather(spark, tables_dir, summaries, "seismic_sol", max_age, sol_seconds)
+    return score_records(rows.select(KEY, *[F.col(c).cast("double").alias(c) for c in MODEL_COLUMNS]),
+                         trained_model(spark, tables_dir))
 
 
 def waveform_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -67,7 +67,7 @@ def test_missing_value_rules(spark):
 def test_quartiles_interpolate_and_single_row_deviation_is_null(spark):
     df = spark.createDataFrame([(1, 1, 1.0), (2, 1, 2.0), (3, 1, 4.0), (4, 1, 9.0), (5, 2, 5.0), (6, 3, None),
                                 (7, 3, float("nan"))], "id long, g int, x double")
-    rows = {r["g"]: r for r in profile.describe(df, ["x"], by=["g"], quartiles=True, key="id").collect()}
+    rows = {r["g"]: r for r in profile.describe(df, ["x"], by=["g"], quartiles=True).collect()}
     assert (rows[1]["q25"], rows[1]["q50"], rows[1]["q75"]) == (1.75, 3.0, 5.25)
     assert rows[2]["stddev"] is None and rows[2]["count"] == 1 and rows[2]["q50"] == 5.0
     assert rows[3]["count"] == 0 and rows[3]["q25"] is None
@@ -83,7 +83,7 @@ def test_exact_quantiles_match_numpy_with_many_ties(spark):
     wide[::53] = np.nan
     df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(few, wide))],
                                "id long, few double, wide double")
-    got = {r["column"]: r for r in profile.exact_quantiles(df, ["few", "wide"], "id", (0.1, 0.25, 0.5, 0.9)).collect()}
+    got = {r["column"]: r for r in profile.exact_quantiles(df, ["few", "wide"], (0.1, 0.25, 0.5, 0.9)).collect()}
     for name, values in (("few", few), ("wide", wide)):
         finite = values[np.isfinite(values)]
         want = np.quantile(finite, [0.1, 0.25, 0.5, 0.9])

@@ -156,6 +156,23 @@ def test_split_and_classifier_study(spark, data_root):
     assert all(0 <= r["accuracy"] <= 1 for r in study)
 
 
+def test_classifier_study_without_a_fit(spark, small):
+    """One class has too few training rows for a covariance of its own."""
+    study = {(r["model"], r["side"]): r for r in classifiers.regime_classifier_study(spark, small).collect()}
+    assert len(study) == 6
+    for side in ("train", "test"):
+        assert study["qda", side]["accuracy"] is None and study["qda", side]["rows"] == study["lda", side]["rows"] > 0
+        assert study["lda", side]["accuracy"] is not None and study["knn", side]["accuracy"] is not None
+    # No row on the test side, and a constant feature that no discriminant can use.
+    rows = spark.createDataFrame([(i, float(i), 1.0, float(i % 7), i * 2.0, i % 2, "train") for i in range(40)],
+                                 "archived_record_number long, windspeed double, air_temperature double, pressure double, "
+                                 "rms_x_axis_x100 double, regime int, side string")
+    study = {(r["model"], r["side"]): r for r in classifiers.compare_classifiers(rows).collect()}
+    assert [study[m, "test"]["accuracy"] for m in ("lda", "qda", "knn")] == [None] * 3
+    assert [study[m, "test"]["rows"] for m in ("lda", "qda", "knn")] == [0] * 3
+    assert study["lda", "train"]["accuracy"] is None and study["knn", "train"]["accuracy"] is not None
+
+
 def test_knn_cross_validation_laws(spark, small, scratch):
     rows = classifiers.knn_cross_validation(spark, small, out_dir=scratch).collect()
     assert [r["k"] for r in rows] == [10, 50, 100]

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quakelens.operators.classify import fit_lda, fit_qda, majority_vote, split_side
-from quakelens.operators.joins import _Grid, asof_join, knn_join, sliced_pairs
+from quakelens.operators.joins import _Grid, knn_join, sliced_pairs
 from quakelens.operators.ordering import positions
+from quakelens.operators.timeline import asof_join
 from quakelens.plans.synthetic import synthesize
 
 
