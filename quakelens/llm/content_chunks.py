@@ -108,7 +108,7 @@ def repeated_passages(docs: DataFrame, shortest: int = SHORTEST_RUN) -> DataFram
              .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     again = (found.join(first, ["high", "low"])
              .where(F.struct("doc_id", "start") != F.col("first"))
-             .groupBy("doc_id").agg(F.array_sort(F.collect_list(  # no more entries than the document has chunks
+             .groupBy("doc_id").agg(F.array_sort(F.collect_set(  # no more entries than the document has chunks
                  F.struct("start", (F.col("start") + F.col("length")).alias("end"), F.col("first.doc_id").alias("of")))).alias("chunks")))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

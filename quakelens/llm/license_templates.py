@@ -164,9 +164,10 @@ def phrase_places(joined: bytes, phrases: Mapping[str, str] = PHRASES) -> list[t
     found = []
     for phrase, label in phrases.items():
         wanted = b" %s " % phrase.encode()
-        at = joined.find(wanted)
+        at, word, counted = joined.find(wanted), 0, 0
         while at >= 0:
-            found.append((joined.count(b" ", 0, at), label))
+            word, counted = word + joined.count(b" ", counted, at), at
+            found.append((word, label))
             at = joined.find(wanted, at + 1)
     return found
 

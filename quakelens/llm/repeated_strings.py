@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from quakelens.llm.arrow_groups import groups
 from quakelens.llm.column_suffixes import sorted_columns
-from quakelens.llm.saved_tables import saved
+from quakelens.llm.saved_tables import one_row_per_id, saved
 from quakelens.llm.word_shingles import mixed
 from quakelens.session import read_table
 
@@ -351,10 +351,20 @@ def whole_characters(data: bytes, runs: list[tuple[int, int]]) -> list[tuple[int
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    spans = repeated_spans(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                           .where("doc_id is not null and text is not null"))
-    per_doc = spans.distinct().groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    return docs.join(per_doc, F.col("doc_id").cast("long") == F.col("_of"), "left").drop("_of")
+    """The documents with the ``_spans`` they repeat; a document that was delivered twice does not repeat itself.
+
+    Of several texts under one id only one is compared, and the others repeat nothing.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
+    compared = one_row_per_id(texts)
+    per_doc = (repeated_spans(compared).distinct().groupBy(F.col("doc_id").alias("_of"))
+               .agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
+    same = F.col("doc_id").cast("long") == F.col("_of")
+    if compared is not texts:
+        hashes = compared.select(F.col("doc_id").alias("_of"), F.xxhash64("text").alias("_hash"))
+        per_doc = per_doc.join(hashes, "_of")
+        same &= F.xxhash64(F.col("text").cast("string")) == F.col("_hash")
+    return docs.join(per_doc, same, "left").select(*docs.columns, "_spans")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -291,6 +291,25 @@ def test_empty_tables_give_empty_results(nothing, spark):
         assert result.collect() == []
 
 
+def test_a_document_delivered_twice_repeats_nothing(spark, tmp_path):
+    """Long texts made up for the test: one delivered twice, one that copies it, two under one id."""
+    text = _prose(100, 1)
+    rows = [(1, text), (1, text), (2, "New words. " + text), (2, "New words. " + text), (3, _prose(90, 3)), (3, _prose(90, 4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    removed = sorted((r["doc_id"], r["n_removed"], r["n_spans"]) for r in repeated_strings.describe_repeats(docs).collect())
+    assert removed == [(1, 0, 0)] * 2 + [(2, len(text.encode()), 1)] * 2 + [(3, 0, 0)] * 2
+    for r in content_chunks.repeated_passages(docs.where("doc_id < 3")).collect():
+        assert r["n_removed"] <= r["n_bytes"] and r["n_spans"] == r["doc_id"] - 1
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    kept = corpus_pipeline.cut_repeated_text(spark, kept, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
+def test_very_many_phrases_in_one_text():
+    words = b" all rights reserved" * 100_000
+    assert license_templates.phrase_places(words + b" ")[-1] == (3 * 99_999, "reserved")
+
+
 def test_rows_without_id_and_repeated_rows_stay(spark):
     docs = spark.createDataFrame([(None, "some text"), (None, None), (1, "one two"), (1, "one two")], "doc_id long, text string")
     assert near_duplicates.near_duplicate_groups(docs).count() == 4
