@@ -76,6 +76,23 @@ def test_isolated_pairs_are_found_among_many_vectors(spark):
     assert found >= 0.99 * 10_000
 
 
+def test_pairs_inside_a_crowd_are_found(spark):
+    """Vectors made up for the test: a crowd at cosine 0.8 to each other that hides 3,000 closer pairs, beside others."""
+    random = np.random.default_rng(4)
+    away = lambda n: random.normal(size=(n, 64)) / 8
+    one = away(3000)
+    other = 0.78 * one + np.sqrt(1 - 0.78**2) * away(3000)
+    centre = np.eye(64)[0]
+    rows = np.concatenate([np.sqrt(0.8) * centre + np.sqrt(0.2) * np.concatenate([one, other]), away(2000)])
+    units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = [(units[i : i + 1000] @ units.T >= 0.95).sum(axis=1) - 1 for i in range(0, len(units), 1000)]
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in similar_vectors.linked_vectors(df).collect()}
+    expected = np.concatenate(links)
+    assert expected.sum() > 4000 and all(found[i] <= n for i, n in enumerate(expected))
+    assert sum(found.values()) >= 0.95 * expected.sum()
+
+
 def test_large_components_are_counted_in_blocks(spark):
     random = np.random.default_rng(2)
     units = random.normal(size=(90, 8)) * 0.2 + 1
