@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelens.llm import near_duplicates, packing, quality_net, repeated_strings, soft_mixing
+from quakelens.llm.saved_tables import one_row_per_id
 from quakelens.session import job_folder, read_table
 
 #: Shares of the tokens after mixing, the toxic one at most; documents are left out to reach them, never repeated.
@@ -30,7 +31,8 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    """Keep one document of each group of near duplicates, the one with the smallest id, and one row of it."""
+    docs = one_row_per_id(docs)
     return _less(docs, near_duplicates.near_duplicate_groups(docs).where("not kept"))
 
 
