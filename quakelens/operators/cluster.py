@@ -21,8 +21,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.clustering import GaussianMixture, KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
@@ -66,9 +67,13 @@ SPREAD_PARTITIONS = 64
 MIN_ROWS = 16_384
 MAX_ROWS = 1_000_000
 
-# Starts tried for a fit that has to settle, in groups that run side by side.
-STARTS = (DEFAULT_SEED, *range(1, 24))
-STARTS_AT_ONCE = 4
+# A fit that has to settle starts from one on so many sampled rows; a few random starts are tried on the first of them.
+SAMPLED_ROWS = 200_000
+START_ROWS = 10_000
+SAMPLE_STARTS = 8
+SAMPLE_ROUNDS = 500
+# Rounds over all rows that follow at most; a handful is usual.
+ROUNDS = 20
 
 # A fit is settled when every centre is the mean of its rows within this relative gap.
 SETTLED_GAP = 1e-3
@@ -143,64 +148,89 @@ def fit_kmeans_sweep(clean: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SE
     each fit iterates over them instead of re-reading and de-duplicating the
     input; they are released when the sweep ends.  Up to ``parallelism`` fits
     run at a time over the same persisted rows.  A k in ``settle`` is fitted
-    from several starts (see ``fit_settled``), the others from ``seed`` alone.
+    until its centres rest (see ``fit_settled``), the others for 20 iterations.
     """
     features = fit_grouped_features(clean, groups, independent)
     with iteration_rows(feature_vectors(clean, features)) as vectors:
         once = fit_each(vectors.sparkSession, lambda k: kmeans_estimator(k, seed).fit(vectors),
                         [k for k in ks if k not in settle], parallelism)
-        fitted = {k: fit_settled(vectors, k, parallelism=parallelism) if k in settle else once[k] for k in ks}
+        fitted = {k: fit_settled(vectors, k, seed) if k in settle else once[k] for k in ks}
     return {k: RegimeModel(PipelineModel(stages=[*features.stages(), m]), features) for k, m in fitted.items()}
 
 
-def fit_settled(vectors: DataFrame, k: int, starts: Sequence[int] = STARTS, parallelism: int | None = None):
-    """The cheapest settled k-means fit of the first group of starts that has one.
+def fit_settled(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> KMeansModel:
+    """A k-means fit whose centres are the means of their rows within ``SETTLED_GAP``.
 
-    Twenty iterations from one random start often end before the centres stop
-    moving.  Starts are tried in a fixed order, a few side by side, until a
-    group holds a fit whose centres are the means of their rows within
-    ``SETTLED_GAP``.  When no start settles, the fit with the smallest gap is
-    returned with a warning.
-    """
-    closest = None
-    for i in range(0, len(starts), STARTS_AT_ONCE):
-        group = starts[i:i + STARTS_AT_ONCE]
-        fits = fit_each(vectors.sparkSession, lambda s: kmeans_estimator(k, s).fit(vectors), group, parallelism)
-        measured = centre_gaps(vectors, {s: m.clusterCenters() for s, m in fits.items()})
-        settled = [(cost, s) for s, (gap, cost) in measured.items() if gap <= SETTLED_GAP]
-        if settled:
-            return fits[min(settled)[1]]
-        gap, s = min((gap, s) for s, (gap, _) in measured.items())
-        if closest is None or gap < closest[0]:
-            closest = (gap, fits[s])
-    log.warning("no start of k=%d settled; the closest has centres %.1e away from their means", k, closest[0])
-    return closest[1]
-
-
-def centre_gaps(vectors: DataFrame, fits: dict[int, Sequence[Sequence[float]]]) -> dict[int, tuple[float, float]]:
-    """For each fit's centres: their largest relative gap to the means of their rows, and the cost.
-
-    All fits are measured in one pass; one small row per fit and cluster returns.
+    The centres settle on a bounded sample first, on the driver, and then take
+    a few rounds over all rows, each one a small aggregate.  When they still
+    move after ``ROUNDS`` rounds, the fit is returned with a warning.
     """
+    spark = vectors.sparkSession
+    rows = vectors.count()
+    few = vectors if rows <= SAMPLED_ROWS else vectors.sample(SAMPLED_ROWS / rows, seed=seed)
+    values = few.select(vector_to_array("features").alias("features")).toArrow().column("features").combine_chunks()
+    sample = values.flatten().to_numpy().reshape(len(values), -1)
+    centres = settled_centres(sample, k, seed)
+    gap = math.inf
+    for _ in range(ROUNDS):
+        means = centre_means(vectors, centres)
+        gap = float((np.abs(means - centres) / np.maximum(np.abs(means), np.finfo(float).tiny)).max())
+        if gap <= SETTLED_GAP:
+            break
+        centres = means
+    else:
+        log.warning("k=%d did not settle: a centre is still %.1e away from its mean", k, gap)
+    # As many rows as clusters: every row becomes a centre.
+    points = spark.createDataFrame([(DenseVector(c),) for c in centres], vectors.schema).coalesce(1)
+    return kmeans_estimator(max(len(centres), 2), seed).setInitMode("random").fit(points)
+
+
+def settled_centres(points: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """A k-means fit in memory, run until no point changes its cluster, from the cheapest of several starts."""
+    random = np.random.default_rng(seed)
+    points = points[np.lexsort(points.T)]  # the result must not depend on the order of rows
+    few = points[random.permutation(len(points))[:START_ROWS]]
+    fits = []
+    for _ in range(SAMPLE_STARTS):
+        centres = few[[random.integers(len(few))]]
+        nearest = ((few - centres[0]) ** 2).sum(axis=1)
+        while len(centres) < k and nearest.max() > 0:  # further centres are drawn by squared distance
+            new = few[random.choice(len(few), p=nearest / nearest.sum())]
+            centres, nearest = np.vstack([centres, new]), np.minimum(nearest, ((few - new) ** 2).sum(axis=1))
+        fits.append(_settle(few, centres))
+    return _settle(points, min(fits, key=lambda fit: fit[0])[1])[1]
+
+
+def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    """The cost and the centres once no point changes its cluster."""
+    own = None
+    for _ in range(SAMPLE_ROUNDS):
+        distance = (centres**2).sum(axis=1) - 2 * points @ centres.T  # less the points' own lengths
+        before, own = own, distance.argmin(axis=1)
+        if before is not None and (own == before).all():
+            break
+        size = np.bincount(own, minlength=len(centres))
+        sums = np.column_stack([np.bincount(own, column, len(centres)) for column in points.T])
+        centres = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], centres)
+    return float(distance.min(axis=1).sum()), centres
+
+
+def centre_means(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The mean of the rows nearest to each centre; a centre without rows stays where it is."""
     rows = vectors.select(vector_to_array("features").alias("features"))
-    per_fit = F.explode(F.array(*[
-        F.struct(F.lit(s).alias("fit"), nearest_centre(F.col("features"), c).alias("best")) for s, c in fits.items()]))
-    dims = len(next(iter(fits.values()))[0])
-    stats = rows.select("features", per_fit.alias("at")).groupBy("at.fit", "at.best.cluster").agg(
-        F.sum("at.best.sqdist").alias("cost"), F.array(*[F.avg(F.col("features")[i]) for i in range(dims)]).alias("mean"))
-    gaps = dict.fromkeys(fits, (0.0, 0.0))
+    best = nearest_centre(F.col("features"), centres.tolist())["cluster"]
+    stats = rows.select("features", best.alias("cluster")).groupBy("cluster").agg(
+        F.array(*[F.avg(F.col("features")[i]) for i in range(centres.shape[1])]).alias("mean"))
+    means = centres.copy()
     for r in stats.collect():
-        mean, centre = np.array(r["mean"]), np.array(fits[r["fit"]][r["cluster"]])
-        off = np.abs(mean - centre) / np.maximum(np.abs(mean), np.finfo(float).tiny)
-        gap, cost = gaps[r["fit"]]
-        gaps[r["fit"]] = (max(gap, float(off.max())), cost + r["cost"])
-    return gaps
+        means[r["cluster"]] = r["mean"]
+    return means
 
 
 def fit_kmeans(clean: DataFrame, k: int = SHARED_K,
                groups: Sequence[FeatureGroup] = REGIME_GROUPS,
                independent: Sequence[str] = REGIME_INDEPENDENT) -> RegimeModel:
-    """One regime model, fitted from several starts."""
+    """One regime model, fitted until its centres rest."""
     return fit_kmeans_sweep(clean, [k], groups=groups, independent=independent, settle=[k])[k]
 
 

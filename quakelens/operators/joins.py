@@ -1,236 +1,10 @@
-"""Joins: exact nearest neighbours and record linking.
-
-Exact k nearest neighbours
---------------------------
-A cross join of queries and training rows is quadratic and cannot survive a
-large table.  Instead training rows are hashed into square grid cells over
-the features with the widest spread, and each query is paired only with the
-rows of its own cell and the cells around it.  A query's answer is exact once
-its k-th candidate distance is below the distance from the query to the edge
-of that block (every row outside the block is at least that far away in the
-grid features alone).  Queries not settled are retried on a coarser grid, and
-so on until the block covers every training row.
-
-What keeps a crowded region from becoming one task's work:
-
-* Queries with the same vector are searched once; the answer is joined back.
-* Training rows with identical features are cut down to the few smallest ids
-  any query can take, in two salted steps.
-* The first grid is narrowed until its fullest cell holds at most
-  ``cell_cap`` training rows.
-* A cell with many queries is cut into slices of about ``SLICE_QUERIES``, each
-  with its own copy of the cell's training rows, and ranked slice by slice.
-"""
+"""Linking records across tables."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from itertools import product
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
-
-from quakelens.operators.clean import all_finite
-from quakelens.session import cut_lineage, saved_table
-
-# Queries ranked together in one slice of a grid cell.
-SLICE_QUERIES = 1_000
-
-# Salt buckets for collapsing copies: a vector shared by many rows is first cut
-# down inside each bucket, so no task sees more than its bucket's share.
-_COPY_SALTS = 64
-
-
-def _collapse_copies(t: DataFrame, vector: Sequence[str], keep: int) -> DataFrame:
-    """Keep the ``keep`` smallest training ids of each distinct ``vector``.
-
-    Two windows: the first runs per (vector, salt bucket), the second per
-    vector over at most ``_COPY_SALTS * keep`` survivors.
-    """
-    salted = t.withColumn("_salt", F.pmod(F.xxhash64(F.col("_tid")), F.lit(_COPY_SALTS)))
-    first = Window.partitionBy(*vector, "_salt").orderBy("_tid")
-    fewer = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= keep).drop("_r", "_salt")
-    second = Window.partitionBy(*vector).orderBy("_tid")
-    return fewer.withColumn("_r", F.row_number().over(second)).where(F.col("_r") <= keep).drop("_r")
-
-
-class _Grid:
-    """Square cells of one width over some features, counted from ``origin``."""
-
-    def __init__(self, features: Sequence[str], origin: Sequence[float], extent: Sequence[float], width: float):
-        self.features, self.origin, self.extent, self.width = features, origin, extent, width
-
-    def cell(self, side: str) -> Column:
-        """The cell of a row whose features are named ``<side>_<feature>``."""
-        return F.array(*[F.floor((F.col(f"{side}_{f}") - F.lit(o)) / F.lit(self.width))
-                         for f, o in zip(self.features, self.origin)])
-
-    def around(self, cell: str) -> Column:
-        """The cell itself and all that touch it."""
-        return F.array(*[F.array(*[F.col(cell)[i] + F.lit(d) for i, d in enumerate(step)])
-                         for step in product((-1, 0, 1), repeat=len(self.features))])
-
-    def _edges(self, cell: str):
-        for i, (f, o, e) in enumerate(zip(self.features, self.origin, self.extent)):
-            low = F.lit(o) + (F.col(cell)[i] - 1) * F.lit(self.width)
-            yield f, o, e, low, low + F.lit(3 * self.width)
-
-    def margin(self, cell: str) -> Column:
-        """Distance from a query to the edge of the block around its cell."""
-        gaps = [gap for f, _, _, low, high in self._edges(cell) for gap in (F.col(f"q_{f}") - low, high - F.col(f"q_{f}"))]
-        return F.least(*gaps)
-
-    def covers(self, cell: str) -> Column:
-        """Whether the block around a query's cell holds every training row."""
-        inside = F.lit(True)
-        for _, o, e, low, high in self._edges(cell):
-            inside = inside & (low <= F.lit(o)) & (high > F.lit(o + e))
-        return inside
-
-    def fullest(self, t: DataFrame) -> tuple[int, float]:
-        """Training rows in the fullest cell and the longest side of the box they span."""
-        sides = [F.max(f"t_{f}") - F.min(f"t_{f}") for f in self.features]
-        extent = F.greatest(*sides) if len(sides) > 1 else sides[0]
-        cells = t.groupBy(self.cell("t")).agg(F.count(F.lit(1)).alias("n"), extent.alias("extent"))
-        top = cells.orderBy(F.desc("n")).limit(1).first()
-        return int(top["n"]), float(top["extent"])
-
-
-def _first_grid(t: DataFrame, features: Sequence[str], rows: int, per_cell: float, cap: int) -> _Grid:
-    """A grid over the widest features, sized for the dense core and narrowed for crowded cells."""
-    aggs = []
-    for f in features:
-        v = F.col(f"t_{f}")
-        aggs += [F.stddev_pop(v).alias(f"sd_{f}"), F.min(v).alias(f"lo_{f}"), F.max(v).alias(f"hi_{f}"),
-                 F.percentile_approx(v, [0.25, 0.75], 1000).alias(f"q_{f}")]
-    st = t.agg(*aggs).first()
-    dims = sorted(features, key=lambda f: -st[f"sd_{f}"])[:2]
-    # The inter-quartile box holds at least a quarter of the rows or so, which gives
-    # the width of a typical cell; sparser queries settle on coarser rounds.
-    spans = [max(float(st[f"q_{f}"][1] - st[f"q_{f}"][0]), 1e-9) for f in dims]
-    width = max((math.prod(spans) * per_cell / (0.25 * rows)) ** (1 / len(dims)), 1e-9)
-    origin = [float(st[f"lo_{f}"]) for f in dims]
-    extent = [float(st[f"hi_{f}"] - st[f"lo_{f}"]) for f in dims]
-    while True:
-        grid = _Grid(dims, origin, extent, width)
-        fullest, side = grid.fullest(t)
-        # Rows that coincide in every grid feature cannot be parted by a grid.
-        if fullest <= cap or side <= 0.0 or width <= 1e-9:
-            return grid
-        width = max(min(width / 2.0, side / math.ceil(math.sqrt(fullest / cap))), 1e-9)
-
-
-def sliced_pairs(pending: DataFrame, t: DataFrame, grid: _Grid, slice_queries: int = SLICE_QUERIES) -> DataFrame:
-    """Each pending query with the training rows around it, keyed by ``(_slice, _cell)``.
-
-    A cell's queries are spread over as many slices as they need; the training
-    rows a cell needs are copied once per slice, and rows no query needs are
-    dropped before they are copied.
-    """
-    probes = pending.withColumn("_cell", grid.cell("q"))
-    # One row per cell with queries, written so that Spark knows its true size
-    # and broadcasts it exactly when it is small.
-    cells = saved_table(probes.groupBy("_cell").agg(F.ceil(F.count(F.lit(1)) / slice_queries).cast("int").alias("_slices")))
-    wanted = cells.select("_cell", "_slices", F.explode(grid.around("_cell")).alias("_near"))
-    near = t.withColumn("_near", grid.cell("t")).join(wanted, "_near").drop("_near")
-    near = near.select("*", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice")).drop("_slices")
-    sliced = probes.join(cells, "_cell").withColumn("_slice", F.pmod(F.xxhash64("_vid"), "_slices").cast("int"))
-    # A number sorts faster than a cell's array.  Slices of one cell never share it.
-    near, sliced = (side.withColumn("_slice", F.xxhash64("_cell", "_slice")) for side in (near, sliced))
-    # Pairs are ranked per slice next: both sides are shuffled by slice, so that the
-    # many pairs are not.
-    return sliced.drop("_slices").join(near.hint("merge"), ["_slice", "_cell"])
-
-
-def _distance(features: Sequence[str]) -> Column:
-    total = None
-    for f in features:
-        d = F.col(f"q_{f}") - F.col(f"t_{f}")
-        total = d * d if total is None else total + d * d
-    return F.sqrt(total)
-
-
-def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], k: int,
-             query_id: str, train_id: str, payload: Sequence[str] = (), exclude_same: str | None = None,
-             exclude_self: bool = False, cell_target: float | None = None, growth: float = 3.0,
-             cell_cap: int | None = None) -> DataFrame:
-    """The ``k`` nearest training rows of every query by Euclidean distance.
-
-    Returns ``(query_id, rank, neighbour_id, <payload>, distance)`` with ranks
-    1..k (fewer when there are fewer training rows); ties are broken by the
-    smaller training id.  ``exclude_same`` names a column present on both
-    sides (such as a fold number): training rows that share its value with the
-    query are skipped.  ``exclude_self`` skips the training row whose id equals
-    the query id.  Rows on either side with a missing or infinite feature take
-    no part.
-    """
-    spark = queries.sparkSession
-    features = list(features)
-    extra = [exclude_same] if exclude_same else []
-    t = train.where(all_finite(features)).select(
-        F.col(train_id).alias("_tid"), *[F.col(f).cast("double").alias(f"t_{f}") for f in features],
-        *[F.col(p).alias(f"_p_{p}") for p in payload], *[F.col(e).alias(f"_te_{e}") for e in extra])
-    q = queries.where(all_finite(features)).select(
-        F.col(query_id).alias("_qid"), *[F.col(f).cast("double").alias(f"q_{f}") for f in features],
-        *[F.col(e).alias(f"_qe_{e}") for e in extra])
-    # A query that may meet itself needs one candidate more, to be left with k.
-    keep = k + (1 if exclude_self else 0)
-    # Every round reads both sides again: save them once in the shared folder, so a
-    # round neither repeats their upstream work (scans, de-duplication, label joins)
-    # nor depends on it when an executor is lost.
-    t = cut_lineage(_collapse_copies(t, [f"t_{f}" for f in features] + [f"_te_{e}" for e in extra], keep))
-    q = cut_lineage(q)
-    n_train = t.count()
-    found = F.struct(F.col("_dist").alias("distance"), F.col("_tid").alias("id"),
-                     *[F.col(f"_p_{p}").alias(f"p_{p}") for p in payload])
-    if n_train == 0 or q.isEmpty():
-        return spark.createDataFrame([], _knn_schema(q, t, payload, query_id, train_id))
-
-    per_cell = cell_target or max(0.5 * k, 4.0)
-    grid = _first_grid(t, features, n_train, per_cell, cell_cap or int(max(256 * per_cell, 16 * (k + 1))))
-    vector = [f"q_{f}" for f in features] + [f"_qe_{e}" for e in extra]
-    pending = saved_table(q.groupBy(*vector).agg(F.min("_qid").alias("_vid")))
-    answers = None
-    while not pending.isEmpty():
-        pairs = sliced_pairs(pending, t, grid)
-        if exclude_same:
-            pairs = pairs.where(F.col(f"_qe_{exclude_same}") != F.col(f"_te_{exclude_same}"))
-        # Partitioning by the slice first reuses the join's partitioning: no further shuffle.
-        slot = ["_slice", "_cell", "_vid"]
-        nearest = Window.partitionBy(*slot).orderBy("_dist", "_tid")
-        top = (pairs.withColumn("_dist", _distance(features)).withColumn("_rank", F.row_number().over(nearest))
-               .where(F.col("_rank") <= keep)
-               .groupBy(*slot, *vector).agg(F.sort_array(F.collect_list(found)).alias("_top")))
-        exact = (F.size("_top") >= keep) & (F.element_at("_top", -1)["distance"] < grid.margin("_cell"))
-        settled = saved_table(top.where(grid.covers("_cell") | exact).select("_vid", *vector, "_top"))
-        answers = settled if answers is None else answers.unionByName(settled)
-        # A query that has met every training row is done, whether or not any was eligible.
-        open_ones = pending.withColumn("_cell", grid.cell("q")).where(~grid.covers("_cell")).drop("_cell")
-        pending = saved_table(open_ones.join(settled.select("_vid"), "_vid", "left_anti"))
-        grid = _Grid(grid.features, grid.origin, grid.extent, grid.width * growth)
-    return _knn_rows(q.join(answers.drop("_vid"), vector), k, query_id, train_id, payload, exclude_self)
-
-
-def _knn_schema(q: DataFrame, t: DataFrame, payload: Sequence[str], query_id: str, train_id: str) -> StructType:
-    return StructType([
-        StructField(query_id, q.schema["_qid"].dataType), StructField("rank", IntegerType()),
-        StructField(train_id, t.schema["_tid"].dataType),
-        *[StructField(p, t.schema[f"_p_{p}"].dataType) for p in payload], StructField("distance", DoubleType())])
-
-
-def _knn_rows(answered: DataFrame, k: int, query_id: str, train_id: str, payload: Sequence[str],
-              exclude_self: bool) -> DataFrame:
-    """One row per query and neighbour from each query's sorted candidates."""
-    top = F.filter("_top", lambda c: c["id"] != F.col("_qid")) if exclude_self else F.col("_top")
-    rows = answered.select("_qid", F.posexplode(F.slice(top, 1, k)).alias("_at", "_n"))
-    return rows.select(F.col("_qid").alias(query_id), (F.col("_at") + 1).cast("int").alias("rank"),
-                       F.col("_n.id").alias(train_id), *[F.col(f"_n.p_{p}").alias(p) for p in payload],
-                       F.col("_n.distance").alias("distance"))
-
 
-# ---------------------------------------------------------------- record linking
 
 def attach_keys(summary_keys: DataFrame, products: DataFrame, key: str, product: str) -> DataFrame:
     """Every key found on either side, whether it has a summary, and its products.

@@ -9,6 +9,7 @@ scaled independent columns.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -36,7 +37,7 @@ from quakelens.operators.cluster import (
 from quakelens.operators.features import MIXTURE_COLUMNS, MIXTURE_GROUPS, MIXTURE_INDEPENDENT, fit_grouped_features
 from quakelens.plans.common import clean, saved_clean, summary, with_regime
 from quakelens.schema import EVENT_MEANING, KEY, MEASURED_COLUMNS, MODEL_COLUMNS, NORMAL_MEANING, SUMMARY_COLUMNS
-from quakelens.session import cut_lineage, is_complete, job_folder, mark_complete, persisted, source_id
+from quakelens.session import content_version, cut_lineage, is_complete, job_folder, mark_complete, persisted, source_id
 from quakelens.sources.files import write_json, write_partitioned_csv
 
 ORIGINAL_MEANS = ["rms_x_axis_x100", "windspeed", "pressure", "air_temperature"]
@@ -74,9 +75,13 @@ def save_scoring_model(spark: SparkSession, model: RegimeModel, event_cluster: i
 
 
 def training_folder(spark: SparkSession, tables_dir: str) -> str:
-    """Where training on these tables keeps its models and profiles."""
-    source = source_id(spark, f"{tables_dir.rstrip('/')}/event_summary.parquet")
-    return job_folder(spark, "regime_kmeans", source)
+    """Where training on these tables keeps its models and profiles.
+
+    Every state of the table has a folder of its own: once files are added,
+    replaced or rewritten, the next job that needs a model trains a new one.
+    """
+    table = f"{tables_dir.rstrip('/')}/event_summary.parquet"
+    return job_folder(spark, "regime_kmeans", hashlib.sha1(table.encode()).hexdigest()[:12], content_version(spark, table))
 
 
 def trained_model(spark: SparkSession, tables_dir: str, k: int = SHARED_K) -> str:

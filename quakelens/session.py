@@ -17,6 +17,7 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PACKAGE_FOLDER = "quakelens"
 COMPLETE_MARKER = "_SAVED"
@@ -85,6 +86,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(at))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder of few entries; none where there is no such folder."""
+    fs, at = _file_system(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(at)] if fs.exists(at) else []
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Write the marker that says everything in ``folder`` has been saved."""
     fs, at = _file_system(spark, f"{folder}/{COMPLETE_MARKER}")
@@ -108,6 +115,16 @@ def source_id(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(f"{path.rstrip('/')}{version}".encode()).hexdigest()[:12]
 
 
+def content_version(spark: SparkSession, path: str) -> str:
+    """A short name for what a table's files hold now, by their names, lengths and times of change.
+
+    Files are listed by Spark, so a folder may hold very many.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    row = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()
+    return hashlib.sha1(f"{row[0]}:{row[1]}".encode()).hexdigest()[:12]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, at = _file_system(spark, path)
     return bool(fs.exists(at) and fs.getFileStatus(at).isFile())

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quakelens.operators.classify import fit_lda, fit_qda, majority_vote, split_side
-from quakelens.operators.joins import _Grid, knn_join, sliced_pairs
+from quakelens.operators.neighbours import grow_tree, knn_join, sliced
 from quakelens.operators.ordering import positions
 from quakelens.operators.timeline import asof_join
 from quakelens.plans.synthetic import synthesize
@@ -81,15 +82,15 @@ def test_knn_join_is_exact_when_a_third_of_rows_are_copies_or_crowded(spark):
     t = {int(i): tuple(map(float, pts[n])) for n, i in enumerate(ids)}
     df = spark.createDataFrame([(i, *v, fold[i]) for i, v in t.items()], "id long, x double, y double, fold int")
     k = 5
-    # A small cap forces the grid to narrow around the blob.
+    # Small leaves, so that most queries have to look into several.
     self_free = knn_join(df, df.withColumnRenamed("id", "tid"), ["x", "y"], k, query_id="id", train_id="tid",
-                         exclude_self=True, cell_cap=20).collect()
+                         exclude_self=True, leaf_rows=20).collect()
     got = {}
     for r in sorted(self_free, key=lambda r: (r["id"], r["rank"])):
         got.setdefault(r["id"], []).append(r["tid"])
     assert got == _brute_knn_filtered(t, t, k, lambda a, b: a != b)
     other_folds = knn_join(df, df.withColumnRenamed("id", "tid"), ["x", "y"], k, query_id="id", train_id="tid",
-                           exclude_same="fold", cell_cap=20).collect()
+                           exclude_same="fold", leaf_rows=20).collect()
     got = {}
     for r in sorted(other_folds, key=lambda r: (r["id"], r["rank"])):
         got.setdefault(r["id"], []).append(r["tid"])
@@ -107,19 +108,34 @@ def test_knn_join_without_eligible_or_usable_rows(spark):
     assert [(r["id"], r["rank"], r["tid"], r["distance"]) for r in rows] == [(4, 1, 1, 1.0)]
 
 
-def test_queries_of_a_crowded_cell_are_split(spark):
-    # Made-up points: ever more distinct queries in one cell of the grid.
-    grid = _Grid(["x", "y"], [0.0, 0.0], [10.0, 10.0], 1.0)
-    t = spark.range(200).selectExpr("id AS _tid", "id % 10 + 0.5 AS t_x", "id / 20 AS t_y")
-    fullest = []
-    for n in (2_000, 4_000, 8_000):
-        q = spark.range(n).selectExpr("id AS _vid", f"5 + id / {2 * n} AS q_x", "5.5D AS q_y")
-        pairs = sliced_pairs(q, t, grid, slice_queries=100)
-        assert pairs.select("_vid").distinct().count() == n
-        assert pairs.count() == pairs.select("_vid", "_tid").distinct().count()
-        per_slice = pairs.groupBy("_cell", "_slice").agg(F.count_distinct("_vid").alias("n"))
-        fullest.append(per_slice.agg(F.max("n")).first()[0])
-    assert max(fullest) < 200
+def test_queries_of_a_crowded_leaf_are_split(spark):
+    # Made-up points: ever more distinct queries in one leaf of the tree.
+    t = spark.range(200).selectExpr("id AS _tid", "id % 5 AS _leaf")
+    for n in (2_000, 8_000):
+        queries, rows = sliced(spark.range(n).selectExpr("id AS _vid", "2L AS _leaf"), t, slice_queries=100)
+        sizes = [r["count"] for r in queries.groupBy("_leaf", "_slice").count().collect()]
+        assert sum(sizes) == n and max(sizes) < 200
+        copies = rows.groupBy("_leaf", "_slice").count().collect()
+        assert {(r["_leaf"], r["count"]) for r in copies} == {(2, 40)} and len(copies) == n // 100
+
+
+def test_candidates_stay_level_as_density_grows(spark):
+    # Points made up for the test: the same square, ten times as full.
+    rng = np.random.default_rng(1)
+    met = []
+    for n in (20_000, 200_000):
+        points = rng.uniform(0, 1, size=(n, 2))
+        t = spark.createDataFrame(pa.table({"_tid": np.arange(n), "t_x": points[:, 0], "t_y": points[:, 1]}))
+        placed, tree = grow_tree(t, n, ["t_x", "t_y"], 500)
+        sizes = np.zeros(1 << tree.depth)
+        for r in placed.groupBy("_leaf").count().collect():
+            sizes[r["_leaf"]] = r["count"]
+        assert sizes.sum() == n
+        queries = rng.uniform(0, 1, size=(500, 2))
+        nearest = np.sort(np.hypot(*(queries[:, None] - points[None]).T), axis=0)[9]
+        _, leaf = tree.within(queries, nearest)
+        met.append(sizes[leaf].sum() / len(queries))
+    assert met[1] < 1.5 * met[0] < 3000
 
 
 def test_votes_break_ties_by_smaller_class(spark):

@@ -104,6 +104,53 @@ def test_half_saved_model_is_trained_again(spark, small, tmp_path):
     assert len(PipelineModel.load(unfinished).stages) > 1
 
 
+def test_a_rewritten_table_folder_gets_a_model_of_its_own(spark, small, tmp_path):
+    table, tables = str(tmp_path / "event_summary.parquet"), str(tmp_path)
+    read_table(spark, small, "event_summary").write.parquet(table)
+    before = training_folder(spark, tables)
+    assert training_folder(spark, tables) == before
+    read_table(spark, small, "event_summary").limit(50).write.mode("append").parquet(table)
+    assert training_folder(spark, tables) != before
+
+
+def test_merged_batches_read_the_same_while_the_stream_goes_on(spark, model_path, scratch, monkeypatch):
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    for start in range(0, 200, 50):
+        _deliver(spark, feed, start, 50)
+    run_scoring(spark, feed, model_path, out, files_per_batch=1)
+
+    def held() -> dict:
+        return {s: sorted(map(str, read_sink(spark, out, s).collect())) for s in scoring.SINKS}
+
+    rows = held()
+    assert len(rows["batches"]) == 4 and all(rows.values())
+    # A merge that breaks off before its marker is written changes nothing.
+    with monkeypatch.context() as broken:
+        def stop(*_):
+            raise OSError("stopped")
+
+        broken.setattr(scoring, "mark_complete", stop)
+        with pytest.raises(OSError):
+            scoring.merge_batches(spark, out)
+    assert held() == rows
+    # A batch that the checkpoint does not list as done is left alone, but read.
+    unfinished = os.path.join(out, "scored", "batch=9")
+    read_sink(spark, out, "scored").limit(1).write.parquet(unfinished)
+    rows = held()
+    report = {r["sink"]: r for r in scoring.merge_batches(spark, out).collect()}
+    assert held() == rows
+    assert (report["rejects"]["files_before"], report["rejects"]["files_after"]) == (4, 1)
+    assert (report["scored"]["files_before"], report["scored"]["files_after"]) == (5, 2)
+    assert report["scored"]["rows"] == len(rows["scored"])
+    # The stream takes up where it stopped, and a second merge covers the new batch.
+    _deliver(spark, feed, 300, 50)
+    run_scoring(spark, feed, model_path, out)
+    more = held()
+    assert len(more["batches"]) == 5 and set(rows["rejects"]) < set(more["rejects"])
+    assert [r["files_after"] for r in scoring.merge_batches(spark, out, ["rejects"]).collect()] == [1]
+    assert held() == more
+
+
 def test_replaced_file_is_a_new_stream(spark, tmp_path):
     tables = tmp_path / "tables"
     tables.mkdir()
