@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,9 +22,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import GaussianMixture, KMeans, KMeansModel
+from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, KMeansModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import DenseVector
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
@@ -35,6 +37,7 @@ from quakelens.operators.features import (
     GroupedFeatures,
     fit_grouped_features,
 )
+from quakelens.operators.rounds import Mixture, feature_blocks, mixture_rounds
 from quakelens.schema import KEY
 from quakelens.session import persisted
 
@@ -292,15 +295,32 @@ def fit_mixture_sweep(rows: DataFrame, features: GroupedFeatures, ks: Sequence[i
                       parallelism: int | None = None) -> dict[int, PipelineModel]:
     """Full-covariance Gaussian mixtures over persisted feature vectors, one per k.
 
-    Up to ``parallelism`` fits run at a time over the same persisted rows.
+    MLlib draws each k's random start, up to ``parallelism`` at a time; the rounds over all
+    rows then serve every k at once.
     """
-    with iteration_rows(feature_vectors(rows, features)) as vectors:
-        def fit(k: int) -> PipelineModel:
-            gm = GaussianMixture(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                                 predictionCol="component", probabilityCol="probability")
-            return PipelineModel(stages=[*features.stages(), gm.fit(vectors)])
-
-        return fit_each(vectors.sparkSession, fit, ks, parallelism)
+    with iteration_rows(feature_vectors(rows, features)) as vectors, feature_blocks(vectors) as blocks:
+        def start(k: int) -> GaussianMixtureModel:
+            return GaussianMixture(k=k, seed=seed, maxIter=0, featuresCol="features").fit(vectors)
+
+        starts = {k: Mixture(np.array(m.weights), np.array([g.mean.toArray() for g in m.gaussians]),
+                             np.array([g.cov.toArray() for g in m.gaussians]))
+                  for k, m in fit_each(vectors.sparkSession, start, ks, parallelism).items()}
+        fitted = mixture_rounds(blocks, starts, max_iter, tol)
+        return {k: PipelineModel(stages=[*features.stages(), mixture_model(vectors.sparkSession, m)]) for k, m in fitted.items()}
+
+
+def mixture_model(spark: SparkSession, mixture: Mixture) -> GaussianMixtureModel:
+    """The MLlib model with these parameters, to score and save with."""
+    sc, ml = spark.sparkContext, spark.sparkContext._jvm.org.apache.spark.ml
+    k, d = mixture.means.shape
+    weights = sc._gateway.new_array(sc._jvm.double, k)
+    gaussians = sc._gateway.new_array(ml.stat.distribution.MultivariateGaussian, k)
+    for j in range(k):
+        weights[j] = float(mixture.weights[j])
+        gaussians[j] = ml.stat.distribution.MultivariateGaussian(
+            _py2java(sc, DenseVector(mixture.means[j])), _py2java(sc, DenseMatrix(d, d, mixture.covariances[j].ravel())))
+    model = GaussianMixtureModel(ml.clustering.GaussianMixtureModel(f"GaussianMixture_{uuid.uuid4().hex[:12]}", weights, gaussians))
+    return model.setFeaturesCol("features").setPredictionCol("component").setProbabilityCol("probability")
 
 
 def mixture_log_density(features: Column, mixture) -> Column:

@@ -7,9 +7,13 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
+from quakelens.operators import rounds
 from quakelens.operators.classify import fit_lda, fit_qda, majority_vote, split_side
+from quakelens.operators.cluster import mixture_model
 from quakelens.operators.neighbours import grow_tree, knn_join, sliced
 from quakelens.operators.ordering import positions
 from quakelens.operators.timeline import asof_join
@@ -238,3 +242,26 @@ def test_synthetic_rows_are_reproducible_and_faithful(spark):
     assert np.abs(corr[np.triu_indices(3, 1)]).max() <= 4 / math.sqrt(n)
     clamped = synthesize(spark, moments, 2000, seed=9, clamp=True)
     assert clamped.where("b < 0").count() == 0
+
+
+def test_rounds_over_blocks_give_the_fits_of_mllib(spark):
+    """Three made-up clouds, one of them flat: every k of a sweep ends where MLlib's own fit ends, with one job per round."""
+    random = np.random.default_rng(3)
+    points = np.vstack([random.normal(c, s, size=(1500, 3)) for c, s in ((0, 1), (6, 2), ([3, -9, 4], [1, 3, 1e-9]))])
+    vectors = spark.createDataFrame([(DenseVector(p),) for p in points], ["features"]).coalesce(2).persist()
+    with rounds.feature_blocks(vectors) as blocks:
+        starts, mixtures = {}, {}
+        for k in (2, 3, 4):
+            starts[k] = np.array(KMeans(k=k, seed=1, maxIter=0).fit(vectors).clusterCenters())
+            m = GaussianMixture(k=k, seed=1, maxIter=0).fit(vectors)
+            mixtures[k] = rounds.Mixture(np.array(m.weights), *[np.array([getattr(g, part).toArray() for g in m.gaussians]) for part in ("mean", "cov")])
+        centres = rounds.kmeans_rounds(blocks, starts, 20, 1e-4)
+        fitted = rounds.mixture_rounds(blocks, mixtures, 12, 0.01)
+    for k in (2, 3, 4):
+        assert np.allclose(centres[k], KMeans(k=k, seed=1, maxIter=20, tol=1e-4).fit(vectors).clusterCenters(), atol=1e-9)
+        own = GaussianMixture(k=k, seed=1, maxIter=12, tol=0.01).fit(vectors)
+        assert np.allclose(fitted[k].weights, own.weights, atol=1e-6)
+        model = mixture_model(spark, fitted[k])
+        assert np.allclose([g.mean.toArray() for g in model.gaussians], [g.mean.toArray() for g in own.gaussians], atol=1e-5)
+        assert np.allclose([g.cov.toArray() for g in model.gaussians], [g.cov.toArray() for g in own.gaussians], atol=1e-5)
+    vectors.unpersist()
