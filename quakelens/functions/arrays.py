@@ -2,13 +2,20 @@
 
 A record's readings arrive as one ``array<int>`` (nominally 51 items).  Each
 statistic is a higher-order Spark expression over that array, so records are
-reduced where they are read, with no shuffle and no Python worker.
+reduced where they are read, with no shuffle and no Python worker.  The moments,
+which need several passes over the readings, are computed for batches of records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from quakelens.functions.columns import col
 
@@ -64,6 +71,32 @@ def central_moment(a: str | Column, mean: Column, power: int) -> Column:
     return total / F.size(col(a))
 
 
+def row_moments(rows: DataFrame, samples: str = "samples") -> DataFrame:
+    """``rows`` with ``n, mean, m2, m3, m4`` in place of their readings: count, mean and central moments.
+
+    Every record must be complete.  The readings of a whole batch are reduced at once.
+    """
+    at = rows.columns.index(samples)
+    kept = [f for f in rows.schema.fields if f.name != samples]
+    out = StructType([*kept, StructField("n", IntegerType()), *[StructField(m, DoubleType()) for m in ("mean", "m2", "m3", "m4")]])
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            n = pc.list_value_length(batch.column(at)).to_numpy()
+            values = batch.column(at).flatten().to_numpy().astype(float)
+            starts = np.cumsum(n) - n
+            mean = np.add.reduceat(values, starts) / n
+            gap = values - np.repeat(mean, n)
+            square = gap * gap
+            moments = [np.add.reduceat(power, starts) / n for power in (square, square * gap, square * square)]
+            yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], pa.array(n, pa.int32()), *map(pa.array, [mean, *moments])],
+                                             names=out.fieldNames())
+
+    return rows.mapInArrow(reduce, out)
+
+
 def zero_crossings(a: str | Column) -> Column:
     """Positive-going zero crossings: positions i with a[i-1] < 0 <= a[i]."""
     arr = col(a)

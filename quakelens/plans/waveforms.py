@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelens.functions.arrays import (
-    central_moment,
     is_complete,
     row_max,
     row_mean,
     row_median,
     row_min,
+    row_moments,
     row_rms,
     waveform_columns,
     zero_crossings,
@@ -67,9 +67,8 @@ def _complete_measures(spark: SparkSession, tables_dir: str, *measures: Column)
 
 def waveform_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population mean, variance, skewness and excess kurtosis of each record."""
-    mean = row_mean("samples")
-    m = _complete_measures(spark, tables_dir, mean.alias("mean"),
-                           *[central_moment("samples", mean, i).alias(f"m{i}") for i in (2, 3, 4)])
+    rows = waveforms(spark, tables_dir).where(is_complete("samples")).select(KEY, "product", "samples")
+    m = distinct_records(row_moments(rows), WAVE_KEY)
     defined = F.col("m2") != 0
     return m.select(KEY, "product", "n", "mean", F.col("m2").alias("variance"),
                     F.when(defined, F.col("m3") / F.pow(F.col("m2"), 1.5)).alias("skew"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 
@@ -37,6 +38,19 @@ def test_constant_waveform_moments(spark):
     assert m2 == 0.0
 
 
+def test_moments_of_long_records_take_no_longer_per_reading(spark):
+    """A record of 20,000 readings: the mean must not be computed anew for each of them."""
+    readings = [[5, 5], list(range(20_000)), [1, 2, 6]]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(readings)], "id int, samples array<int>")
+    start = time.perf_counter()
+    rows = arrays.row_moments(df).orderBy("id").collect()
+    assert time.perf_counter() - start < 30
+    for row, r in zip(rows, readings):
+        x = np.array(r, dtype=float)
+        assert row["n"] == len(r) and row["mean"] == x.mean()
+        assert np.allclose([row["m2"], row["m3"], row["m4"]], [((x - x.mean()) ** p).mean() for p in (2, 3, 4)], atol=1e-3)
+
+
 def test_completeness_of_sample_arrays(spark):
     df = spark.createDataFrame([([1, 2],), ([1, None],), (None,), ([],)], "samples array<int>")
     assert [r[0] for r in df.select(arrays.is_complete("samples")).collect()] == [True, False, False, False]
