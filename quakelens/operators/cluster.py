@@ -21,11 +21,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, KMeansModel
 from pyspark.ml.common import _py2java
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.mllib.common import _py2java as _py2java_mllib
+from pyspark.mllib.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
@@ -37,7 +40,7 @@ from quakelens.operators.features import (
     GroupedFeatures,
     fit_grouped_features,
 )
-from quakelens.operators.rounds import Mixture, feature_blocks, mixture_rounds
+from quakelens.operators.rounds import Mixture, centre_means, feature_blocks, kmeans_rounds, mixture_rounds
 from quakelens.schema import KEY
 from quakelens.session import persisted
 
@@ -70,6 +73,10 @@ SPREAD_PARTITIONS = 64
 MIN_ROWS = 16_384
 MAX_ROWS = 1_000_000
 
+# A fit that need not settle ends after so many rounds, or once no centre moves further than this.
+MAX_ITER = 20
+TOLERANCE = 1e-4
+
 # A fit that has to settle starts from one on so many sampled rows; a few random starts are tried on the first of them.
 SAMPLED_ROWS = 200_000
 START_ROWS = 10_000
@@ -125,7 +132,7 @@ def iteration_rows(vectors: DataFrame, key: str = KEY) -> Iterator[DataFrame]:
         yield rows
 
 
-def kmeans_estimator(k: int, seed: int = DEFAULT_SEED, max_iter: int = 20, tol: float = 1e-4,
+def kmeans_estimator(k: int, seed: int = DEFAULT_SEED, max_iter: int = MAX_ITER, tol: float = TOLERANCE,
                      init_steps: int = 2) -> KMeans:
     """Euclidean k-means with a parallel k-means++ start."""
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="k-means||", initSteps=init_steps,
@@ -154,21 +161,23 @@ def fit_kmeans_sweep(clean: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SE
     until its centres rest (see ``fit_settled``), the others for 20 iterations.
     """
     features = fit_grouped_features(clean, groups, independent)
-    with iteration_rows(feature_vectors(clean, features)) as vectors:
-        once = fit_each(vectors.sparkSession, lambda k: kmeans_estimator(k, seed).fit(vectors),
-                        [k for k in ks if k not in settle], parallelism)
-        fitted = {k: fit_settled(vectors, k, seed) if k in settle else once[k] for k in ks}
+    with iteration_rows(feature_vectors(clean, features)) as vectors, feature_blocks(vectors) as blocks:
+        spark = vectors.sparkSession
+        # MLlib draws the starts; the rounds over all rows then serve every k at once.
+        starts = fit_each(spark, lambda k: np.array(kmeans_estimator(k, seed, max_iter=0).fit(vectors).clusterCenters()),
+                          [k for k in ks if k not in settle], parallelism)
+        once = kmeans_rounds(blocks, starts, MAX_ITER, TOLERANCE)
+        fitted = {k: fit_settled(vectors, blocks, k, seed) if k in settle else kmeans_model(spark, once[k]) for k in ks}
     return {k: RegimeModel(PipelineModel(stages=[*features.stages(), m]), features) for k, m in fitted.items()}
 
 
-def fit_settled(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> KMeansModel:
+def fit_settled(vectors: DataFrame, blocks: RDD[np.ndarray], k: int, seed: int = DEFAULT_SEED) -> KMeansModel:
     """A k-means fit whose centres are the means of their rows within ``SETTLED_GAP``.
 
     The centres settle on a bounded sample first, on the driver, and then take
     a few rounds over all rows, each one a small aggregate.  When they still
     move after ``ROUNDS`` rounds, the fit is returned with a warning.
     """
-    spark = vectors.sparkSession
     rows = vectors.count()
     few = vectors if rows <= SAMPLED_ROWS else vectors.sample(SAMPLED_ROWS / rows, seed=seed)
     values = few.select(vector_to_array("features").alias("features")).toArrow().column("features").combine_chunks()
@@ -176,7 +185,7 @@ def fit_settled(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> KMeansM
     centres = settled_centres(sample, k, seed)
     gap = math.inf
     for _ in range(ROUNDS):
-        means = centre_means(vectors, centres)
+        means = centre_means(blocks, {k: centres})[k]
         gap = float((np.abs(means - centres) / np.maximum(np.abs(means), np.finfo(float).tiny)).max())
         if gap <= SETTLED_GAP:
             break
@@ -184,10 +193,18 @@ def fit_settled(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> KMeansM
     else:
         log.warning("k=%d did not settle: a centre is still %.1e away from its mean", k, gap)
     # As many rows as clusters: every row becomes a centre.
-    points = spark.createDataFrame([(DenseVector(c),) for c in centres], vectors.schema).coalesce(1)
+    points = vectors.sparkSession.createDataFrame([(DenseVector(c),) for c in centres], vectors.schema).coalesce(1)
     return kmeans_estimator(max(len(centres), 2), seed).setInitMode("random").fit(points)
 
 
+def kmeans_model(spark: SparkSession, centres: np.ndarray) -> KMeansModel:
+    """The MLlib model with these centres in their order, to score and save with."""
+    sc, jvm = spark.sparkContext, spark.sparkContext._jvm.org.apache.spark
+    parent = jvm.mllib.clustering.KMeansModel(_py2java_mllib(sc, [Vectors.dense(c) for c in centres]))
+    model = KMeansModel(jvm.ml.clustering.KMeansModel(f"KMeans_{uuid.uuid4().hex[:12]}", parent))
+    return model._set(k=max(len(centres), 2), featuresCol="features", predictionCol="prediction")
+
+
 def settled_centres(points: np.ndarray, k: int, seed: int) -> np.ndarray:
     """A k-means fit in memory, run until no point changes its cluster, from the cheapest of several starts."""
     random = np.random.default_rng(seed)
@@ -218,18 +235,6 @@ def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]
     return float(distance.min(axis=1).sum()), centres
 
 
-def centre_means(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """The mean of the rows nearest to each centre; a centre without rows stays where it is."""
-    rows = vectors.select(vector_to_array("features").alias("features"))
-    best = nearest_centre(F.col("features"), centres.tolist())["cluster"]
-    stats = rows.select("features", best.alias("cluster")).groupBy("cluster").agg(
-        F.array(*[F.avg(F.col("features")[i]) for i in range(centres.shape[1])]).alias("mean"))
-    means = centres.copy()
-    for r in stats.collect():
-        means[r["cluster"]] = r["mean"]
-    return means
-
-
 def fit_kmeans(clean: DataFrame, k: int = SHARED_K,
                groups: Sequence[FeatureGroup] = REGIME_GROUPS,
                independent: Sequence[str] = REGIME_INDEPENDENT) -> RegimeModel:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quakelens.operators import rounds
 from quakelens.operators.classify import fit_lda, fit_qda, majority_vote, split_side
-from quakelens.operators.cluster import mixture_model
+from quakelens.operators.cluster import kmeans_model, mixture_model
 from quakelens.operators.neighbours import grow_tree, knn_join, sliced
 from quakelens.operators.ordering import positions
 from quakelens.operators.timeline import asof_join
@@ -259,6 +259,7 @@ def test_rounds_over_blocks_give_the_fits_of_mllib(spark):
         fitted = rounds.mixture_rounds(blocks, mixtures, 12, 0.01)
     for k in (2, 3, 4):
         assert np.allclose(centres[k], KMeans(k=k, seed=1, maxIter=20, tol=1e-4).fit(vectors).clusterCenters(), atol=1e-9)
+        assert np.array_equal(kmeans_model(spark, centres[k]).clusterCenters(), centres[k])
         own = GaussianMixture(k=k, seed=1, maxIter=12, tol=0.01).fit(vectors)
         assert np.allclose(fitted[k].weights, own.weights, atol=1e-6)
         model = mixture_model(spark, fitted[k])
