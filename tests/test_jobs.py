@@ -182,6 +182,15 @@ def test_knn_cross_validation_laws(spark, small, scratch):
     assert os.path.isdir(os.path.join(scratch, f"k={best}", "predictions"))
 
 
+def test_cross_validation_keeps_votes_instead_of_neighbours(spark, small, scratch):
+    """A list of 100 neighbours a record takes over 1 MB, even for these few hundred records."""
+    shared = spark.conf.get("spark.checkpoint.dir")
+    stored = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(shared) for f in files)
+    before = stored()
+    classifiers.knn_cross_validation(spark, small, out_dir=scratch).collect()
+    assert stored() - before < 600_000
+
+
 def test_stratified_folds_are_balanced(spark, small):
     folds = classifiers.stratified_folds(classifiers.classifier_rows(spark, small)).groupBy("regime", "fold").count()
     for regime in {r["regime"] for r in folds.collect()}:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quakelens.operators import rounds
 from quakelens.operators.classify import fit_lda, fit_qda, majority_vote, split_side
 from quakelens.operators.cluster import kmeans_model, mixture_model
-from quakelens.operators.neighbours import grow_tree, knn_join, sliced
+from quakelens.operators.neighbours import grow_tree, knn_join, knn_votes, sliced
 from quakelens.operators.ordering import positions
 from quakelens.operators.timeline import asof_join
 from quakelens.plans.synthetic import synthesize
@@ -101,6 +101,28 @@ def test_knn_join_is_exact_when_a_third_of_rows_are_copies_or_crowded(spark):
     assert got == _brute_knn_filtered(t, t, k, lambda a, b: fold[a] != fold[b])
 
 
+def test_votes_are_those_of_the_nearest_rows(spark):
+    rng = np.random.default_rng(5)
+    # Made-up points: copies of one point, a blob, a coarse grid with many equal distances, and a far one.
+    pts = np.vstack([np.ones((60, 2)), rng.normal(20.0, 0.1, size=(100, 2)), rng.integers(-6, 6, size=(200, 2)), [[900.0, 0.0]]])
+    ids = rng.permutation(len(pts))
+    t = {int(i): tuple(map(float, p)) for i, p in zip(ids, pts)}
+    label = {i: int(rng.integers(3)) for i in t}
+    df = spark.createDataFrame([(i, *p, i % 3, label[i]) for i, p in t.items()], "id long, x double, y double, fold int, label int")
+    near = _brute_knn_filtered(t, t, 9, lambda a, b: a % 3 != b % 3)
+    expected = {}
+    for i, found in near.items():
+        for k in (2, 9):
+            votes = [label[j] for j in found[:k]]
+            best = max(sorted(set(votes)), key=votes.count)
+            expected[i, k] = (best, votes.count(best))
+    got = knn_votes(df, df.withColumnRenamed("id", "tid"), ["x", "y"], (2, 9), "id", "tid", "label", exclude_same="fold", leaf_rows=20)
+    assert {(r["id"], r["k"]): (r["prediction"], r["votes"]) for r in got.collect()} == expected
+    # With one fold in all, no query has an eligible row.
+    alone = df.withColumn("fold", F.lit(1))
+    assert knn_votes(alone, alone.withColumnRenamed("id", "tid"), ["x", "y"], (2,), "id", "tid", "label", exclude_same="fold").count() == 0
+
+
 def test_knn_join_without_eligible_or_usable_rows(spark):
     one = spark.createDataFrame([(1, 0.0, 0.0)], "id long, x double, y double")
     t = one.withColumnRenamed("id", "tid")
