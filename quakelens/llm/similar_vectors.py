@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from quakelens.llm.arrow_groups import groups
 from quakelens.llm.components import connected_components
-from quakelens.session import cut_lineage, read_table
+from quakelens.session import cut_lineage, read_table, saved_table
 
 COSINE = 0.95
 PASSES = 24  # at least
@@ -37,8 +37,8 @@ MISSED = 0.005  # chance that no pass brings two evenly spread vectors at the co
 NEIGHBOURS = 16  # rows before each row that it is compared with
 BITS = 128
 BLOCK = 1024  # members of a component that are compared with another block at once
-SAMPLED = 2000  # crowded vectors that the means of crowds are taken from
-MEMBER = 0.5  # cosine at which a sampled vector belongs to a crowd
+SEEDS = 2000  # crowded vectors that crowds form around at a time, until each vector is in one
+MEMBER = 0.5  # cosine at which a vector belongs to a crowd
 CROWD_NEIGHBOURS = 64  # rows before each row that it is compared with inside a crowd
 
 
@@ -163,17 +163,69 @@ def crowded(sketched: DataFrame, cosine: float = COSINE, neighbours: int = NEIGH
             .mapInArrow(find, "vec_id long").distinct())
 
 
-def crowd_means(units: list[np.ndarray]) -> list[np.ndarray]:
-    """Means of the groups of similar vectors among a few unit vectors, the largest group first."""
-    means = []
+def middles(units: list[np.ndarray]) -> list[np.ndarray]:
+    """Directions of the groups of similar vectors among a few unit vectors, the largest group first."""
+    found = []
     for length in sorted({len(u) for u in units}):
         left = np.array([u for u in units if len(u) == length])
         close = left @ left.T >= MEMBER
         while len(left):
             members = close[close.sum(axis=1).argmax()]
-            means.append(left[members].mean(axis=0))
+            mean = left[members].mean(axis=0)
+            found.append(mean / np.sqrt(mean @ mean))
             left, close = left[~members], close[np.ix_(~members, ~members)]
-    return means
+    return found
+
+
+def in_crowds(vectors: DataFrame, seeds: int = SEEDS) -> DataFrame:
+    """``vec_id, unit, crowd``: every vector with the number of the crowd it belongs to.
+
+    Crowds form around some vectors at a time; those that belong to none wait for the next.
+    """
+    placed, left, first = None, vectors.select("vec_id", "unit"), 0
+    while some := left.orderBy(F.xxhash64("vec_id"), "vec_id").limit(seeds).toArrow().column("unit").to_pylist():
+        found = middles([np.frombuffer(u) for u in some])
+
+        def join(batches: Iterator[pa.RecordBatch], found: list[np.ndarray] = found, first: int = first) -> Iterator[pa.RecordBatch]:
+            by_length = {n: [j for j, m in enumerate(found) if len(m) == n] for n in {len(m) for m in found}}
+            directions = {n: np.array([found[j] for j in own]) for n, own in by_length.items()}
+            for batch in batches:
+                crowds: list[int | None] = []
+                for data in batch.column(1).to_pylist():
+                    unit = np.frombuffer(data)
+                    cosines = directions[len(unit)] @ unit if len(unit) in directions else np.zeros(1)
+                    best = int(cosines.argmax())
+                    crowds.append(first + by_length[len(unit)][best] if cosines[best] >= MEMBER else None)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(crowds, pa.int64())], names=["vec_id", "unit", "crowd"])
+
+        marked = cut_lineage(left.mapInArrow(join, "vec_id long, unit binary, crowd long"))
+        members = marked.where("crowd IS NOT NULL")
+        placed = members if placed is None else placed.union(members)
+        left, first = marked.where("crowd IS NULL").select("vec_id", "unit"), first + len(found)
+    return placed if placed is not None else vectors.select("vec_id", "unit", F.lit(0).cast("long").alias("crowd"))
+
+
+def crowd_means(placed: DataFrame) -> DataFrame:
+    """``crowd, members, mean, tightness``: the mean of all members of each crowd and its squared length."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[int, np.ndarray]] = {}
+        for batch in batches:
+            for crowd, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                rows, total = sums.get(crowd, (0, 0.0))
+                sums[crowd] = rows + 1, total + np.frombuffer(data)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sums), pa.int64()), pa.array([rows for rows, _ in sums.values()], pa.int64()),
+             pa.array([total.tobytes() for _, total in sums.values()], pa.binary())], names=["crowd", "rows", "total"])
+
+    def merge(parts: pa.Table) -> pa.Table:  # a row per task
+        members = sum(parts.column("rows").to_pylist())
+        mean = sum(np.frombuffer(t) for t in parts.column("total").to_pylist()) / members
+        return pa.table({"crowd": parts.column("crowd")[:1], "members": [members], "mean": pa.array([mean.tobytes()], pa.binary()),
+                         "tightness": [float(mean @ mean)]})
+
+    sums = placed.select("crowd", "unit").mapInArrow(add, "crowd long, rows long, total binary")
+    return sums.groupBy("crowd").applyInArrow(merge, "crowd long, members long, mean binary, tightness double")
 
 
 def crowd_candidates(classes: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -182,22 +234,22 @@ def crowd_candidates(classes: DataFrame, cosine: float = COSINE) -> DataFrame:
     rows = crowd.count()
     if not rows:
         return classes.select(F.col("vec_id").alias("a"), F.col("vec_id").alias("b")).where("false")
-    some = crowd.orderBy(F.xxhash64("vec_id")).limit(SAMPLED).toArrow().column("unit").to_pylist()
-    means = crowd_means([np.frombuffer(u) for u in some])
+    placed = in_crowds(crowd)
+    # The members of a small crowd fit into one window, and less a mean of so few they would point apart: they stay whole.
+    # Saved, the means are broadcast unless there are very many, so that a large crowd stays spread out.
+    means = saved_table(crowd_means(placed).where(F.col("members") > CROWD_NEIGHBOURS))
     # Two vectors at the cosine, less a mean of length m, are at (cosine - m^2) / (1 - m^2) to each other.
-    tightness = min(max(float(m @ m) for m in means), 0.9 * cosine)
+    tightness = min(means.agg(F.max("tightness")).first()[0] or 0.0, 0.9 * cosine)
     rest = (cosine - tightness) / (1 - tightness)
 
     def less_mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left = []
-            for data in batch.column(1).to_pylist():
-                unit = np.frombuffer(data)
-                own = max((m for m in means if len(m) == len(unit)), key=lambda m: m @ unit, default=0.0 * unit)
-                left.append((unit - own).tolist())
+            left = [(np.frombuffer(unit) - (0.0 if mean is None else np.frombuffer(mean))).tolist()
+                    for unit, mean in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(left, pa.list_(pa.float64()))], names=["vec_id", "embedding"])
 
-    parted = cut_lineage(sketches(crowd.mapInArrow(less_mean, "vec_id long, embedding array<double>")))
+    without = placed.join(means, "crowd", "left").select("vec_id", "unit", "mean").mapInArrow(less_mean, "vec_id long, embedding array<double>")
+    parted = cut_lineage(sketches(without))
     return candidates(parted, rest, enough_passes(rows, rest, CROWD_NEIGHBOURS), CROWD_NEIGHBOURS)
 
 

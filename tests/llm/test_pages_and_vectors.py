@@ -93,6 +93,22 @@ def test_pairs_inside_a_crowd_are_found(spark):
     assert sum(found.values()) >= 0.95 * expected.sum()
 
 
+def test_every_vector_counts_for_the_mean_of_its_crowd(spark):
+    """Vectors made up for the test: one large crowd and forty small ones, with few seeds at a time."""
+    random = np.random.default_rng(6)
+    of = np.concatenate([np.zeros(400, int), np.repeat(np.arange(1, 41), 5)])
+    units = np.eye(48)[of] + random.normal(scale=0.03, size=(len(of), 48))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, bytearray(u.tobytes())) for i, u in enumerate(units)], "vec_id long, unit binary")
+    placed = similar_vectors.in_crowds(df, seeds=15).cache()
+    members = {}
+    for r in placed.collect():
+        members.setdefault(r["crowd"], set()).add(r["vec_id"])
+    assert sorted(map(sorted, members.values())) == [np.flatnonzero(of == c).tolist() for c in range(41)]
+    means = {r["crowd"]: np.frombuffer(r["mean"]) for r in similar_vectors.crowd_means(placed).collect()}
+    assert all(np.allclose(means[c], units[sorted(m)].mean(axis=0)) for c, m in members.items()) and len(means) == 41
+
+
 def test_large_components_are_counted_in_blocks(spark):
     random = np.random.default_rng(2)
     units = random.normal(size=(90, 8)) * 0.2 + 1
