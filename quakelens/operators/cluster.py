@@ -21,7 +21,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, KMeansModel
 from pyspark.ml.common import _py2java
@@ -40,7 +40,7 @@ from quakelens.operators.features import (
     GroupedFeatures,
     fit_grouped_features,
 )
-from quakelens.operators.rounds import Mixture, centre_means, feature_blocks, kmeans_rounds, mixture_rounds
+from quakelens.operators.rounds import Mixture, centre_costs, centre_means, feature_blocks, kmeans_rounds, mixture_rounds
 from quakelens.schema import KEY
 from quakelens.session import persisted
 
@@ -77,6 +77,9 @@ MAX_ROWS = 1_000_000
 MAX_ITER = 20
 TOLERANCE = 1e-4
 
+# Passes in which a parallel k-means++ start draws its candidates.
+INIT_STEPS = 2
+
 # A fit that has to settle starts from one on so many sampled rows; a few random starts are tried on the first of them.
 SAMPLED_ROWS = 200_000
 START_ROWS = 10_000
@@ -133,7 +136,7 @@ def iteration_rows(vectors: DataFrame, key: str = KEY) -> Iterator[DataFrame]:
 
 
 def kmeans_estimator(k: int, seed: int = DEFAULT_SEED, max_iter: int = MAX_ITER, tol: float = TOLERANCE,
-                     init_steps: int = 2) -> KMeans:
+                     init_steps: int = INIT_STEPS) -> KMeans:
     """Euclidean k-means with a parallel k-means++ start."""
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="k-means||", initSteps=init_steps,
                   featuresCol="features", predictionCol="prediction")
@@ -164,13 +167,37 @@ def fit_kmeans_sweep(clean: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SE
     with iteration_rows(feature_vectors(clean, features)) as vectors, feature_blocks(vectors) as blocks:
         spark = vectors.sparkSession
         # MLlib draws the starts; the rounds over all rows then serve every k at once.
-        starts = fit_each(spark, lambda k: np.array(kmeans_estimator(k, seed, max_iter=0).fit(vectors).clusterCenters()),
-                          [k for k in ks if k not in settle], parallelism)
+        starts = kmeans_starts(vectors, [k for k in ks if k not in settle], seed, parallelism)
         once = kmeans_rounds(blocks, starts, MAX_ITER, TOLERANCE)
         fitted = {k: fit_settled(vectors, blocks, k, seed) if k in settle else kmeans_model(spark, once[k]) for k in ks}
     return {k: RegimeModel(PipelineModel(stages=[*features.stages(), m]), features) for k, m in fitted.items()}
 
 
+def kmeans_starts(vectors: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SEED,
+                  parallelism: int | None = None) -> dict[int, np.ndarray]:
+    """For each k, the centres that MLlib's parallel k-means++ draws from all rows.
+
+    Each k reads the rows several times, so they are kept as the vectors MLlib
+    works on: unpacking them from the table again costs far more than the draws.
+    """
+    if not ks:
+        return {}
+    sc = vectors.sparkSession.sparkContext
+    spark = sc._jvm.org.apache.spark
+    rows = spark.ml.util.DatasetUtils.columnToOldVector(vectors._jdf, "features")
+    rows.persist(sc._getJavaStorageLevel(StorageLevel.MEMORY_AND_DISK_DESER))
+
+    def start(k: int) -> np.ndarray:
+        drawn = spark.mllib.clustering.KMeans().setK(k).setSeed(seed).setInitializationSteps(INIT_STEPS).setMaxIterations(0).run(rows)
+        return np.array([list(c.toArray()) for c in drawn.clusterCenters()])
+
+    try:
+        rows.count()  # unpacked once, before several draws ask for them side by side
+        return fit_each(vectors.sparkSession, start, ks, parallelism)
+    finally:
+        rows.unpersist(False)
+
+
 def fit_settled(vectors: DataFrame, blocks: RDD[np.ndarray], k: int, seed: int = DEFAULT_SEED) -> KMeansModel:
     """A k-means fit whose centres are the means of their rows within ``SETTLED_GAP``.
 
@@ -269,9 +296,7 @@ def sweep_costs(clean: DataFrame, models: dict[int, RegimeModel]) -> dict[int, f
     """Total within-cluster cost of every model in one pass over the features."""
     first = next(iter(models.values()))
     feats = first.features.transform(clean, [])
-    aggs = [F.sum(nearest_centre(F.col("features"), m.centres())["sqdist"]).alias(f"c{k}") for k, m in models.items()]
-    row = feats.agg(*aggs).first()
-    return {k: float(row[f"c{k}"] or 0.0) for k in models}
+    return centre_costs(feats, {k: np.array(m.centres()) for k, m in models.items()})
 
 
 def choose_event(stats: Sequence[dict], id_col: str, signal: str = "mean_signal", wind: str = "mean_wind") -> int:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 EPSILON = float(np.finfo(float).eps)
 
@@ -24,17 +25,22 @@ EPSILON = float(np.finfo(float).eps)
 BLOCK_ROWS = 2048
 
 
+def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The arrays of each batch's first column, all of one length, as blocks."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK_ROWS):
+            part = batch.column(0).slice(start, BLOCK_ROWS)
+            yield part.flatten().to_numpy().reshape(len(part), -1).T
+
+
 @contextmanager
 def feature_blocks(vectors: DataFrame) -> Iterator[RDD[np.ndarray]]:
     """The ``features`` vectors as persisted matrices with a line per feature and a column per row."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_ROWS):
-                part = batch.column(0).slice(start, BLOCK_ROWS)
-                lines = part.flatten().to_numpy().reshape(len(part), -1).T
-                yield pa.RecordBatch.from_arrays([pa.array([len(lines)], pa.int32()), pa.array([lines.tobytes()], pa.binary())],
-                                                 names=["width", "block"])
+        for lines in matrices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([len(lines)], pa.int32()), pa.array([lines.tobytes()], pa.binary())],
+                                             names=["width", "block"])
 
     rows = vectors.select(vector_to_array("features")).mapInArrow(pack, "width int, block binary").rdd
     # Every round starts all tasks anew, so there are only as many as keep the cores busy.
@@ -61,21 +67,37 @@ def block_sums(blocks: RDD[np.ndarray], measure: Callable[[np.ndarray], np.ndarr
 
 # ---------------------------------------------------------------- k-means
 
+def nearest_centres(centres: dict[int, np.ndarray]) -> Callable[[np.ndarray], list[np.ndarray]]:
+    """A function marking, for each k, the centre nearest to each column of a block; the smaller id on a tie.
+
+    A k's marks have a line per centre, with a one where it is the nearest and zeros elsewhere.
+    """
+    # A k's distances within a block are one product.  They leave out the row's own length, which is the same for
+    # every centre, and are counted from amid the centres, so that no digits are lost to a far origin.
+    origin = np.vstack(list(centres.values())).mean(axis=0)
+    factors = [np.hstack([((c - origin) ** 2).sum(axis=1, keepdims=True), -2 * (c - origin)]) for c in centres.values()]
+
+    def mark(x: np.ndarray) -> list[np.ndarray]:
+        placed = np.vstack([np.ones(x.shape[1]), x - origin[:, None]])
+        marks = []
+        for factor in factors:
+            distance = factor @ placed
+            own = distance == distance.min(axis=0)
+            if np.count_nonzero(own) > own.shape[1]:
+                own &= own.cumsum(axis=0) == 1
+            marks.append(own.astype(float))
+        return marks
+
+    return mark
+
+
 def centre_means(blocks: RDD[np.ndarray], centres: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     """For each k, the mean of the rows nearest to each centre; a centre without rows stays where it is."""
+    mark = nearest_centres(centres)
 
     def measure(x: np.ndarray) -> np.ndarray:
-        terms = np.vstack([np.ones(x.shape[1]), x])
-        sums = []
-        for c in centres.values():
-            best, own = np.full(x.shape[1], np.inf), np.zeros(x.shape[1], dtype=np.int64)
-            for j, centre in enumerate(c):
-                gap = x - centre[:, None]
-                distance = np.einsum("ij,ij->j", gap, gap)
-                own[distance < best] = j
-                np.minimum(best, distance, out=best)
-            sums.append((own == np.arange(len(c))[:, None]).astype(float) @ terms.T)
-        return np.vstack(sums).ravel()
+        terms = np.vstack([np.ones(x.shape[1]), x]).T
+        return np.vstack([own @ terms for own in mark(x)]).ravel()
 
     sums = block_sums(blocks, measure).reshape(sum(map(len, centres.values())), -1)
     means = {}
@@ -85,6 +107,23 @@ def centre_means(blocks: RDD[np.ndarray], centres: dict[int, np.ndarray]) -> dic
     return means
 
 
+def centre_costs(features: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, float]:
+    """For each k, the sum of squared distances from the rows to their nearest centres.
+
+    ``features`` has one column, the rows as ``array<double>``.
+    """
+    mark = nearest_centres(centres)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs = np.zeros(len(centres))
+        for x in matrices(batches):
+            costs += [((x - c.T @ own) ** 2).sum() for c, own in zip(centres.values(), mark(x))]
+        yield pa.RecordBatch.from_arrays([pa.array(list(centres), pa.int32()), pa.array(costs)], names=["k", "cost"])
+
+    costs = features.mapInArrow(measure, "k int, cost double").groupBy("k").agg(F.sum("cost"))
+    return dict.fromkeys(centres, 0.0) | {k: cost for k, cost in costs.collect()}
+
+
 def kmeans_rounds(blocks: RDD[np.ndarray], starts: dict[int, np.ndarray], max_iter: int, tol: float) -> dict[int, np.ndarray]:
     """The centres of each k after ``max_iter`` rounds, or once none of them moves further than ``tol``."""
     centres, moving = dict(starts), dict(starts)

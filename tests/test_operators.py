@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from quakelens.operators import rounds
 from quakelens.operators.classify import fit_lda, fit_qda, majority_vote, split_side
-from quakelens.operators.cluster import kmeans_model, mixture_model
+from quakelens.operators.cluster import kmeans_model, kmeans_starts, mixture_model
 from quakelens.operators.neighbours import grow_tree, knn_join, knn_votes, sliced
 from quakelens.operators.ordering import positions
 from quakelens.operators.timeline import asof_join
@@ -288,3 +289,32 @@ def test_rounds_over_blocks_give_the_fits_of_mllib(spark):
         assert np.allclose([g.mean.toArray() for g in model.gaussians], [g.mean.toArray() for g in own.gaussians], atol=1e-5)
         assert np.allclose([g.cov.toArray() for g in model.gaussians], [g.cov.toArray() for g in own.gaussians], atol=1e-5)
     vectors.unpersist()
+
+
+def test_starts_of_a_sweep_unpack_the_rows_once(spark):
+    """Every k gets the centres MLlib draws for it, and all of them together compute the feature rows a single time."""
+    random = np.random.default_rng(5)
+    points = [(i, [float(v) for v in p]) for i, p in enumerate(random.normal(size=(900, 2)) + random.integers(0, 5, (900, 1)) * 9)]
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def read(values):
+        reads.add(1)
+        return values
+
+    rows = spark.createDataFrame(points, "id int, point array<double>").coalesce(3)
+    starts = kmeans_starts(rows.select(array_to_vector(read("point")).alias("features")), [2, 4, 6], seed=7)
+    assert reads.value == len(points)
+    vectors = rows.select(array_to_vector("point").alias("features"))
+    for k in (2, 4, 6):
+        own = KMeans(k=k, seed=7, maxIter=0, initSteps=2).fit(vectors).clusterCenters()
+        assert np.array_equal(starts[k], own)
+
+
+def test_costs_of_every_k_are_exact_for_ties_and_far_origins(spark):
+    points = np.array([[1e6, 0.0], [1e6 + 2, 0.0], [1e6 + 1, 0.0], [1e6 + 2, 3.0]])
+    centres = {1: np.array([[1e6 + 1, 0.0]]), 2: points[:2], 4: points}
+    rows = spark.createDataFrame([(p.tolist(),) for p in points], "features array<double>").coalesce(2)
+    assert rounds.centre_costs(rows, centres) == {1: 12.0, 2: 10.0, 4: 0.0}
+    mark = rounds.nearest_centres({2: points[:2]})
+    assert mark(points.T)[0].tolist() == [[1, 0, 1, 0], [0, 1, 0, 1]]  # the row between both belongs to the first
