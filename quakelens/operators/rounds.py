@@ -43,8 +43,8 @@ def feature_blocks(vectors: DataFrame) -> Iterator[RDD[np.ndarray]]:
                                              names=["width", "block"])
 
     rows = vectors.select(vector_to_array("features")).mapInArrow(pack, "width int, block binary").rdd
-    # Every round starts all tasks anew, so there are only as many as keep the cores busy.
-    tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, rows.getNumPartitions() // 2)
+    # Every round starts all tasks anew, so there is one for each core, or more where a task would hold very many rows.
+    tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, rows.getNumPartitions() // 8)
     blocks = rows.coalesce(tasks).map(lambda r: np.frombuffer(r["block"]).reshape(r["width"], -1)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield blocks
@@ -151,19 +151,23 @@ class Mixture:
         As in MLlib, directions in which a component has no spread do not count, and a
         tiny share of every component keeps rows that are far from all of them defined.
         """
-        parts = []
-        for weight, mean, covariance in zip(self.weights, self.means, self.covariances):
+        d = self.means.shape[1]
+        origin = self.weights @ self.means
+        peaks, scales = [], []
+        for weight, covariance in zip(self.weights, self.covariances):
             spread, axes = np.linalg.eigh(covariance)
-            kept = spread > EPSILON * spread.max() * len(spread)
-            peak = np.log(weight) - 0.5 * (len(mean) * np.log(2 * np.pi) + np.log(spread[kept]).sum())
-            parts.append((peak, mean[:, None], (axes[:, kept] / np.sqrt(spread[kept])).T))
+            kept = spread > EPSILON * spread.max() * d
+            peaks.append(np.log(weight) - 0.5 * (d * np.log(2 * np.pi) + np.log(spread[kept]).sum()))
+            scales.append((axes * np.where(kept, 1 / np.sqrt(np.where(kept, spread, 1)), 0)).T)
+        peak, scale = np.array(peaks)[:, None], np.vstack(scales)
+        # The components' means along their own axes.
+        middle = np.concatenate([s @ (mean - origin) for s, mean in zip(scales, self.means)])[:, None]
 
         def at(x: np.ndarray) -> np.ndarray:
-            out = np.empty((len(parts), x.shape[1]))
-            for line, (peak, mean, scale) in zip(out, parts):
-                gap = scale @ (x - mean)
-                np.exp(peak - 0.5 * np.einsum("ij,ij->j", gap, gap), out=line)
-            return out + EPSILON
+            gap = scale @ (x - origin[:, None])
+            gap -= middle
+            gap *= gap
+            return np.exp(peak - 0.5 * gap.reshape(len(peak), d, -1).sum(axis=1)) + EPSILON
 
         return at
 

@@ -318,3 +318,12 @@ def test_costs_of_every_k_are_exact_for_ties_and_far_origins(spark):
     assert rounds.centre_costs(rows, centres) == {1: 12.0, 2: 10.0, 4: 0.0}
     mark = rounds.nearest_centres({2: points[:2]})
     assert mark(points.T)[0].tolist() == [[1, 0, 1, 0], [0, 1, 0, 1]]  # the row between both belongs to the first
+
+
+def test_a_round_starts_one_task_per_core(spark):
+    """A fit takes up to a hundred rounds, so tasks beyond the cores would cost more than their sums."""
+    cores = spark.sparkContext.defaultParallelism
+    vectors = spark.range(0, 40 * cores, 1, 8 * cores).select(array_to_vector(F.array(F.col("id").cast("double"))).alias("features"))
+    with rounds.feature_blocks(vectors) as blocks:
+        assert blocks.getNumPartitions() == cores
+        assert rounds.block_sums(blocks, lambda x: x.sum(axis=1)) == [sum(range(40 * cores))]
