@@ -13,14 +13,18 @@ persistence and applied to batch or streaming DataFrames alike.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quakelens.operators.rounds import matrices
+
 
 def sql_double(x: float) -> str:
     """A double literal for Spark SQL that reads back as exactly ``x``."""
@@ -147,14 +151,43 @@ def _principal_axis(cov: np.ndarray) -> tuple[list[float], float]:
     return [float(x) for x in v], explained
 
 
+def sample_covariances(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
+    """The sample covariance matrix of complete columns; zeros for fewer than two rows.
+
+    Each partition adds up matrix products of its rows and hands back one small matrix.
+    """
+    width = len(cols)
+
+    def join(one: np.ndarray | None, other: np.ndarray) -> np.ndarray:
+        # A line each: the rows' number, their means, and the products of their distances from the means.
+        if one is None:
+            return other
+        n, gap = one[0, 0] + other[0, 0], other[1] - one[1]
+        share = other[0, 0] / n
+        return np.vstack([np.full(width, n), one[1] + gap * share, one[2:] + other[2:] + np.outer(gap, gap) * one[0, 0] * share])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for x in matrices(batches):
+            # Counted from the first row, so that equal values have no spread at all.
+            gaps = x - x[:, :1]
+            means = gaps.mean(axis=1)
+            gaps -= means[:, None]
+            total = join(total, np.vstack([np.full(width, x.shape[1]), x[:, 0] + means, gaps @ gaps.T]))
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
+
+    values = df.select(F.array(*[F.col(c).cast("double") for c in cols]))
+    parts = [np.frombuffer(r["sums"]).reshape(-1, width) for r in values.mapInArrow(measure, "sums binary").collect()]
+    total = reduce(join, parts, None)
+    return total[2:] / (total[0, 0] - 1) if total is not None and total[0, 0] > 1 else np.zeros((width, width))
+
+
 def fit_grouped_features(df: DataFrame, groups: Sequence[FeatureGroup], independent: Sequence[str]) -> GroupedFeatures:
-    """Fit deviations and group axes in a single aggregation pass."""
+    """Fit deviations and group axes in a single pass over rows without missing values."""
     cols = [c for g in groups for c in g.columns] + list(independent)
-    aggs = [F.stddev_samp(F.col(c).cast("double")).alias(f"s_{c}") for c in cols]
-    pairs = [(a, b) for g in groups for i, a in enumerate(g.columns) for b in g.columns[i + 1:]]
-    aggs += [F.covar_samp(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c_{a}__{b}") for a, b in pairs]
-    row = df.agg(*aggs).first()
-    deviations = {c: float(row[f"s_{c}"] or 0.0) for c in cols}
+    covariances = sample_covariances(df, cols)
+    deviations = dict(zip(cols, np.sqrt(np.diag(covariances)).tolist()))
     model = GroupedFeatures(list(groups), list(independent), deviations)
     for g in groups:
         k = len(g.columns)
@@ -165,8 +198,8 @@ def fit_grouped_features(df: DataFrame, groups: Sequence[FeatureGroup], independ
             for j in range(i + 1, k):
                 b = g.columns[j]
                 sb = deviations[b]
-                c = row[f"c_{a}__{b}"]
-                cov[i, j] = cov[j, i] = (float(c) / (sa * sb)) if (sa > 0 and sb > 0 and c is not None) else 0.0
+                c = float(covariances[cols.index(a), cols.index(b)])
+                cov[i, j] = cov[j, i] = c / (sa * sb) if sa > 0 and sb > 0 else 0.0
         if k == 2 and cov[0, 1] != 0.0:
             # The closed form for two columns: equal weights, signed by r.
             h = 1.0 / math.sqrt(2.0)

@@ -56,14 +56,15 @@ def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), quartil
     numeric statistics.
     """
     by = list(by)
-    exprs, structs = [], []
-    for i, c in enumerate(cols):
-        exprs += [f"count(v{i}) AS n{i}", f"avg(v{i}) AS mean{i}", f"stddev_samp(v{i}) AS sd{i}",
-                  f"min(v{i}) AS min{i}", f"max(v{i}) AS max{i}"]
-        fields = [f"'column', {_lit(c)}", f"'count', n{i}", f"'mean', mean{i}", f"'stddev', sd{i}", f"'min', min{i}",
-                  f"'max', max{i}"]
-        structs.append(f"named_struct({', '.join(fields)})")
-    stats = _long(_agg(_finite_values(df, cols, by), by, exprs), by, structs)
+    # A row per value: one short aggregate for all columns runs many times faster than a wide one with five per column.
+    values = f"posexplode(array({', '.join(f'v{i}' for i in range(len(cols)))})) AS (_at, _value)"
+    stats = _finite_values(df, cols, by).selectExpr(*[q(b) for b in by], values).groupBy(*by, "_at").agg(
+        F.count("_value").alias("count"), F.avg("_value").alias("mean"), F.stddev_samp("_value").alias("stddev"),
+        F.min("_value").alias("min"), F.max("_value").alias("max"))
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "_at int, column string").hint("broadcast")
+    # Without groups, a table without rows still has a line per column.
+    stats = stats.join(names, "_at", "inner" if by else "right").select(
+        *by, "column", F.coalesce("count", F.lit(0)).alias("count"), "mean", "stddev", "min", "max")
     if not quartiles:
         return stats
     points = exact_quantiles(df, cols, (0.25, 0.5, 0.75), by)

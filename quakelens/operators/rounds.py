@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +45,9 @@ def feature_blocks(vectors: DataFrame) -> Iterator[RDD[np.ndarray]]:
     rows = vectors.select(vector_to_array("features")).mapInArrow(pack, "width int, block binary").rdd
     # Every round starts all tasks anew, so there is one for each core, or more where a task would hold very many rows.
     tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, rows.getNumPartitions() // 8)
-    blocks = rows.coalesce(tasks).map(lambda r: np.frombuffer(r["block"]).reshape(r["width"], -1)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = rows.coalesce(tasks).map(lambda r: np.frombuffer(r["block"]).reshape(r["width"], -1))
+    # Kept as plain byte arrays: every round reads them all, and would have to decode the serialised form each time.
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield blocks
     finally:
@@ -148,51 +150,72 @@ class Mixture:
     def densities(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function giving each component's weighted density at each column of a block.
 
-        As in MLlib, directions in which a component has no spread do not count, and a
-        tiny share of every component keeps rows that are far from all of them defined.
+        The block has a first line of ones.  As in MLlib, directions in which a component has no
+        spread do not count, and a tiny share of every component keeps rows that are far from all
+        of them defined.
         """
         d = self.means.shape[1]
-        origin = self.weights @ self.means
         peaks, scales = [], []
-        for weight, covariance in zip(self.weights, self.covariances):
+        for weight, mean, covariance in zip(self.weights, self.means, self.covariances):
             spread, axes = np.linalg.eigh(covariance)
             kept = spread > EPSILON * spread.max() * d
             peaks.append(np.log(weight) - 0.5 * (d * np.log(2 * np.pi) + np.log(spread[kept]).sum()))
-            scales.append((axes * np.where(kept, 1 / np.sqrt(np.where(kept, spread, 1)), 0)).T)
+            scale = (axes * np.where(kept, 1 / np.sqrt(np.where(kept, 2 * spread, 1)), 0)).T
+            scales.append(np.column_stack([-scale @ mean, scale]))
         peak, scale = np.array(peaks)[:, None], np.vstack(scales)
-        # The components' means along their own axes.
-        middle = np.concatenate([s @ (mean - origin) for s, mean in zip(scales, self.means)])[:, None]
 
         def at(x: np.ndarray) -> np.ndarray:
-            gap = scale @ (x - origin[:, None])
-            gap -= middle
-            gap *= gap
-            return np.exp(peak - 0.5 * gap.reshape(len(peak), d, -1).sum(axis=1)) + EPSILON
+            gap = (scale @ x).reshape(len(peak), d, -1)
+            shares = peak - np.einsum("kdn,kdn->kn", gap, gap)
+            np.exp(shares, out=shares)
+            shares += EPSILON
+            return shares
 
         return at
 
 
+def second_powers(x: np.ndarray, origin: np.ndarray, room: dict[int, np.ndarray]) -> np.ndarray:
+    """Lines of a block for sums of second order: ones, ``x - origin``, and the products of each pair of its lines.
+
+    They are written into ``room``, which has one array per length of block: fresh memory for each
+    block would take as long as the products.
+    """
+    d, n = x.shape
+    if n not in room:
+        room[n] = np.ones((1 + d + d * (d + 1) // 2, n))
+    terms = room[n]
+    own = np.subtract(x, origin[:, None], out=terms[1:1 + d])
+    at = 1 + d
+    for i in range(d):
+        np.multiply(own[i:], own[i], out=terms[at:at + d - i])
+        at += d - i
+    return terms
+
+
 def mixture_rounds(blocks: RDD[np.ndarray], starts: dict[int, Mixture], max_iter: int, tol: float) -> dict[int, Mixture]:
     """The mixtures after ``max_iter`` rounds of expectation and maximisation over all rows.
 
     A mixture rests earlier once its log-likelihood changes by no more than ``tol``.
     """
-    fitted, moving = dict(starts), dict.fromkeys(starts, -np.inf)
-    d = next(iter(starts.values())).means.shape[1]
+    first = next(iter(starts.values()))
+    # All rounds count from amid the rows, so that no digits are lost to a far origin.
+    origin, d = first.weights @ first.means, first.means.shape[1]
+    fitted, moving = {k: replace(m, means=m.means - origin) for k, m in starts.items()}, dict.fromkeys(starts, -np.inf)
     one, two = np.triu_indices(d)
     for _ in range(max_iter):
         if not moving:
             break
         densities = [fitted[k].densities() for k in moving]
+        room: dict[int, np.ndarray] = {}
 
         def measure(x: np.ndarray) -> np.ndarray:
-            terms = np.vstack([np.ones(x.shape[1]), x, x[one] * x[two]]).T
+            terms = second_powers(x, origin, room)
             out = []
             for at in densities:
-                shares = at(x)
+                shares = at(terms[:1 + d])
                 total = shares.sum(axis=0)
                 shares /= total
-                out += [[np.log(total).sum()], (shares @ terms).ravel()]
+                out += [[np.log(total).sum()], (shares @ terms.T).ravel()]
             return np.concatenate(out)
 
         sums = block_sums(blocks, measure)
@@ -206,4 +229,4 @@ def mixture_rounds(blocks: RDD[np.ndarray], starts: dict[int, Mixture], max_iter
             moving[k] = likelihood
             if abs(likelihood - before) <= tol:
                 del moving[k]
-    return fitted
+    return {k: replace(m, means=m.means + origin) for k, m in fitted.items()}

@@ -84,15 +84,19 @@ def training_folder(spark: SparkSession, tables_dir: str) -> str:
     return job_folder(spark, "regime_kmeans", hashlib.sha1(table.encode()).hexdigest()[:12], content_version(spark, table))
 
 
-def trained_model(spark: SparkSession, tables_dir: str, k: int = SHARED_K) -> str:
+def trained_model(spark: SparkSession, tables_dir: str, k: int = SHARED_K, records: DataFrame | None = None) -> str:
     """Path of the model that training saved for ``k``; trains that k first when there is none.
 
     A save that was cut short has no completion marker and is trained again.
+    ``records`` are the persisted ``training_records``, where the caller has them.
     """
     target = training_folder(spark, tables_dir)
     path = f"{target}/models/k={k}"
     if not is_complete(spark, path):
-        regime_kmeans_training(spark, tables_dir, (k,), target)
+        if records is None:
+            regime_kmeans_training(spark, tables_dir, (k,), target)
+        else:
+            train_regimes(records, (k,), target)
     return path
 
 
@@ -106,6 +110,11 @@ def score_records(rows: DataFrame, model_path: str) -> DataFrame:
                          F.when(F.col("_complete"), F.col("meaning")).alias("meaning"))
 
 
+def training_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean records with every column of the event summary."""
+    return clean(spark, tables_dir, extra=[c for c in SUMMARY_COLUMNS if c not in MODEL_COLUMNS and c != KEY])
+
+
 def regime_kmeans_training(spark: SparkSession, tables_dir: str, ks: Sequence[int] = (3, 4, 5, 6, 7),
                            out_dir: str | None = None) -> DataFrame:
     """Fit and save one regime model per k; profile every (k, cluster).
@@ -121,21 +130,26 @@ def regime_kmeans_training(spark: SparkSession, tables_dir: str, ks: Sequence[in
     only that small profile table is gathered.
     """
     target = out_dir or training_folder(spark, tables_dir)
-    extra = [c for c in SUMMARY_COLUMNS if c not in MODEL_COLUMNS and c != KEY]
     # The clean records feed the fits and then the profile pass: de-duplicated once.
-    with persisted(clean(spark, tables_dir, extra=extra)) as base:
-        models = fit_kmeans_sweep(base, ks)
-        features = next(iter(models.values())).features
-        feats = features.transform(base, SUMMARY_COLUMNS)
-        per_k = F.explode(F.array(*[
-            F.struct(F.lit(int(k)).alias("k"), nearest_centre(F.col("features"), m.centres()).alias("best"))
-            for k, m in models.items()])).alias("fit")
-        long = feats.select(*SUMMARY_COLUMNS, per_k).select(
-            *SUMMARY_COLUMNS, F.col("fit.k").alias("k"), F.col("fit.best.cluster").cast("int").alias("cluster"),
-            F.col("fit.best.sqdist").alias("sqdist"))
-        cols = MEASURED_COLUMNS + [KEY]
-        # The squared distances ride along in the same aggregate: count x mean is the cost.
-        all_rows = profile.describe(long, cols + ["sqdist"], by=["k", "cluster"]).collect()
+    with persisted(training_records(spark, tables_dir)) as records:
+        return train_regimes(records, ks, target)
+
+
+def train_regimes(records: DataFrame, ks: Sequence[int], target: str) -> DataFrame:
+    """The work of ``regime_kmeans_training`` over persisted ``training_records``, saved under ``target``."""
+    spark = records.sparkSession
+    models = fit_kmeans_sweep(records, ks)
+    features = next(iter(models.values())).features
+    feats = features.transform(records, SUMMARY_COLUMNS)
+    per_k = F.explode(F.array(*[
+        F.struct(F.lit(int(k)).alias("k"), nearest_centre(F.col("features"), m.centres()).alias("best"))
+        for k, m in models.items()])).alias("fit")
+    long = feats.select(*SUMMARY_COLUMNS, per_k).select(
+        *SUMMARY_COLUMNS, F.col("fit.k").alias("k"), F.col("fit.best.cluster").cast("int").alias("cluster"),
+        F.col("fit.best.sqdist").alias("sqdist"))
+    cols = MEASURED_COLUMNS + [KEY]
+    # The squared distances ride along in the same aggregate: count x mean is the cost.
+    all_rows = profile.describe(long, cols + ["sqdist"], by=["k", "cluster"]).collect()
     costs: dict[int, float] = {}
     for r in all_rows:
         if r["column"] == "sqdist":
@@ -252,10 +266,11 @@ def regime_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     its cluster and the model's purity: the share of records that carry the
     commonest label of their cluster.
     """
-    extra = [c for c in MIXTURE_COLUMNS if c not in MODEL_COLUMNS]
-    labelled = cut_lineage(with_regime(spark, tables_dir, clean(spark, tables_dir, extra)))
-    kmeans = PipelineModel.load(trained_model(spark, tables_dir))
-    with persisted(mixture_rows(spark, tables_dir)) as rows:
+    # Both fits and the labelled records read the same clean records: scanned and de-duplicated once.
+    with persisted(training_records(spark, tables_dir)) as records:
+        kmeans = PipelineModel.load(trained_model(spark, tables_dir, records=records))
+        labelled = cut_lineage(with_regime(spark, tables_dir, records.select(KEY, *MIXTURE_COLUMNS)))
+        rows = records.where(all_finite(MIXTURE_COLUMNS))
         features = fit_grouped_features(rows, MIXTURE_GROUPS, MIXTURE_INDEPENDENT)
         mixture = fit_mixture_sweep(rows, features, [SHARED_K])[SHARED_K]
     counts = None

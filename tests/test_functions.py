@@ -87,6 +87,17 @@ def test_quartiles_interpolate_and_single_row_deviation_is_null(spark):
     assert rows[3]["count"] == 0 and rows[3]["q25"] is None
 
 
+def test_describe_is_one_short_aggregate_however_many_columns(spark):
+    cols = [f"c{i}" for i in range(40)]
+    df = spark.range(9).select((F.col("id") % 2).alias("g"), *[(F.col("id") * i).alias(c) for i, c in enumerate(cols)])
+    stats = profile.describe(df, cols, by=["g"])
+    assert stats._jdf.queryExecution().optimizedPlan().toString().count("stddev_samp") == 1
+    rows = {(r["g"], r["column"]): r for r in stats.collect()}
+    assert len(rows) == 80 and tuple(rows[1, "c3"])[2:] == (4, 12.0, math.sqrt(60.0), 3.0, 21.0)
+    nothing = profile.describe(df.where("id < 0"), cols).collect()
+    assert sorted(r["column"] for r in nothing) == sorted(cols) and {r["count"] for r in nothing} == {0}
+
+
 def test_exact_quantiles_match_numpy_with_many_ties(spark):
     rng = np.random.default_rng(5)
     # Made-up columns: one with few distinct values (heavy ties), one continuous

@@ -246,8 +246,13 @@ def test_text_table_keeps_blank_fields_and_sets_bad_lines_aside(spark, tmp_path)
     assert sorted(map(tuple, split.collect())) == good
 
 
-def test_label_agreement_laws(spark, small):
+def test_label_agreement_laws(spark, small, monkeypatch):
+    scans = []
+    for name in ("clean", "summary"):
+        read = getattr(models, name)
+        monkeypatch.setattr(models, name, lambda *a, read=read, **kw: scans.append(a) or read(*a, **kw))
     rows = models.regime_label_agreement(spark, small).collect()
+    assert len(scans) == 1  # both fits and the labelled records share one pass of cleaning
     regimes = {r["regime"]: r["count"] for r in common.labelled_clean(spark, small).groupBy("regime").count().collect()}
     for model in ("kmeans", "mixture"):
         part = [r for r in rows if r["model"] == model]

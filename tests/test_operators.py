@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quakelens.operators import rounds
 from quakelens.operators.classify import fit_lda, fit_qda, majority_vote, split_side
 from quakelens.operators.cluster import kmeans_model, kmeans_starts, mixture_model
+from quakelens.operators.features import sample_covariances
 from quakelens.operators.neighbours import grow_tree, knn_join, knn_votes, sliced
 from quakelens.operators.ordering import positions
 from quakelens.operators.timeline import asof_join
@@ -291,6 +292,16 @@ def test_rounds_over_blocks_give_the_fits_of_mllib(spark):
     vectors.unpersist()
 
 
+def test_sample_covariances_far_from_zero(spark):
+    """Made-up rows in several partitions, one column far from zero and one of equal values, which has no spread at all."""
+    random = np.random.default_rng(8)
+    points = np.column_stack([random.normal(1e8, 1, 5000), random.normal(size=5000), np.full(5000, 0.1)])
+    df = spark.createDataFrame(points.tolist(), "a double, b double, c double").repartition(3)
+    found = sample_covariances(df, ["a", "b", "c"])
+    assert np.allclose(found[:2, :2], np.cov(points[:, :2].T), rtol=1e-6, atol=1e-9) and not found[2].any()
+    assert not sample_covariances(df.limit(1), ["a", "b"]).any() and not sample_covariances(df.where("a < 0"), ["a", "b"]).any()
+
+
 def test_starts_of_a_sweep_unpack_the_rows_once(spark):
     """Every k gets the centres MLlib draws for it, and all of them together compute the feature rows a single time."""
     random = np.random.default_rng(5)
